@@ -4,13 +4,19 @@
 shared cleaning steps as named CTEs. Tables are read as views named after them.
 """
 
+import re
 from importlib import resources
 
+from tripyard.functions.station_ids import normalize_station_id_sql
+
 _SHARED = "cleaned_trips"
+_NORM = re.compile(r"\{\{norm:([A-Za-z_][A-Za-z0-9_.]*)\}\}")
 
 
 def _read(name: str) -> str:
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    # {{norm:expr}} stands for one station ID normalization pass over expr.
+    return _NORM.sub(lambda m: normalize_station_id_sql(m.group(1)), text)
 
 
 def available() -> list[str]:
