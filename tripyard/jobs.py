@@ -9,15 +9,33 @@ write under the session's checkpoint folder unless given an output folder.
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tripyard.operators.lookup import scratch_folder
 from tripyard.plans import approx, measures, merge, quality, reports, station_audit
+from tripyard.plans.etl import run_trip_star_etl, storage_reduction as etl_storage_reduction
+from tripyard.schemas import FACT_SCHEMA
+from tripyard.sources.warehouse import create_star_schema, load_star_schema, read_star_files
 from tripyard.plans.star import ENRICHED_COLUMNS, TripBuild
 from tripyard.plans.stations import has_both_endpoints, station_alias_report
 from tripyard.sources.landing import manifest_summary as summarize_manifest
 from tripyard.sources.tables import read_table
 
 
+_BUILDS: dict[tuple[int, str], TripBuild] = {}
+
+
 def _build(spark: SparkSession, folder: str) -> TripBuild:
-    return TripBuild.from_folder(spark, folder)
+    """The build over ``folder`` for this session; its small materialized tables are reused by later jobs."""
+    key = (id(spark), folder)
+    build = _BUILDS.get(key)
+    if build is None or build.spark is not spark:
+        build = TripBuild.from_folder(spark, folder)
+        _BUILDS[key] = build
+    return build
+
+
+def forget_builds() -> None:
+    """Drop remembered builds, e.g. after the tables of a folder were replaced."""
+    _BUILDS.clear()
 
 
 # -- files -------------------------------------------------------------------
@@ -67,12 +85,42 @@ def fill_station_ids(spark, folder) -> DataFrame:
 
 
 def trip_fact(spark, folder) -> DataFrame:
-    """The trip fact, after checking that no ride ID repeats (raises otherwise)."""
+    """The trip fact, after checking that no ride ID repeats (raises otherwise); nothing is written."""
     b = _build(spark, folder)
     b.check_unique_ride_ids()
     return b.fact
 
 
+def trip_star_etl(spark, folder, out_dir: str | None = None) -> DataFrame:
+    """Build and write the star schema, then return the written trip fact.
+
+    Fails before writing on a repeated ride ID; writes nothing and returns no
+    rows when no landing file is accepted.
+    """
+    run = run_trip_star_etl(_build(spark, folder), out_dir or scratch_folder(spark, "star"))
+    if not run.written:
+        return spark.createDataFrame([], FACT_SCHEMA)
+    return read_star_files(spark, run.out_dir)["trips"]
+
+
+def warehouse_reload(spark, folder, out_dir: str | None = None, database: str = "tripyard_warehouse") -> DataFrame:
+    """Write the star schema, recreate the warehouse tables, load them, and return the loaded trips."""
+    out_dir = out_dir or scratch_folder(spark, "star")
+    run = run_trip_star_etl(_build(spark, folder), out_dir)
+    create_star_schema(spark, database, location=f"{out_dir}/_warehouse")
+    if run.written:
+        load_star_schema(spark, out_dir, database)
+    return spark.table(f"{database}.trips")
+
+
+def storage_reduction(spark, folder, out_dir: str | None = None) -> DataFrame:
+    """Sizes of the accepted input files and of the written star-schema tables, and the saving."""
+    b = _build(spark, folder)
+    out_dir = out_dir or scratch_folder(spark, "star")
+    run_trip_star_etl(b, out_dir)
+    return etl_storage_reduction(b, out_dir)
+
+
 def enriched_trips(spark, folder) -> DataFrame:
     return _build(spark, folder).enriched.select(*ENRICHED_COLUMNS)
 
@@ -242,3 +290,69 @@ def fact_reconciliation(spark, folder) -> DataFrame:
 def resume_unfinished_loads(spark, folder) -> DataFrame:
     b = _build(spark, folder)
     return merge.unfinished_loads(b.manifest, b.landing_files, read_table(spark, folder, "load_runs"))
+
+
+# Job name -> function of (spark, folder), for command-line use and tests.
+JOBS = {
+    "file_manifest": file_manifest,
+    "manifest_summary": manifest_summary,
+    "trip_star_etl": trip_star_etl,
+    "warehouse_reload": warehouse_reload,
+    "storage_reduction": storage_reduction,
+    "enriched_trips": enriched_trips,
+    "station_view": station_view,
+    "category_code_merge": category_code_merge,
+    "station_dimension_merge": station_dimension_merge,
+    "incremental_trip_upsert": incremental_trip_upsert,
+    "resume_unfinished_loads": resume_unfinished_loads,
+    "warehouse_type_validation": warehouse_type_validation,
+    "total_rides": total_rides,
+    "avg_trip_duration": avg_trip_duration,
+    "member_ride_share": member_ride_share,
+    "rides_by_rider_type": rides_by_rider_type,
+    "duration_by_rider_type": duration_by_rider_type,
+    "weekday_duration_gap": weekday_duration_gap,
+    "busiest_station_share": busiest_station_share,
+    "station_count": station_count,
+    "weekday_minutes_share": weekday_minutes_share,
+    "station_volume_spread": station_volume_spread,
+    "rides_by_hour": rides_by_hour,
+    "rides_by_weekday": rides_by_weekday,
+    "late_arrival_report": late_arrival_report,
+    "column_null_profile": column_null_profile,
+    "duplicate_ride_report": duplicate_ride_report,
+    "station_alias_report": station_alias_report_job,
+    "station_coordinate_spread": station_coordinate_spread,
+    "station_name_history": station_name_history,
+    "fact_reconciliation": fact_reconciliation,
+    "station_id_fixpoint": station_id_fixpoint,
+    "station_alias_groups": station_alias_groups,
+    "category_dimension": category_dimension,
+    "drop_empty_endpoints": drop_empty_endpoints_job,
+    "recover_station_info": recover_station_info,
+    "station_dimension": station_dimension,
+    "fill_station_ids": fill_station_ids,
+    "duplicate_station_names": duplicate_station_names,
+    "ride_id_uniqueness": ride_id_uniqueness,
+    "row_drop_summary": row_drop_summary,
+    "unknown_station_rate": unknown_station_rate,
+    "table_row_counts": table_row_counts,
+    "approx_distinct_stations_by_month": approx_distinct_stations_by_month,
+    "approx_duration_quantiles": approx_duration_quantiles,
+    "approx_top_start_stations": approx_top_start_stations,
+    "station_rank_by_rider_type": station_rank_by_rider_type,
+    "route_counts": route_counts,
+    "top_routes": top_routes,
+    "station_daily_net_flow": station_daily_net_flow,
+    "rebalancing_hotspots": rebalancing_hotspots,
+    "bike_type_mix_by_station": bike_type_mix_by_station,
+    "casual_share_by_station": casual_share_by_station,
+    "peak_hour_by_station": peak_hour_by_station,
+    "hour_weekday_heatmap": hour_weekday_heatmap,
+    "monthly_ride_trend": monthly_ride_trend,
+    "daily_ride_counts": daily_ride_counts,
+    "duration_percentiles": duration_percentiles,
+    "duration_histogram": duration_histogram,
+    "round_trip_share": round_trip_share,
+    "idle_stations": idle_stations,
+}
