@@ -32,18 +32,22 @@ _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
     "timestampNTZFormat": TIMESTAMP_FORMAT,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Null is written as an unquoted empty field and an empty string as "". On
+# read, a marker that cannot occur in the text stands in for the null token so
+# that "" stays an empty string while an unquoted empty field still reads as null.
+_READ_NULL_MARKER = "\u0000"
 
 
 def write_csv_table(df: DataFrame, path: str, max_rows_per_file: int | None = None,
                     single_file: bool = False) -> None:
     """Write ``df`` as headed CSV into folder ``path``, replacing what was there."""
     out = df.coalesce(1) if single_file else df
-    writer = out.write.mode("overwrite").options(**_CSV_OPTIONS).option("emptyValue", '""')
+    writer = (out.write.mode("overwrite").options(**_CSV_OPTIONS)
+              .option("nullValue", "").option("emptyValue", '""'))
     if max_rows_per_file:
         writer = writer.option("maxRecordsPerFile", max_rows_per_file)
     writer.csv(path)
@@ -51,7 +55,8 @@ def write_csv_table(df: DataFrame, path: str, max_rows_per_file: int | None = No
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, strict: bool = True) -> DataFrame:
     """Read a headed CSV folder with a fixed schema; ``strict`` fails on a malformed value."""
-    return (spark.read.schema(schema).options(**_CSV_OPTIONS).option("emptyValue", "")
+    return (spark.read.schema(schema).options(**_CSV_OPTIONS)
+            .option("nullValue", _READ_NULL_MARKER).option("emptyValue", "")
             .option("mode", "FAILFAST" if strict else "PERMISSIVE").csv(path))
 
 
