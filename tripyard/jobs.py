@@ -34,7 +34,9 @@ def _build(spark: SparkSession, folder: str) -> TripBuild:
 
 
 def forget_builds() -> None:
-    """Drop remembered builds, e.g. after the tables of a folder were replaced."""
+    """Release and drop remembered builds, e.g. after the tables of a folder were replaced."""
+    for build in _BUILDS.values():
+        build.release()
     _BUILDS.clear()
 
 

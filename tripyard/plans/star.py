@@ -5,11 +5,15 @@ intermediate DataFrame, so queries share one definition of every step. Small
 derived tables (category codes, stations) are materialized with a reliable
 checkpoint the first time they are needed: they feed several broadcast joins,
 their size is checked before broadcasting, and they survive executor loss.
-Trip-sized frames stay lazy; Spark pipelines them scan to sink.
+The repaired trips feed both the station dimension and the fact, so they are
+persisted (memory, then local disk) for the life of the build; a lost
+partition is recomputed from its lineage. Other trip-sized frames stay lazy
+and Spark pipelines them scan to sink. ``release`` frees what a build holds.
 """
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tripyard.functions import (
@@ -79,7 +83,13 @@ class TripBuild:
 
     @cached_property
     def recovered(self) -> DataFrame:
-        return recover_station_info(self.kept)
+        """Kept rows with start and end details recovered and IDs normalized once (persisted)."""
+        return recover_station_info(self.kept).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def release(self) -> None:
+        """Unpersist the repaired trips if they were computed."""
+        if "recovered" in self.__dict__:
+            self.__dict__["recovered"].unpersist()
 
     @cached_property
     def stations_ordered(self) -> DataFrame:
@@ -129,8 +139,7 @@ class TripBuild:
     @cached_property
     def enriched(self) -> DataFrame:
         """Trips with labels, station names, start hour, weekday and valid duration."""
-        return enrich_trips(self.fact, self.members, self.rideable, self.stations,
-                            self._categories.rows, self._stations.rows)
+        return enrich_with_labels(self.fact_with_lineage, self.stations, self._stations.rows)
 
     @property
     def station_rows(self) -> int:
@@ -143,6 +152,35 @@ class TripBuild:
         return self._categories.rows
 
 
+def enrich_with_labels(fact: DataFrame, stations: DataFrame, station_rows: int | None = None) -> DataFrame:
+    """Reporting columns for a fact that still carries its category labels.
+
+    The labels equal those a code lookup would give (codes are numbered by exact
+    label), so only station names need a (size-checked broadcast) join.
+    """
+    names = sized_broadcast(stations.select("station_id", "station_name"), rows=station_rows)
+    return _reporting_columns(fact, names)
+
+
+def _reporting_columns(trips: DataFrame, names: DataFrame) -> DataFrame:
+    secs = epoch_seconds("ended_at") - epoch_seconds("started_at")
+    valid_secs = F.when(secs.between(60 * TRIP_MINUTES_MIN, 60 * TRIP_MINUTES_MAX), secs)
+    s_start = names.select(F.col("station_id").alias("_s_id"), F.col("station_name").alias("start_station_name"))
+    s_end = names.select(F.col("station_id").alias("_e_id"), F.col("station_name").alias("end_station_name"))
+    out = (trips.join(s_start, trips["start_station_id"] == s_start["_s_id"], "left")
+           .join(s_end, trips["end_station_id"] == s_end["_e_id"], "left"))
+    return out.select(
+        "ride_id", "member_casual", "rideable_type", "started_at", "start_station_id", "end_station_id",
+        "start_station_name", "end_station_name",
+        start_hour("started_at").alias("start_hour"),
+        weekday_name("started_at").alias("weekday"),
+        weekday_number("started_at").alias("weekday_num"),
+        (valid_secs / F.lit(60.0)).alias("trip_duration_min"),
+        "ended_at",
+        valid_secs.alias("trip_duration_sec"),
+    )
+
+
 def enrich_trips(fact: DataFrame, members: DataFrame, rideable: DataFrame,
                  stations: DataFrame, category_rows: int | None = None,
                  station_rows: int | None = None) -> DataFrame:
@@ -160,24 +198,9 @@ def enrich_trips(fact: DataFrame, members: DataFrame, rideable: DataFrame,
     r = sized_broadcast(rideable.select(F.col("ride_type_id").alias("_r_code"), "rideable_type"),
                         rows=category_rows)
     names = sized_broadcast(stations.select("station_id", "station_name"), rows=station_rows)
-    s_start = names.select(F.col("station_id").alias("_s_id"), F.col("station_name").alias("start_station_name"))
-    s_end = names.select(F.col("station_id").alias("_e_id"), F.col("station_name").alias("end_station_name"))
-    secs = epoch_seconds("ended_at") - epoch_seconds("started_at")
-    valid_secs = F.when(secs.between(60 * TRIP_MINUTES_MIN, 60 * TRIP_MINUTES_MAX), secs)
-    out = (fact.join(m, fact["member_type_id"] == m["_m_code"], "left")
-           .join(r, fact["rideable_type_id"] == r["_r_code"], "left")
-           .join(s_start, fact["start_station_id"] == s_start["_s_id"], "left")
-           .join(s_end, fact["end_station_id"] == s_end["_e_id"], "left"))
-    return out.select(
-        "ride_id", "member_casual", "rideable_type", "started_at", "start_station_id", "end_station_id",
-        "start_station_name", "end_station_name",
-        start_hour("started_at").alias("start_hour"),
-        weekday_name("started_at").alias("weekday"),
-        weekday_number("started_at").alias("weekday_num"),
-        (valid_secs / F.lit(60.0)).alias("trip_duration_min"),
-        "ended_at",
-        valid_secs.alias("trip_duration_sec"),
-    )
+    labelled = (fact.join(m, fact["member_type_id"] == m["_m_code"], "left")
+                .join(r, fact["rideable_type_id"] == r["_r_code"], "left"))
+    return _reporting_columns(labelled, names)
 
 
 # Columns of the published reporting view; ``enrich_trips`` also keeps
