@@ -10,7 +10,7 @@ write under the session's checkpoint folder unless given an output folder.
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tripyard.operators.lookup import scratch_folder
-from tripyard.plans import approx, measures, merge, quality, reports, station_audit
+from tripyard.plans import approx, classifier, forecast, measures, merge, quality, reports, station_audit
 from tripyard.plans.etl import run_trip_star_etl, storage_reduction as etl_storage_reduction
 from tripyard.schemas import FACT_SCHEMA
 from tripyard.sources.warehouse import create_star_schema, load_star_schema, read_star_files
@@ -262,6 +262,17 @@ def station_count(spark, folder) -> DataFrame:
     return reports.station_count(_build(spark, folder).stations)
 
 
+# -- models ------------------------------------------------------------------
+def rider_type_classifier(spark, folder, model_path: str | None = None) -> DataFrame:
+    """Train on trips before June 2024, store the model, and score June trips."""
+    path = model_path or scratch_folder(spark, "rider-type-model")
+    return classifier.rider_type_classifier(_build(spark, folder).enriched, model_path=path)
+
+
+def station_demand_forecast(spark, folder) -> DataFrame:
+    return forecast.station_demand_forecast(_build(spark, folder).fact)
+
+
 # -- incremental maintenance -------------------------------------------------
 def category_code_merge(spark, folder) -> DataFrame:
     b = _build(spark, folder)
@@ -357,4 +368,6 @@ JOBS = {
     "duration_histogram": duration_histogram,
     "round_trip_share": round_trip_share,
     "idle_stations": idle_stations,
+    "rider_type_classifier": rider_type_classifier,
+    "station_demand_forecast": station_demand_forecast,
 }
