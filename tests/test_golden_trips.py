@@ -68,3 +68,10 @@ def test_alias_removed_but_kept_on_trips(build):
     ids = {r.station_id for r in build.stations.collect()}
     assert "201" not in ids
     assert build.fact.where("end_station_id = '201'").count() == 1
+
+
+def test_fallback_policy_keeps_the_trip_id(spark):
+    build = TripBuild(golden.trip_records(spark), golden.landing_files(spark), coord_policy="fallback")
+    got = {r.ride_id: (r.start_station_id, r.end_station_id) for r in build.fact.collect()}
+    assert got == {"r1": ("100", "200"), "r2": ("100", "200"), "r4": ("200", "300"), "r5": ("200", "300"),
+                   "r6": ("-1", "201"), "r7": ("400", "100")}

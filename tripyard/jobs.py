@@ -9,11 +9,12 @@ write under the session's checkpoint folder unless given an output folder.
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tripyard.operators.lookup import scratch_folder
+from tripyard.operators.lookup import materialize, scratch_folder
 from tripyard.plans import approx, classifier, forecast, measures, merge, quality, reports, station_audit
 from tripyard.plans.etl import run_trip_star_etl, storage_reduction as etl_storage_reduction
 from tripyard.schemas import FACT_SCHEMA
-from tripyard.sources.warehouse import create_star_schema, load_star_schema, read_star_files
+from tripyard.plans.categories import dimension_table
+from tripyard.sources.warehouse import create_star_schema, load_star_schema, publish_table, read_star_files
 from tripyard.plans.star import ENRICHED_COLUMNS, TripBuild
 from tripyard.plans.stations import has_both_endpoints, station_alias_report
 from tripyard.sources.landing import manifest_summary as summarize_manifest
@@ -274,32 +275,72 @@ def station_demand_forecast(spark, folder) -> DataFrame:
 
 
 # -- incremental maintenance -------------------------------------------------
-def category_code_merge(spark, folder) -> DataFrame:
+WAREHOUSE = "tripyard_warehouse"
+
+
+def _warehouse(spark, database: str) -> str:
+    """Create ``database`` under the checkpoint folder when it does not exist; return its version root."""
+    root = scratch_folder(spark, "warehouse")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}/_db'")
+    return root
+
+
+def category_code_merge(spark, folder, database: str = WAREHOUSE) -> DataFrame:
+    """Extend the stored rider-type and bike-type code tables with new labels, and publish both."""
     b = _build(spark, folder)
-    return merge.category_code_merge(read_table(spark, folder, "dim_members"),
-                                     read_table(spark, folder, "dim_rideable"), b.categories)
+    merged = materialize(merge.category_code_merge(read_table(spark, folder, "dim_members"),
+                                                   read_table(spark, folder, "dim_rideable"), b.categories))
+    root = _warehouse(spark, database)
+    publish_table(spark, dimension_table(merged, "members"), f"{database}.members", root)
+    publish_table(spark, dimension_table(merged, "rideable"), f"{database}.rideable", root)
+    return merged
 
 
-def station_dimension_merge(spark, folder) -> DataFrame:
-    return merge.station_dimension_merge(read_table(spark, folder, "dim_stations"), _build(spark, folder).stations)
+def station_dimension_merge(spark, folder, database: str = WAREHOUSE) -> DataFrame:
+    """Upsert the stored stations with the fresh station dimension, and publish the result."""
+    merged = merge.station_dimension_merge(read_table(spark, folder, "dim_stations"), _build(spark, folder).stations)
+    publish_table(spark, merged, f"{database}.stations", _warehouse(spark, database))
+    return spark.table(f"{database}.stations")
 
 
-def _recoded_new_fact(spark, folder) -> DataFrame:
+def _recoded_new_fact(spark, folder, codes=None) -> DataFrame:
     b = _build(spark, folder)
     b.check_unique_ride_ids()
-    codes = merge.category_code_merge(read_table(spark, folder, "dim_members"),
-                                      read_table(spark, folder, "dim_rideable"), b.categories)
+    if codes is None:
+        codes = merge.category_code_merge(read_table(spark, folder, "dim_members"),
+                                          read_table(spark, folder, "dim_rideable"), b.categories)
     return merge.recode_fact(b.fact_with_lineage, codes)
 
 
-def incremental_trip_upsert(spark, folder) -> DataFrame:
-    return merge.incremental_trip_upsert(_recoded_new_fact(spark, folder), read_table(spark, folder, "fact_trips"))
+def incremental_trip_upsert(spark, folder, database: str = WAREHOUSE) -> DataFrame:
+    """Extend the code tables, then replace the stored fact by the merged one in one catalog switch.
+
+    Fails before writing anything when a ride ID repeats among the fresh trips.
+    """
+    _build(spark, folder).check_unique_ride_ids()
+    codes = category_code_merge(spark, folder, database)
+    merged = merge.incremental_trip_upsert(_recoded_new_fact(spark, folder, codes),
+                                           read_table(spark, folder, "fact_trips"))
+    publish_table(spark, merged, f"{database}.trips", _warehouse(spark, database))
+    return spark.table(f"{database}.trips")
 
 
 def fact_reconciliation(spark, folder) -> DataFrame:
     return merge.fact_reconciliation(_recoded_new_fact(spark, folder), read_table(spark, folder, "fact_trips"))
 
 
+def load_unfinished_files(spark, folder, trips_table: str, runs_table: str, started_at) -> DataFrame:
+    """Load the fact rows of every accepted file that still needs loading and record the attempts.
+
+    Checks ride-ID uniqueness first; returns the recorded attempts. A second call
+    after success finds nothing to load.
+    """
+    b = _build(spark, folder)
+    b.check_unique_ride_ids()
+    pending = materialize(merge.unfinished_loads(b.manifest, b.landing_files, spark.table(runs_table)))
+    return merge.load_pending_files(spark, pending, b.fact_with_lineage, trips_table, runs_table, started_at)
+
+
 def resume_unfinished_loads(spark, folder) -> DataFrame:
     b = _build(spark, folder)
     return merge.unfinished_loads(b.manifest, b.landing_files, read_table(spark, folder, "load_runs"))

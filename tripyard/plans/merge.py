@@ -83,3 +83,27 @@ def unfinished_loads(manifest: DataFrame, landing_files: DataFrame, load_runs: D
     out = files.join(per, "file_path", "left").where(F.coalesce(F.col("_ok"), F.lit(0)) == 0)
     return out.select("file_path", "modified_at", F.coalesce(F.col("_attempts"), F.lit(0)).cast("bigint")
                       .alias("attempts"), "last_status", "rows")
+
+
+def load_pending_files(spark, pending: DataFrame, fact_rows: DataFrame, trips_table: str,
+                       runs_table: str, started_at) -> DataFrame:
+    """Append the fact rows of each pending file to ``trips_table`` and record one attempt per file.
+
+    ``fact_rows`` carries ``source_file`` next to the fact columns. Attempts get
+    run IDs above the largest recorded one, status ``succeeded`` and the rows
+    loaded. Rerunning after success finds no pending file, so nothing loads twice.
+    Returns the recorded attempts.
+    """
+    files = pending.select(F.col("file_path").alias("source_file"))
+    rows = fact_rows.join(sized_broadcast(files), "source_file", "left_semi")
+    rows.select(*FACT_COLUMNS).write.insertInto(trips_table)
+    loaded = rows.groupBy(F.col("source_file").alias("file_path")).agg(F.count(F.lit(1)).alias("rows_loaded"))
+    base = spark.table(runs_table).agg(F.coalesce(F.max("run_id"), F.lit(0)).alias("_base")).first()._base
+    attempts = (pending.select("file_path").join(loaded, "file_path", "left")
+                .select("file_path", F.coalesce(F.col("rows_loaded"), F.lit(0)).cast("bigint").alias("rows_loaded"))
+                .withColumn("run_id", (F.lit(base) + F.row_number().over(Window.orderBy("file_path"))).cast("bigint"))
+                .select("run_id", "file_path", F.lit(started_at).cast("timestamp_ntz").alias("started_at"),
+                        F.lit(started_at).cast("timestamp_ntz").alias("finished_at"),
+                        F.lit("succeeded").alias("status"), "rows_loaded"))
+    attempts.write.insertInto(runs_table)
+    return attempts

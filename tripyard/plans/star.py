@@ -36,9 +36,10 @@ class DuplicateRideIdError(RuntimeError):
 class TripBuild:
     """Cleaning steps over delivered trip rows and the landing listing."""
 
-    def __init__(self, trip_records: DataFrame, landing_files: DataFrame):
+    def __init__(self, trip_records: DataFrame, landing_files: DataFrame, coord_policy: str = "override"):
         self.trip_records = trip_records
         self.landing_files = landing_files
+        self.coord_policy = coord_policy
         self.spark: SparkSession = trip_records.sparkSession
 
     @classmethod
@@ -108,7 +109,7 @@ class TripBuild:
     @cached_property
     def resolved(self) -> DataFrame:
         """Recovered rows with both station IDs resolved (never null, ``-1`` when unknown)."""
-        return fill_station_ids(self.recovered, self.stations_ordered, self._stations.rows)
+        return fill_station_ids(self.recovered, self.stations_ordered, self._stations.rows, self.coord_policy)
 
     @cached_property
     def fact_with_lineage(self) -> DataFrame:

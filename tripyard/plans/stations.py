@@ -148,7 +148,14 @@ def station_lookups(stations: DataFrame) -> tuple[DataFrame, DataFrame]:
     return by_name, by_position
 
 
-def fill_station_ids(recovered: DataFrame, stations: DataFrame, station_rows: int | None = None) -> DataFrame:
+# How a station position found at a trip's coordinates combines with the trip's own ID:
+# "override" lets the position replace a present ID (the coded rule); "fallback" uses the
+# position only when neither the trip's ID nor its name gave one (the documented intent).
+COORD_POLICIES = ("override", "fallback")
+
+
+def fill_station_ids(recovered: DataFrame, stations: DataFrame, station_rows: int | None = None,
+                     coord_policy: str = "override") -> DataFrame:
     """Resolve both endpoints to a station ID, ``-1`` when unknown.
 
     For each side: a null ID takes the name lookup's ID; an exact match of the
@@ -157,6 +164,8 @@ def fill_station_ids(recovered: DataFrame, stations: DataFrame, station_rows: in
     Lookups have one row per station and are broadcast behind a size check, so
     the trips are not shuffled. ``station_rows`` bounds both lookups when known.
     """
+    if coord_policy not in COORD_POLICIES:
+        raise ValueError(f"coord_policy must be one of {COORD_POLICIES}")
     by_name, by_position = station_lookups(stations)
     by_name = sized_broadcast(by_name, rows=station_rows)
     by_position = sized_broadcast(by_position, rows=station_rows)
@@ -171,7 +180,9 @@ def fill_station_ids(recovered: DataFrame, stations: DataFrame, station_rows: in
                .join(pos_hit, (F.col(f"{side}_lat") == pos_hit["_p_lat"])
                      & (F.col(f"{side}_lng") == pos_hit["_p_lng"]), "left")
                .withColumn(id_col, F.coalesce(
-                   normalize_station_id(F.coalesce(F.col("_p_id"), F.coalesce(F.col(id_col), F.col("_n_id")))),
+                   normalize_station_id(
+                       F.coalesce(F.col("_p_id"), F.col(id_col), F.col("_n_id")) if coord_policy == "override"
+                       else F.coalesce(F.col(id_col), F.col("_n_id"), F.col("_p_id"))),
                    F.lit(UNKNOWN_STATION)))
                .drop("_n_name", "_n_id", "_p_lat", "_p_lng", "_p_id"))
     return out

@@ -110,3 +110,22 @@ def folder_sizes(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def publish_table(spark: SparkSession, df: DataFrame, table: str, root: str) -> str:
+    """Replace the contents of catalog table ``table`` with ``df``, atomically for readers.
+
+    The rows are written as a new version folder under ``root``; only then is
+    the table pointed at it (one catalog update), so a reader sees either the
+    old version or the new one, never a partial write. Earlier versions stay
+    in place for readers that already hold them.
+    """
+    import uuid
+    version = f"{root.rstrip('/')}/{table.replace('.', '_')}/v-{uuid.uuid4().hex}"
+    df.write.parquet(version)
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{version}'")
+    return version
