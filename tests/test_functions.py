@@ -71,3 +71,27 @@ def test_valid_duration_bounds_kept(spark):
 def test_safe_ratio_zero_denominator(spark):
     df = spark.createDataFrame([(1, 0), (1, 4), (0, 0)], "a long, b long")
     assert [r.r for r in df.select(safe_ratio("a", "b").alias("r")).collect()] == [0.0, 0.25, 0.0]
+
+
+def _normalize_once(value):
+    """The normalization rule stated directly in Python."""
+    if value is None:
+        return None
+    out = value.strip()
+    while out.endswith("_"):
+        out = out[:-1]
+    head, dot, zeros = out.rpartition(".")
+    if dot and zeros and set(zeros) == {"0"}:
+        out = head
+    return None if out in ("nan", "None", "") else out
+
+
+def test_normalize_matches_the_rule_on_random_text(spark):
+    import random
+    rng = random.Random(7)
+    alphabet = ["1", "2", ".", "0", "_", " ", "\t", " ", "　", "n", "a", "N", "o", "e", "x"]
+    values = {"".join(rng.choice(alphabet) for _ in range(rng.randint(0, 7))) for _ in range(20000)}
+    values |= {"nan", "None", " nan ", "12_.0", "12.0_", "12._", "12.0.0", None}
+    df = spark.createDataFrame([(v,) for v in values], "raw string")
+    got = {r.raw: r.out for r in df.select("raw", normalize_station_id("raw").alias("out")).collect()}
+    assert got == {v: _normalize_once(v) for v in values}

@@ -16,6 +16,11 @@ from pyspark.sql import Column, functions as F
 # separators U+001C..U+001F, NEL, and every Unicode space separator.
 WHITE_SPACE_CLASS = r"[\s\x0B\x1C-\x1F\x85\p{Z}]"
 _STRIP_PATTERN = rf"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
+# One pass as a single pattern: leading white space, or, at the end, an optional
+# '.' followed by zeros, then underscores, then white space. Removing these is
+# the same as stripping, then removing trailing underscores, then a trailing
+# '.0...': white space can only be trailing after the underscores are gone.
+_PASS_PATTERN = rf"^{WHITE_SPACE_CLASS}+|(?:\.0+)?_*{WHITE_SPACE_CLASS}*$"
 
 # Text values that stand for a missing station ID after stripping.
 MISSING_ID_TOKENS = ["nan", "None", ""]
@@ -25,10 +30,8 @@ def normalize_station_id(col, passes: int = 1) -> Column:
     """Return ``col`` normalized ``passes`` times (see module docstring)."""
     out = F.col(col) if isinstance(col, str) else col
     for _ in range(passes):
-        stripped = F.regexp_replace(out.cast("string"), _STRIP_PATTERN, "")
-        no_underscores = F.regexp_replace(stripped, r"_+$", "")
-        no_zero_suffix = F.regexp_replace(no_underscores, r"\.0+$", "")
-        out = F.when(~no_zero_suffix.isin(MISSING_ID_TOKENS), no_zero_suffix)
+        cleaned = F.regexp_replace(out.cast("string"), _PASS_PATTERN, "")
+        out = F.when(~cleaned.isin(MISSING_ID_TOKENS), cleaned)
     return out
 
 

@@ -4,10 +4,11 @@ from tripyard.operators.ordering import first_per_key, last_value_per_key, order
 from tripyard.operators.lookup import (
     BROADCAST_ROW_LIMIT, SmallTable, checkpoint_folder, materialize, sized_broadcast,
 )
+from tripyard.operators.partitioning import spread_small_input
 from tripyard.operators.ranking import dense_rank_by, rank_by, top_ranked
 
 __all__ = [
     "first_per_key", "last_value_per_key", "order_key",
     "BROADCAST_ROW_LIMIT", "SmallTable", "checkpoint_folder", "materialize", "sized_broadcast",
-    "dense_rank_by", "rank_by", "top_ranked",
+    "dense_rank_by", "rank_by", "top_ranked", "spread_small_input",
 ]

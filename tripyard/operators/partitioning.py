@@ -1,0 +1,19 @@
+"""Keep every core busy on inputs that arrive in too few splits."""
+
+from pyspark.sql import DataFrame
+
+
+def spread_small_input(df: DataFrame, keys: list[str], min_partitions: int | None = None) -> tuple[DataFrame, bool]:
+    """Hash-spread ``df`` on ``keys`` over ``min_partitions`` (default: the session's parallelism) when it has fewer.
+
+    Returns the frame and whether it was spread.
+
+    A large input already arrives in many splits and is returned unchanged; a
+    small input stored as one file and one row group would otherwise run every
+    stage before its first shuffle in a single task. Results never depend on
+    row placement, since every order-sensitive step uses explicit order keys.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df, False
+    return df.repartition(target, *keys), True

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tripyard.functions import (
     epoch_seconds, start_hour, weekday_name, weekday_number, TRIP_MINUTES_MAX, TRIP_MINUTES_MIN,
 )
-from tripyard.operators import SmallTable, sized_broadcast
+from tripyard.operators import SmallTable, sized_broadcast, spread_small_input
 from tripyard.plans.categories import category_dimension, dimension_table, encode_categories
 from tripyard.plans.stations import (
     drop_empty_endpoints, fill_station_ids, recover_station_info, station_dimension_with_order,
@@ -56,8 +56,11 @@ class TripBuild:
     @cached_property
     def accepted(self) -> DataFrame:
         """Raw columns plus lineage of the rows of accepted files."""
-        return accepted_trip_rows(self.trip_records, self.landing_files).select(
-            *RAW_COLUMNS, *LINEAGE_COLUMNS)
+        rows = accepted_trip_rows(self.trip_records, self.landing_files).select(*RAW_COLUMNS, *LINEAGE_COLUMNS)
+        spread, was_spread = spread_small_input(rows, LINEAGE_COLUMNS)
+        # A small input that had to be spread is cached once, so the several
+        # branches that read it do not each repeat the single-task scan.
+        return spread.persist(StorageLevel.MEMORY_AND_DISK) if was_spread else rows
 
     # -- dimensions and cleaning ---------------------------------------------
     @cached_property
@@ -88,9 +91,10 @@ class TripBuild:
         return recover_station_info(self.kept).persist(StorageLevel.MEMORY_AND_DISK)
 
     def release(self) -> None:
-        """Unpersist the repaired trips if they were computed."""
-        if "recovered" in self.__dict__:
-            self.__dict__["recovered"].unpersist()
+        """Unpersist whatever this build cached."""
+        for name in ("recovered", "accepted"):
+            if name in self.__dict__:
+                self.__dict__[name].unpersist()
 
     @cached_property
     def stations_ordered(self) -> DataFrame:
