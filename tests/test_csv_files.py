@@ -83,3 +83,19 @@ def test_rows_are_bound_by_name_and_typed(spark, landing):
     assert [rows[("202401-tripdata-00000.csv", i)].line_no for i in ("a1", "a2")] == first
     build = TripBuild(trips, listing)
     assert build.fact.count() == 4
+
+
+def test_missing_value_tokens(spark, scratch):
+    from tripyard.sources.csv_files import MISSING_VALUE_TOKENS
+    root = os.path.join(scratch, "tokens")
+    os.makedirs(root)
+    row = list(ROW_A)
+    row[4], row[5], row[12] = "NA", "NULL", "n/a"
+    with open(os.path.join(root, "202401-tripdata-00000.csv"), "w", encoding="utf-8") as f:
+        f.write(HEADER + "\n" + _line(row) + "\n")
+    listing = landing_listing(spark, root)
+    manifest = file_manifest(listing, listing.limit(0).selectExpr("file_path AS source_file"))
+    plain = read_trip_csv(spark, root, manifest, listing).first()
+    assert (plain.start_station_name, plain.member_casual) == ("NA", "n/a")
+    nulled = read_trip_csv(spark, root, manifest, listing, missing_tokens=MISSING_VALUE_TOKENS).first()
+    assert (nulled.start_station_name, nulled.start_station_id, nulled.member_casual) == (None, None, None)

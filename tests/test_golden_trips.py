@@ -75,3 +75,24 @@ def test_fallback_policy_keeps_the_trip_id(spark):
     got = {r.ride_id: (r.start_station_id, r.end_station_id) for r in build.fact.collect()}
     assert got == {"r1": ("100", "200"), "r2": ("100", "200"), "r4": ("200", "300"), "r5": ("200", "300"),
                    "r6": ("-1", "201"), "r7": ("400", "100")}
+
+
+def test_rank_options(build):
+    ends = {r.station_name: r.rides for r in
+            measures.station_ride_ranks(build.enriched, build.stations, endpoint="end").collect()}
+    assert ends == {"Alpha": 1, "Beta": 2, "Gamma": 2, "Delta": 0, None: 1}
+    lean = measures.station_ride_ranks(build.enriched, build.stations, include_idle=False, include_unknown=False)
+    assert {r.station_name: r.rank_desc for r in lean.collect()} == {"Alpha": 1, "Beta": 1, "Gamma": 2}
+
+
+def test_strict_null_keys_recover_nothing_from_missing_positions(spark):
+    from tripyard.plans.stations import drop_empty_endpoints, recover_station_info
+    # Invented rows: both start without coordinates, the second also without a station ID.
+    trips = [("n1", "classic_bike", "2024-01-07 08:00:00", "2024-01-07 08:10:00", "Alpha", "100", "Beta", "200",
+              None, None, 40.71, -74.01, "member"),
+             ("n2", "classic_bike", "2024-01-07 09:00:00", "2024-01-07 09:10:00", "Gamma", None, "Beta", "200",
+              None, None, 40.71, -74.01, "member")]
+    kept = drop_empty_endpoints(golden.trip_records(spark, trips))
+    loose = {r.ride_id: r.start_station_id for r in recover_station_info(kept).collect()}
+    strict = {r.ride_id: r.start_station_id for r in recover_station_info(kept, null_keys_match=False).collect()}
+    assert loose["n2"] == "100" and strict["n2"] is None

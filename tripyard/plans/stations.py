@@ -69,13 +69,15 @@ def end_reference(kept: DataFrame) -> DataFrame:
             .withColumnRenamed("end_station_id", "_ref_end_id"))
 
 
-def recover_station_info(kept: DataFrame) -> DataFrame:
+def recover_station_info(kept: DataFrame, null_keys_match: bool = True) -> DataFrame:
     """Fill missing start name/ID by start position and missing end name by end ID; normalize IDs.
 
     Only rows that lack something are joined: complete rows pass through
     without a shuffle. The position lookup can have as many rows as there are
     distinct coordinates, so it is a shuffle join (adaptive execution splits a
-    hot position); the end-ID lookup is one row per raw ID.
+    hot position); the end-ID lookup is one row per raw ID. With
+    ``null_keys_match=False`` a trip without start coordinates takes nothing
+    from other trips without coordinates.
     """
     needs_start = F.col("start_station_name").isNull() | F.col("start_station_id").isNull()
     needs_end = F.col("end_station_name").isNull() & F.col("end_station_id").isNotNull()
@@ -90,8 +92,10 @@ def recover_station_info(kept: DataFrame) -> DataFrame:
     joined = partial.join(
         sref,
         (partial["_want_start"] == sref["_ref_start"])
-        & partial["start_lat"].eqNullSafe(sref["_ref_lat"])
-        & partial["start_lng"].eqNullSafe(sref["_ref_lng"]),
+        & (partial["start_lat"].eqNullSafe(sref["_ref_lat"]) if null_keys_match
+           else partial["start_lat"] == sref["_ref_lat"])
+        & (partial["start_lng"].eqNullSafe(sref["_ref_lng"]) if null_keys_match
+           else partial["start_lng"] == sref["_ref_lng"]),
         "left",
     ).join(eref, F.col("_want_end_id") == eref["_ref_end_id"], "left")
     fills = {

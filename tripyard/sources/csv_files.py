@@ -24,6 +24,12 @@ from tripyard.sources.landing import header_names
 
 _ROW_INDEX_BITS = (1 << 33) - 1
 
+# Text values read as missing, as pandas' CSV reader does by default.
+MISSING_VALUE_TOKENS = [
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+]
+
 
 def _relative(path_col, root: str):
     prefix = root.rstrip("/") + "/"
@@ -77,13 +83,15 @@ def _string_schema(names: list[str]) -> T.StructType:
 
 
 def read_trip_csv(spark: SparkSession, root: str, manifest: DataFrame, landing: DataFrame,
-                  strict: bool = True) -> DataFrame:
+                  strict: bool = True, missing_tokens: list[str] | None = None) -> DataFrame:
     """Delivered rows of the accepted files, typed, with ``source_file`` and ``line_no``.
 
     One read per distinct header of the accepted files (the distinct headers
     are a handful of strings); the groups are combined by column name.
     Timestamps accept optional fractional seconds; ``strict`` fails on a value
-    that does not parse, otherwise it becomes null.
+    that does not parse, otherwise it becomes null. Values equal to one of
+    ``missing_tokens`` (default: none; :data:`MISSING_VALUE_TOKENS` reproduces
+    pandas) are read as null before typing.
     """
     accepted = manifest.where("accepted").select("file_path").join(landing, "file_path")
     groups = (accepted.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("paths"))
@@ -96,7 +104,7 @@ def read_trip_csv(spark: SparkSession, root: str, manifest: DataFrame, landing:
               .option("mode", "FAILFAST" if strict else "PERMISSIVE").option("enforceSchema", "true")
               .csv(paths))
         parts.append(df.select(
-            *[_typed(c, strict) for c in RAW_COLUMNS],
+            *[_typed(c, strict, missing_tokens) for c in RAW_COLUMNS],
             _relative(F.col("_metadata.file_path"), root).alias("source_file"),
             (F.col("_metadata.file_block_start")
              + F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_INDEX_BITS))).alias("line_no")))
@@ -110,9 +118,11 @@ def read_trip_csv(spark: SparkSession, root: str, manifest: DataFrame, landing:
     return out
 
 
-def _typed(name: str, strict: bool):
+def _typed(name: str, strict: bool, missing_tokens: list[str] | None):
     target = RAW_SCHEMA[name].dataType
     c = F.col(f"`{name}`")
+    if missing_tokens:
+        c = F.when(~c.isin(missing_tokens), c)
     if isinstance(target, T.StringType):
         return c.alias(name)
     type_name = "timestamp_ntz" if isinstance(target, T.TimestampNTZType) else "double"
