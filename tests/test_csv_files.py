@@ -1,4 +1,4 @@
-"""Raw CSV landing folders: listing, header contract, reads bound by column name.
+"""Raw CSV landing folders: listing, required header columns, reads bound by column name.
 
 All files here are written by the test; their rows are invented.
 """

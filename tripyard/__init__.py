@@ -1,6 +1,6 @@
 """tripyard: bike-share trip analytics on Spark.
 
-Validates landing files against the raw trip column contract, repairs station
+Checks landing files for the 13 required raw trip columns, repairs station
 details, builds a trip star schema (fact plus station, rider-type and bike-type
 dimensions), checks its quality, publishes it, and answers ridership questions
 over it. Every step is a DataFrame transformation, so Spark plans, partitions

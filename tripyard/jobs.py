@@ -110,6 +110,9 @@ def warehouse_reload(spark, folder, out_dir: str | None = None, database: str =
     """Write the star schema, recreate the warehouse tables, load them, and return the loaded trips."""
     out_dir = out_dir or scratch_folder(spark, "star")
     run = run_trip_star_etl(_build(spark, folder), out_dir)
+    if run.written:
+        written = read_star_files(spark, out_dir)
+        quality.check_warehouse_types(written["trips"], written["stations"], written["members"], written["rideable"])
     create_star_schema(spark, database, location=f"{out_dir}/_warehouse")
     if run.written:
         load_star_schema(spark, out_dir, database)

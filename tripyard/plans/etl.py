@@ -34,7 +34,7 @@ class StarRun:
 def run_trip_star_etl(build: TripBuild, out_dir: str, max_rows_per_file: int = TRIP_PART_ROWS) -> StarRun:
     """Build and write the star schema under ``out_dir``; see the module docstring."""
     if build.accepted.limit(1).count() == 0:
-        log.error("no landing file passed the header contract; nothing written")
+        log.error("no landing file has the required columns; nothing written")
         return StarRun(False, None, {"files": 0})
     build.check_unique_ride_ids()
 

@@ -117,6 +117,18 @@ def late_arrival_report(manifest: DataFrame, trip_records: DataFrame) -> DataFra
           for src, dst in (("_rows", "rows"), ("_late", "late_rows"), ("_future", "future_rows"))])
 
 
+class WarehouseTypeError(RuntimeError):
+    """Raised before a load when a value does not fit its warehouse column."""
+
+
+def check_warehouse_types(fact: DataFrame, stations: DataFrame, members: DataFrame, rideable: DataFrame) -> None:
+    """Raise :class:`WarehouseTypeError` listing up to five offending values, if any."""
+    found = warehouse_type_violations(fact, stations, members, rideable).take(5)
+    if found:
+        shown = ", ".join(f"{r.table_name}.{r.column_name}={r.row_key!r} ({r.length} chars)" for r in found)
+        raise WarehouseTypeError(f"values too long for the warehouse: {shown}")
+
+
 def warehouse_type_violations(fact: DataFrame, stations: DataFrame, members: DataFrame,
                               rideable: DataFrame) -> DataFrame:
     """Values longer than their warehouse column allows (length in Unicode characters).

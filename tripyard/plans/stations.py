@@ -50,7 +50,7 @@ def _position(prefix: str = "") -> "F.Column":
     return order_key(f"{prefix}source_file", f"{prefix}line_no")
 
 
-def start_reference(kept: DataFrame) -> DataFrame:
+def first_complete_start(kept: DataFrame) -> DataFrame:
     """First complete start (name and ID present) per exact start position, nulls grouped together."""
     complete = kept.where(F.col("start_station_name").isNotNull() & F.col("start_station_id").isNotNull())
     return (complete.groupBy("start_lat", "start_lng")
@@ -61,7 +61,7 @@ def start_reference(kept: DataFrame) -> DataFrame:
                     F.col("ref.name").alias("_ref_start_name"), F.col("ref.id").alias("_ref_start_id")))
 
 
-def end_reference(kept: DataFrame) -> DataFrame:
+def first_complete_end(kept: DataFrame) -> DataFrame:
     """First complete end (name and ID present) per raw end ID."""
     complete = kept.where(F.col("end_station_name").isNotNull() & F.col("end_station_id").isNotNull())
     return (complete.groupBy("end_station_id")
@@ -87,8 +87,8 @@ def recover_station_info(kept: DataFrame, null_keys_match: bool = True) -> DataF
         "_want_start", F.when(needs_start, F.lit(True))).withColumn(
         "_want_end_id", F.when(needs_end, F.col("end_station_id")))
 
-    sref = start_reference(kept)
-    eref = end_reference(kept)
+    sref = first_complete_start(kept)
+    eref = first_complete_end(kept)
     joined = partial.join(
         sref,
         (partial["_want_start"] == sref["_ref_start"])

@@ -1,8 +1,8 @@
-"""Column contracts and table schemas."""
+"""Required columns and table schemas."""
 
 from pyspark.sql import types as T
 
-# The 13 column names every accepted trip file must carry, in contract order.
+# The 13 column names every accepted trip file must carry, in their standard order.
 RAW_COLUMNS = [
     "ride_id", "rideable_type", "started_at", "ended_at",
     "start_station_name", "start_station_id",

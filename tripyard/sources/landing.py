@@ -23,7 +23,7 @@ def header_names(header: Column) -> Column:
 
 
 def missing_columns(header: Column) -> Column:
-    """Required raw names absent from the header, in contract order; all 13 for a null header."""
+    """Required raw names absent from the header, in standard order; all 13 for a null header."""
     found = F.coalesce(header_names(header), F.array().cast("array<string>"))
     required = F.array(*[F.lit(c) for c in RAW_COLUMNS])
     return F.filter(required, lambda name: ~F.array_contains(found, name))
