@@ -144,6 +144,10 @@ def row_drop_summary(spark, folder) -> DataFrame:
     return quality.row_drop_summary(_build(spark, folder).accepted, has_both_endpoints())
 
 
+def duration_outlier_report(spark, folder) -> DataFrame:
+    return quality.duration_outlier_report(_build(spark, folder).enriched)
+
+
 def unknown_station_rate(spark, folder) -> DataFrame:
     return quality.unknown_station_rate(_build(spark, folder).fact)
 
@@ -393,6 +397,7 @@ JOBS = {
     "ride_id_uniqueness": ride_id_uniqueness,
     "row_drop_summary": row_drop_summary,
     "unknown_station_rate": unknown_station_rate,
+    "duration_outlier_report": duration_outlier_report,
     "table_row_counts": table_row_counts,
     "approx_distinct_stations_by_month": approx_distinct_stations_by_month,
     "approx_duration_quantiles": approx_duration_quantiles,

@@ -6,7 +6,7 @@ single small aggregates so they can be logged or stored next to the tables.
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from tripyard.functions import safe_ratio
+from tripyard.functions import epoch_seconds, safe_ratio
 from tripyard.functions.station_ids import WHITE_SPACE_CLASS
 from tripyard.operators import sized_broadcast
 from tripyard.schemas import RAW_COLUMNS, RAW_SCHEMA, UNKNOWN_STATION, WAREHOUSE_TEXT_LIMITS
@@ -92,6 +92,23 @@ def duplicate_ride_report(trip_records: DataFrame) -> DataFrame:
                       F.filter(F.array(*changed), lambda x: x.isNotNull()).alias("changed_columns"))
 
 
+def duration_outlier_report(trips: DataFrame) -> DataFrame:
+    """Trips per rider type and duration status: valid, or why the duration is blanked.
+
+    Reasons, from whole-second boundaries between start and end: ``missing end``,
+    ``negative``, ``under 1 minute``, ``over 24 hours``; otherwise ``valid``.
+    Such trips stay in every count; only their duration is left out of averages.
+    """
+    secs = epoch_seconds("ended_at") - epoch_seconds("started_at")
+    status = (F.when(F.col("ended_at").isNull() | F.col("started_at").isNull(), F.lit("missing end"))
+              .when(secs < 0, F.lit("negative"))
+              .when(secs < 60, F.lit("under 1 minute"))
+              .when(secs > 86400, F.lit("over 24 hours"))
+              .otherwise(F.lit("valid")))
+    return trips.groupBy("member_casual", status.alias("duration_status")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("rides"))
+
+
 def late_arrival_report(manifest: DataFrame, trip_records: DataFrame) -> DataFrame:
     """Per accepted monthly file (name starting ``YYYYMM``): rows, rows before and after that month.
 

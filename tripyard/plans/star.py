@@ -36,10 +36,12 @@ class DuplicateRideIdError(RuntimeError):
 class TripBuild:
     """Cleaning steps over delivered trip rows and the landing listing."""
 
-    def __init__(self, trip_records: DataFrame, landing_files: DataFrame, coord_policy: str = "override"):
+    def __init__(self, trip_records: DataFrame, landing_files: DataFrame, coord_policy: str = "override",
+                 persist_repaired: bool = True):
         self.trip_records = trip_records
         self.landing_files = landing_files
         self.coord_policy = coord_policy
+        self.persist_repaired = persist_repaired
         self.spark: SparkSession = trip_records.sparkSession
 
     @classmethod
@@ -87,8 +89,13 @@ class TripBuild:
 
     @cached_property
     def recovered(self) -> DataFrame:
-        """Kept rows with start and end details recovered and IDs normalized once (persisted)."""
-        return recover_station_info(self.kept).persist(StorageLevel.MEMORY_AND_DISK)
+        """Kept rows with start and end details recovered and IDs normalized once.
+
+        Persisted unless ``persist_repaired=False``, which recomputes them for
+        the station dimension and the fact instead of holding a copy.
+        """
+        repaired = recover_station_info(self.kept)
+        return repaired.persist(StorageLevel.MEMORY_AND_DISK) if self.persist_repaired else repaired
 
     def release(self) -> None:
         """Unpersist whatever this build cached."""
