@@ -77,13 +77,20 @@ def read_star_files(spark: SparkSession, star_dir: str) -> dict[str, DataFrame]:
 
 
 def create_star_schema(spark: SparkSession, database: str, location: str | None = None) -> None:
-    """Drop and recreate the four warehouse tables (fact first when dropping)."""
-    loc = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{loc}")
+    """Drop and recreate the four warehouse tables (fact first when dropping).
+
+    With ``location``, each table is created empty in a new folder under it, so
+    recreating never collides with files of an earlier version and dropping a
+    table never deletes data other readers may hold; without it the tables are
+    managed by the catalog.
+    """
+    import uuid
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}" + (f" LOCATION '{location}/_db'" if location else ""))
     for name in reversed(list(WAREHOUSE_DDL)):
         spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
     for name, columns in WAREHOUSE_DDL.items():
-        spark.sql(f"CREATE TABLE {database}.{name} ({columns}) USING parquet")
+        loc = f" LOCATION '{location.rstrip('/')}/{name}/v-{uuid.uuid4().hex}'" if location else ""
+        spark.sql(f"CREATE TABLE {database}.{name} ({columns}) USING parquet{loc}")
 
 
 def load_star_schema(spark: SparkSession, star_dir: str, database: str) -> None:
