@@ -71,3 +71,22 @@ def test_no_accepted_file_writes_nothing(spark, scratch):
     landing = golden.landing_files(spark, (("notes.txt", golden.HEADER, 10),))
     run = run_trip_star_etl(TripBuild(golden.trip_records(spark), landing), f"{scratch}/star")
     assert not run.written and not os.path.exists(f"{scratch}/star")
+
+
+def test_storage_report_counts_bytes_on_disk(spark, scratch):
+    from tripyard.plans.etl import storage_reduction
+    build = TripBuild(golden.trip_records(spark), golden.landing_files(spark))
+    out = f"{scratch}/star"
+    run_trip_star_etl(build, out, max_rows_per_file=2)
+    report = {r.table_name: r for r in storage_reduction(build, out).collect()}
+    for table in ("trips", "stations", "members", "rideable"):
+        files = [f for f in os.listdir(f"{out}/{table}") if not f.startswith(("_", "."))]
+        assert report[table].files == len(files)
+        assert report[table].size_bytes == sum(os.path.getsize(f"{out}/{table}/{f}") for f in files)
+    for part in os.listdir(f"{out}/trips"):
+        if part.endswith(".csv"):
+            assert sum(1 for _ in open(f"{out}/trips/{part}")) - 1 <= 2
+    assert report["input"].size_bytes == 1000
+    total = sum(report[t].size_bytes for t in ("trips", "stations", "members", "rideable"))
+    assert report["output"].size_bytes == total
+    assert report["output"].reduction_pct == pytest.approx(100.0 * (1000 - total) / 1000)
