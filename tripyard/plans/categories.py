@@ -11,20 +11,22 @@ CATEGORY_DIMENSIONS = {
 }
 
 
-def category_dimension(rows: DataFrame, order_cols=("source_file", "line_no")) -> DataFrame:
+def category_dimension(rows: DataFrame, file_col: str = "source_file", line_col: str = "line_no") -> DataFrame:
     """``(dimension, label, code)``: each distinct non-null label gets 0, 1, 2, ... by its first row.
 
-    Labels compare exactly. The rows are read once: both category columns are
-    stacked, the first position per label is a map-side-combined aggregate,
-    and numbering runs over the few distinct labels of each dimension.
+    Labels compare exactly; the input order is file, then line. The rows are
+    read once: both category columns are stacked, the first line per label and
+    file is a hash aggregate combined on the map side, and the first (file,
+    line) per label is then taken over labels x files only. Numbering runs over
+    the few distinct labels of each dimension.
     """
-    pos = order_key(*order_cols)
-    stacked = rows.select(pos.alias("pos"), F.inline(F.array(*[
+    stacked = rows.select(F.col(file_col).alias("_file"), F.col(line_col).alias("_line"), F.inline(F.array(*[
         F.struct(F.lit(dim).alias("dimension"), F.col(raw).alias("label"))
         for dim, (raw, _, _) in CATEGORY_DIMENSIONS.items()
     ])))
-    firsts = (stacked.where(F.col("label").isNotNull())
-              .groupBy("dimension", "label").agg(F.min("pos").alias("first_pos")))
+    per_file = (stacked.where(F.col("label").isNotNull())
+                .groupBy("dimension", "label", "_file").agg(F.min("_line").alias("_line")))
+    firsts = per_file.groupBy("dimension", "label").agg(F.min(order_key("_file", "_line")).alias("first_pos"))
     w = Window.partitionBy("dimension").orderBy("first_pos")
     return firsts.select("dimension", "label", (F.row_number().over(w) - 1).cast("int").alias("code"))
 
