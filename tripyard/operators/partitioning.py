@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 
 
-def spread_small_input(df: DataFrame, keys: list[str], min_partitions: int | None = None) -> tuple[DataFrame, bool]:
+def spread_small_input(df: DataFrame, keys: list[str], min_partitions: int | None = None,
+                       source: DataFrame | None = None) -> tuple[DataFrame, bool]:
     """Hash-spread ``df`` on ``keys`` over ``min_partitions`` (default: the session's parallelism) when it has fewer.
 
-    Returns the frame and whether it was spread.
+    ``source`` is the scan ``df`` derives from; its split count decides (a plain
+    scan is planned without running anything). Returns the frame and whether it
+    was spread.
 
     A large input already arrives in many splits and is returned unchanged; a
     small input stored as one file and one row group would otherwise run every
@@ -14,6 +17,6 @@ def spread_small_input(df: DataFrame, keys: list[str], min_partitions: int | Non
     row placement, since every order-sensitive step uses explicit order keys.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if (source if source is not None else df).rdd.getNumPartitions() >= target:
         return df, False
     return df.repartition(target, *keys), True

@@ -59,7 +59,7 @@ class TripBuild:
     def accepted(self) -> DataFrame:
         """Raw columns plus lineage of the rows of accepted files."""
         rows = accepted_trip_rows(self.trip_records, self.landing_files).select(*RAW_COLUMNS, *LINEAGE_COLUMNS)
-        spread, was_spread = spread_small_input(rows, LINEAGE_COLUMNS)
+        spread, was_spread = spread_small_input(rows, LINEAGE_COLUMNS, source=self.trip_records)
         # A small input that had to be spread is cached once, so the several
         # branches that read it do not each repeat the single-task scan.
         return spread.persist(StorageLevel.MEMORY_AND_DISK) if was_spread else rows
