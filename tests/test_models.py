@@ -38,3 +38,28 @@ def test_forecast_is_the_mean_of_each_weekly_slot(build):
     hit = (fc.withColumn("slot", (F.weekday("hour_start") * 24 + F.hour("hour_start")))
            .where((F.col("start_station_id") == row.start_station_id) & (F.col("slot") == row.slot)).first())
     assert hit.expected_departures == pytest.approx(row.departures / w)
+
+
+def test_forecast_backtest_matches_a_direct_computation(build):
+    out = forecast.forecast_backtest(build.fact, holdout_days=7).first()
+    trips = [r for r in build.fact.where("start_station_id != '-1' AND started_at IS NOT NULL")
+             .select("start_station_id", "started_at").collect()]
+    import datetime as dt
+    from collections import Counter
+    last = max(t.started_at.date() for t in trips)
+    cut = last - dt.timedelta(days=6)
+    train = [t for t in trips if t.started_at.date() < cut]
+    test = [t for t in trips if t.started_at.date() >= cut]
+    first = min(t.started_at.date() for t in train)
+    weeks = max(1.0, ((max(t.started_at.date() for t in train) - first).days + 1) / 7.0)
+    slots = Counter((t.start_station_id, t.started_at.weekday() * 24 + t.started_at.hour) for t in train)
+    actual = Counter((t.start_station_id, t.started_at.replace(minute=0, second=0, microsecond=0)) for t in test)
+    stations = {s for s, _ in slots}
+    start = dt.datetime.combine(cut, dt.time())
+    errors = []
+    for s in stations:
+        for h in range(7 * 24):
+            ts = start + dt.timedelta(hours=h)
+            errors.append(abs(slots[(s, ts.weekday() * 24 + ts.hour)] / weeks - actual[(s, ts)]))
+    assert out.station_hours == len(errors)
+    assert out.mae == pytest.approx(sum(errors) / len(errors))

@@ -9,6 +9,7 @@ the output has one row per station and hour of the horizon.
 
 from pyspark.sql import DataFrame, functions as F
 
+from tripyard.functions.calendar import hour_start
 from tripyard.schemas import UNKNOWN_STATION
 
 HORIZON_HOURS = 7 * 24
@@ -48,3 +49,38 @@ def station_demand_forecast(fact: DataFrame) -> DataFrame:
     out = grid.join(counts, ["start_station_id", "slot"], "left")
     return out.select("start_station_id", "hour_start",
                       (F.coalesce(F.col("departures"), F.lit(0)) / F.lit(float(span.weeks))).alias("expected_departures"))
+
+
+def forecast_backtest(fact: DataFrame, holdout_days: int = 7) -> DataFrame:
+    """Mean absolute error of the profile forecast over the last ``holdout_days`` days.
+
+    The profile is learned from trips before the held-out days and compared, per
+    station and hour, with the departures actually seen then (hours without
+    trips count as zero). One row: ``station_hours``, ``mae`` and the mean actual
+    departures per station-hour for scale.
+    """
+    trips = fact.where((F.col("start_station_id") != UNKNOWN_STATION) & F.col("started_at").isNotNull())
+    last_day = trips.agg(F.max(F.to_date("started_at")).alias("d")).first().d
+    if last_day is None:
+        return fact.sparkSession.createDataFrame([], "station_hours bigint, mae double, mean_actual double")
+    cut = F.lit(last_day.isoformat()).cast("date") - F.lit(holdout_days - 1)
+    train = trips.where(F.to_date("started_at") < cut)
+    test = trips.where(F.to_date("started_at") >= cut)
+    counts, weeks = departure_profile(train)
+    span = weeks.first()
+    hours = holdout_days * 24
+    start = F.lit(f"{last_day.isoformat()} 00:00:00").cast("timestamp_ntz") - F.make_dt_interval(F.lit(holdout_days - 1))
+    grid = (counts.select("start_station_id").distinct()
+            .select("start_station_id", F.explode(F.sequence(F.lit(0), F.lit(hours - 1))).alias("h"))
+            .select("start_station_id", (start + F.make_dt_interval(F.lit(0), F.col("h"))).alias("hour_start")))
+    grid = grid.withColumn("slot", _slot(F.col("hour_start")))
+    predicted = grid.join(counts, ["start_station_id", "slot"], "left").select(
+        "start_station_id", "hour_start",
+        (F.coalesce(F.col("departures"), F.lit(0)) / F.lit(float(span.weeks))).alias("predicted"))
+    actual = test.groupBy("start_station_id", hour_start("started_at").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("actual"))
+    both = predicted.join(actual, ["start_station_id", "hour_start"], "left").withColumn(
+        "actual", F.coalesce(F.col("actual"), F.lit(0)))
+    return both.agg(F.count(F.lit(1)).cast("bigint").alias("station_hours"),
+                    F.avg(F.abs(F.col("predicted") - F.col("actual"))).alias("mae"),
+                    F.avg("actual").alias("mean_actual"))
