@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from tripyard.functions.station_ids import MISSING_ID_TOKENS, _STRIP_PATTERN
 from tripyard.operators import materialize
+from tripyard.operators.components import connected_components
 
 
 def endpoint_rows(recovered: DataFrame) -> DataFrame:
@@ -59,37 +60,24 @@ def station_id_fixpoint(trip_records: DataFrame) -> DataFrame:
     return raw.select("raw_id", done["v"].alias("final_id"), done["n"].cast("int").alias("passes"))
 
 
-def station_alias_groups(stations: DataFrame, aliases: DataFrame, max_rounds: int = 100) -> DataFrame:
+def station_alias_groups(stations: DataFrame, aliases: DataFrame) -> DataFrame:
     """Connected components of station IDs linked by an exact shared name or rounded position.
 
-    Label propagation over (ID, link key) memberships: each round, a key takes
-    the smallest label among its IDs and each ID the smallest label among its
-    keys. No pairs are generated, so a name shared by many IDs costs one row per
-    ID. Rounds stop when no label changes; each round's labels are checkpointed.
+    Each name and each position links its IDs to the smallest of them, so one
+    shared by many IDs costs one link per ID. Chains of any length end up in one
+    group.
     """
-    def memberships(df):
-        by_name = df.where(F.col("station_name").isNotNull()).select(
-            "station_id", F.concat(F.lit("n:"), F.col("station_name")).alias("link"))
-        by_pos = df.where(F.col("lat").isNotNull() & F.col("lng").isNotNull()).select(
-            "station_id", F.concat(F.lit("p:"), F.col("lat").cast("string"), F.lit(","),
-                                   F.col("lng").cast("string")).alias("link"))
-        return by_name.unionByName(by_pos)
-
-    nodes_df = stations.where(F.col("station_id").isNotNull()).select("station_id", "station_name", "lat", "lng")
-    nodes_df = nodes_df.unionByName(aliases.select("station_id", "station_name", "lat", "lng"))
-    links = materialize(memberships(nodes_df).distinct())
-    labels = materialize(nodes_df.select("station_id").distinct().withColumn("group_id", F.col("station_id")))
-    for _ in range(max_rounds):
-        key_min = links.join(labels, "station_id").groupBy("link").agg(F.min("group_id").alias("_k"))
-        proposed = links.join(key_min, "link").groupBy("station_id").agg(F.min("_k").alias("_p"))
-        nxt = (labels.join(proposed, "station_id", "left")
-               .select("station_id", F.least(F.col("group_id"), F.coalesce(F.col("_p"), F.col("group_id")))
-                       .alias("group_id")))
-        nxt = materialize(nxt)
-        changed = nxt.join(labels.withColumnRenamed("group_id", "_old"), "station_id").where(
-            F.col("group_id") != F.col("_old")).limit(1).count()
-        labels = nxt
-        if changed == 0:
-            break
+    nodes = stations.where(F.col("station_id").isNotNull()).select("station_id", "station_name", "lat", "lng")
+    nodes = materialize(nodes.unionByName(aliases.select("station_id", "station_name", "lat", "lng")))
+    by_name = nodes.where(F.col("station_name").isNotNull()).select("station_id", F.struct(
+        "station_name", F.lit(None).alias("lat"), F.lit(None).alias("lng")).alias("shared"))
+    by_position = nodes.where(F.col("lat").isNotNull() & F.col("lng").isNotNull()).select("station_id", F.struct(
+        F.lit(None).alias("station_name"), "lat", "lng").alias("shared"))
+    members = by_name.unionByName(by_position)
+    hubs = members.groupBy("shared").agg(F.min("station_id").alias("hub"))
+    groups = connected_components(members.join(hubs, "shared"), "station_id", "hub")
+    labels = (nodes.select("station_id").distinct()
+              .join(groups.withColumnRenamed("node", "station_id"), "station_id", "left")
+              .select("station_id", F.coalesce("component", "station_id").alias("group_id")))
     sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).cast("bigint").alias("group_size"))
     return labels.join(sizes, "group_id").select("station_id", "group_id", "group_size")
