@@ -42,7 +42,7 @@ class WordTokenizer:
     distinct stretch is encoded once and looked up from then on.
     """
 
-    def __init__(self, path: str, max_words: int = 600_000):
+    def __init__(self, path: str, max_words: int = 1_500_000):
         self.tokenizer, self.max_words, self.known = Tokenizer.from_file(path), max_words, {"": b""}
 
     def encode(self, text: str) -> bytes:
@@ -53,10 +53,12 @@ class WordTokenizer:
             if len(known) + len(new) > self.max_words:
                 known.clear()
                 new = list(set(words))
-            for at in range(0, len(new), 10_000):
-                part = new[at:at + 10_000]
-                for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                    known[word] = np.array(found.ids, "<u4").tobytes()
+            for at in range(0, len(new), 1000):
+                part = new[at:at + 1000]
+                found = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+                ids = np.array(found.ids, "<u4").tobytes()
+                ends = np.searchsorted(np.array(found.word_ids, int), np.arange(len(part)), "right") * 4
+                known.update(zip(part, (ids[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist()))))
         return b"".join(map(known.__getitem__, words))
 
 
