@@ -101,5 +101,6 @@ def test_repeated_passages_stay_once(spark):
         first = all(min(h) == n for h in has.values() if n in h)
         assert (got[n].text == (text or "")) == first and (got[n].removed is None) == first
         assert short in got[n].text or n >= 100
-        assert len(got[n].text.split()) == len((text or "").split()) - sum(r["words"] for r in got[n].removed or [])
+        gone = {at for r in got[n].removed or [] for at in range(r["start"], r["end"])}
+        assert got[n].text.split() == "".join(c for at, c in enumerate(text or "") if at not in gone).split()
     assert remove_repeated_passages(frame(spark, [])).count() == 0
