@@ -4,9 +4,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tripyard import jobs
 from tripyard.plans import merge
 from tripyard.plans.categories import merge_category_codes
 from tripyard.plans.star import TripBuild
+from tripyard.schemas import FACT_SCHEMA
 from tripyard.sources.warehouse import create_star_schema, publish_table
 from tests import golden
 from tests.sql_compare import rows_of
@@ -57,9 +59,45 @@ def test_resumed_loads_run_once(spark, scratch):
     row = pending.first()
     assert (row.attempts, row.last_status, row.rows) == (1, "running", 7)
     merge.load_pending_files(spark, pending, build.fact_with_lineage, "resume_test.trips",
-                             "resume_test.load_runs", dt.datetime(2024, 2, 2, 0, 0, 0))
+                             "resume_test.load_runs", dt.datetime(2024, 2, 2, 0, 0, 0), scratch)
     assert spark.table("resume_test.trips").count() == 6
     runs = spark.table("resume_test.load_runs").where("status = 'succeeded'").collect()
     assert [(r.run_id, r.rows_loaded) for r in runs] == [(8, 6)]
     assert merge.unfinished_loads(build.manifest, build.landing_files,
                                   spark.table("resume_test.load_runs")).count() == 0
+
+
+def test_loads_repeat_without_doubling_trips(spark, scratch):
+    build = TripBuild(golden.trip_records(spark), golden.landing_files(spark))
+    create_star_schema(spark, "repeat_test", location=f"{scratch}/db")
+    spark.sql("CREATE TABLE repeat_test.load_runs (run_id BIGINT, file_path STRING, started_at TIMESTAMP_NTZ, "
+              "finished_at TIMESTAMP_NTZ, status STRING, rows_loaded BIGINT) USING parquet")
+    pending = merge.unfinished_loads(build.manifest, build.landing_files, spark.table("repeat_test.load_runs"))
+    for _ in range(2):  # the second load is one whose attempt was never recorded, or of a file that changed
+        merge.load_pending_files(spark, pending, build.fact_with_lineage, "repeat_test.trips",
+                                 "repeat_test.load_runs", dt.datetime(2024, 2, 2), scratch)
+        assert spark.table("repeat_test.trips").count() == 6
+
+
+def test_trips_without_an_id_are_merged_once(spark):
+    new = spark.createDataFrame([(None, 0, 0, None, None, "1", "2"), ("a", 0, 0, None, None, "1", "2")], FACT_SCHEMA)
+    old = spark.createDataFrame([(None, 1, 1, None, None, "7", "8")], FACT_SCHEMA)
+    once = merge.incremental_trip_upsert(new, old)
+    assert once.count() == 3
+    assert rows_of(merge.incremental_trip_upsert(new, once).collect()) == rows_of(once.collect())
+
+
+def test_warehouse_merges_continue_from_each_other(spark, small_folder, scratch):
+    database = f"continue_{scratch.rsplit('-', 1)[1]}".lower().replace("_", "x")
+    trips = spark.read.parquet(f"{small_folder}/trip_records.parquet")
+    files = [r.source_file for r in trips.where("source_file rlike '^2024.*csv$'").select("source_file").distinct()
+             .orderBy("source_file").collect()]
+    seen = set()
+    for n, part in enumerate((files[::2], files[1::2])):
+        folder = f"{scratch}/batch{n}"
+        for t in ("landing_files", "dim_members", "dim_rideable", "fact_trips"):
+            spark.read.parquet(f"{small_folder}/{t}.parquet").write.parquet(f"{folder}/{t}.parquet")
+        trips.where(F.col("source_file").isin(part)).write.parquet(f"{folder}/trip_records.parquet")
+        merged = jobs.incremental_trip_upsert(spark, folder, database)
+        seen |= {r.ride_id for r in TripBuild.from_folder(spark, folder).kept.select("ride_id").collect()}
+        assert seen <= {r.ride_id for r in merged.select("ride_id").collect()}

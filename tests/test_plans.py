@@ -25,11 +25,20 @@ def test_station_lookups_are_broadcast(build):
     assert plan.count("BroadcastHashJoin") >= 4
 
 
-def test_report_scan_reads_only_needed_columns(spark, small_folder):
-    df = reports.rides_by_hour(TripBuild.from_folder(spark, small_folder).enriched)
+def test_reports_without_stations_read_few_columns_and_repair_nothing(build):
+    df = reports.rides_by_hour(build.trips)
     df.collect()
     plan = _plan(df)
-    assert "ReadSchema" in plan
-    # The latitude of the end point is needed by the station repair, the bike type only for codes;
-    # nothing reads a column the build never uses.
-    assert "line_no" in plan
+    scan = next(line for line in plan.splitlines() if "ReadSchema" in line and "started_at" in line)
+    assert "rideable_type" not in scan and "line_no" not in scan
+    assert plan.split("== Initial Plan ==")[0].count("Join") == 1  # the accepted-file filter
+
+
+def test_new_rows_show_in_the_next_report(spark, small_folder, scratch):
+    from tripyard import jobs
+    trips = spark.read.parquet(f"{small_folder}/trip_records.parquet")
+    spark.read.parquet(f"{small_folder}/landing_files.parquet").write.parquet(f"{scratch}/landing_files.parquet")
+    trips.limit(500).write.parquet(f"{scratch}/trip_records.parquet")
+    before = jobs.total_rides(spark, scratch).first().rides
+    trips.limit(500).write.mode("append").parquet(f"{scratch}/trip_records.parquet")
+    assert jobs.total_rides(spark, scratch).first().rides == 2 * before > 0

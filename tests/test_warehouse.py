@@ -6,7 +6,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tripyard import jobs
 from tripyard.plans.etl import run_trip_star_etl
+from tripyard.plans.quality import late_arrival_report
 from tripyard.plans.star import TripBuild
 from tripyard.schemas import FACT_SCHEMA, STATION_SCHEMA
 from tripyard.sources.warehouse import (
@@ -90,3 +92,24 @@ def test_storage_report_counts_bytes_on_disk(spark, scratch):
     total = sum(report[t].size_bytes for t in ("trips", "stations", "members", "rideable"))
     assert report["output"].size_bytes == total
     assert report["output"].reduction_pct == pytest.approx(100.0 * (1000 - total) / 1000)
+
+
+def test_line_breaks_in_names_survive_the_star_files(spark, scratch):
+    stations = spark.createDataFrame([("1", 'Dock "A"\nNorth, upper', None, None)], STATION_SCHEMA)
+    write_csv_table(stations, f"{scratch}/stations", single_file=True)
+    assert read_csv_table(spark, f"{scratch}/stations", STATION_SCHEMA).collect() == stations.collect()
+
+
+def test_accepted_files_without_rows_and_no_accepted_files(spark, scratch):
+    build = TripBuild(golden.trip_records(spark).limit(0), golden.landing_files(spark))
+    assert run_trip_star_etl(build, f"{scratch}/empty").written
+    none = TripBuild(golden.trip_records(spark), golden.landing_files(spark).limit(0))
+    sizes = {r.table_name: r.size_bytes for r in jobs.storage_reduction(spark, none).collect()}
+    assert sizes == {"input": 0, "output": 0, "trips": 0, "stations": 0, "members": 0, "rideable": 0}
+
+
+def test_only_real_months_count_as_monthly_files(spark):
+    manifest = spark.createDataFrame([("202413-x.csv", "202413-x.csv", True), ("202402-x.csv", "202402-x.csv", True)],
+                                     "file_path string, file_name string, accepted boolean")
+    rows = spark.createDataFrame([("202402-x.csv", None)], "source_file string, started_at timestamp_ntz")
+    assert [r.file_month for r in late_arrival_report(manifest, rows).collect()] == ["2024-02"]

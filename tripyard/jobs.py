@@ -7,6 +7,9 @@ Functions that write (the star-schema build, the warehouse load, the merges)
 write under the session's checkpoint folder unless given an output folder.
 """
 
+import datetime
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripyard.operators.lookup import materialize, scratch_folder
@@ -15,30 +18,15 @@ from tripyard.plans.categories import dimension_table
 from tripyard.plans.etl import run_trip_star_etl, storage_reduction as etl_storage_reduction
 from tripyard.plans.star import ENRICHED_COLUMNS, TripBuild
 from tripyard.plans.stations import has_both_endpoints, station_alias_report
-from tripyard.schemas import FACT_SCHEMA
+from tripyard.schemas import FACT_COLUMNS, FACT_SCHEMA, LINEAGE_COLUMNS, RAW_COLUMNS
 from tripyard.sources.landing import manifest_summary as summarize_manifest
 from tripyard.sources.tables import read_table
 from tripyard.sources.warehouse import create_star_schema, load_star_schema, publish_table, read_star_files
 
 
-_BUILDS: dict[tuple[int, str], TripBuild] = {}
-
-
-def _build(spark: SparkSession, folder: str) -> TripBuild:
-    """The build over ``folder`` for this session; its small materialized tables are reused by later jobs."""
-    key = (id(spark), folder)
-    build = _BUILDS.get(key)
-    if build is None or build.spark is not spark:
-        build = TripBuild.from_folder(spark, folder)
-        _BUILDS[key] = build
-    return build
-
-
-def forget_builds() -> None:
-    """Release and drop remembered builds, e.g. after the tables of a folder were replaced."""
-    for build in _BUILDS.values():
-        build.release()
-    _BUILDS.clear()
+def _build(spark: SparkSession, source: str | TripBuild) -> TripBuild:
+    """The build over a folder; a caller who runs several jobs over the same tables can pass one build to all."""
+    return source if isinstance(source, TripBuild) else TripBuild.from_folder(spark, source)
 
 
 # -- files -------------------------------------------------------------------
@@ -87,9 +75,14 @@ def fill_station_ids(spark, folder) -> DataFrame:
         "source_file", "line_no", "ride_id", "start_station_id", "end_station_id")
 
 
-def trip_fact(spark, folder) -> DataFrame:
-    """The trip fact, after checking that no ride ID repeats (raises otherwise); nothing is written."""
-    b = _build(spark, folder)
+def coord_policy_fallback_fact(spark, folder) -> DataFrame:
+    """The trip fact of the relocation trips, with positions used only for ends without a station ID.
+
+    Stations that replaced others on the same spot keep the IDs delivered for them.
+    """
+    trips = read_table(spark, folder, "relocation_trips")
+    b = TripBuild(trips, None, coord_policy="fallback")
+    b.accepted = trips.select(*RAW_COLUMNS, *LINEAGE_COLUMNS)
     b.check_unique_ride_ids()
     return b.fact
 
@@ -122,9 +115,8 @@ def warehouse_reload(spark, folder, out_dir: str | None = None, database: str =
 def storage_reduction(spark, folder, out_dir: str | None = None) -> DataFrame:
     """Sizes of the accepted input files and of the written star-schema tables, and the saving."""
     b = _build(spark, folder)
-    out_dir = out_dir or scratch_folder(spark, "star")
-    run_trip_star_etl(b, out_dir)
-    return etl_storage_reduction(b, out_dir)
+    run = run_trip_star_etl(b, out_dir or scratch_folder(spark, "star"))
+    return etl_storage_reduction(b, run.out_dir)
 
 
 def enriched_trips(spark, folder) -> DataFrame:
@@ -145,7 +137,7 @@ def row_drop_summary(spark, folder) -> DataFrame:
 
 
 def duration_outlier_report(spark, folder) -> DataFrame:
-    return quality.duration_outlier_report(_build(spark, folder).enriched)
+    return quality.duration_outlier_report(_build(spark, folder).trips)
 
 
 def unknown_station_rate(spark, folder) -> DataFrame:
@@ -188,15 +180,15 @@ def station_id_fixpoint(spark, folder) -> DataFrame:
 
 # -- measures ----------------------------------------------------------------
 def total_rides(spark, folder) -> DataFrame:
-    return measures.total_rides(_build(spark, folder).enriched)
+    return measures.total_rides(_build(spark, folder).trips)
 
 
 def avg_trip_duration(spark, folder) -> DataFrame:
-    return measures.avg_trip_duration(_build(spark, folder).enriched)
+    return measures.avg_trip_duration(_build(spark, folder).trips)
 
 
 def member_ride_share(spark, folder) -> DataFrame:
-    return measures.member_ride_share(_build(spark, folder).enriched)
+    return measures.member_ride_share(_build(spark, folder).trips)
 
 
 def station_view(spark, folder) -> DataFrame:
@@ -204,6 +196,12 @@ def station_view(spark, folder) -> DataFrame:
     return measures.station_view(b.enriched, b.stations)
 
 
+def station_view_by_end(spark, folder) -> DataFrame:
+    """The three station views, ranked by the rides that end at a station."""
+    b = _build(spark, folder)
+    return measures.station_view(b.enriched, b.stations, endpoint="end")
+
+
 def busiest_station_share(spark, folder) -> DataFrame:
     b = _build(spark, folder)
     return measures.busiest_station_share(b.enriched, b.stations)
@@ -227,24 +225,33 @@ def _enriched_report(fn):
     return job
 
 
-rides_by_rider_type = _enriched_report(reports.rides_by_rider_type)
-duration_by_rider_type = _enriched_report(reports.duration_by_rider_type)
-weekday_duration_gap = _enriched_report(reports.weekday_duration_gap)
-weekday_minutes_share = _enriched_report(reports.weekday_minutes_share)
-rides_by_hour = _enriched_report(reports.rides_by_hour)
-rides_by_weekday = _enriched_report(reports.rides_by_weekday)
-hour_weekday_heatmap = _enriched_report(reports.hour_weekday_heatmap)
-monthly_ride_trend = _enriched_report(reports.monthly_ride_trend)
-daily_ride_counts = _enriched_report(reports.daily_ride_counts)
-duration_percentiles = _enriched_report(reports.duration_percentiles)
-duration_histogram = _enriched_report(reports.duration_histogram)
+def _trip_report(fn):
+    """A report that needs no station."""
+    def job(spark, folder) -> DataFrame:
+        return fn(_build(spark, folder).trips)
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+rides_by_rider_type = _trip_report(reports.rides_by_rider_type)
+duration_by_rider_type = _trip_report(reports.duration_by_rider_type)
+weekday_duration_gap = _trip_report(reports.weekday_duration_gap)
+weekday_minutes_share = _trip_report(reports.weekday_minutes_share)
+rides_by_hour = _trip_report(reports.rides_by_hour)
+rides_by_weekday = _trip_report(reports.rides_by_weekday)
+hour_weekday_heatmap = _trip_report(reports.hour_weekday_heatmap)
+monthly_ride_trend = _trip_report(reports.monthly_ride_trend)
+daily_ride_counts = _trip_report(reports.daily_ride_counts)
+duration_percentiles = _trip_report(reports.duration_percentiles)
+duration_histogram = _trip_report(reports.duration_histogram)
 round_trip_share = _enriched_report(reports.round_trip_share)
 route_counts = _enriched_report(reports.route_counts)
 bike_type_mix_by_station = _enriched_report(reports.bike_type_mix_by_station)
 casual_share_by_station = _enriched_report(reports.casual_share_by_station)
 peak_hour_by_station = _enriched_report(reports.peak_hour_by_station)
 approx_distinct_stations_by_month = _enriched_report(approx.approx_distinct_stations_by_month)
-approx_duration_quantiles = _enriched_report(approx.approx_duration_quantiles)
+approx_duration_quantiles = _trip_report(approx.approx_duration_quantiles)
 approx_top_start_stations = _enriched_report(approx.approx_top_start_stations)
 
 
@@ -282,75 +289,91 @@ def station_demand_forecast(spark, folder) -> DataFrame:
 
 
 # -- incremental maintenance -------------------------------------------------
-WAREHOUSE = "tripyard_warehouse"
+def _stored(spark, folder, database: str | None, table: str, seed: str) -> DataFrame:
+    """A warehouse table as the last merge left it, or the folder's table before the first merge."""
+    name = f"{database}.{table}"
+    return spark.table(name) if database and spark.catalog.tableExists(name) else read_table(spark, folder, seed)
 
 
-def _warehouse(spark, database: str) -> str:
-    """Create ``database`` under the checkpoint folder when it does not exist; return its version root."""
+def _warehouse(spark, database: str | None) -> tuple[str, str]:
+    """A database, created under the checkpoint folder when it does not exist, and a root for new table versions."""
     root = scratch_folder(spark, "warehouse")
+    database = database or f"tripyard_{uuid.uuid4().hex}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}/_db'")
-    return root
+    return database, root
 
 
-def category_code_merge(spark, folder, database: str = WAREHOUSE) -> DataFrame:
-    """Extend the stored rider-type and bike-type code tables with new labels, and publish both."""
-    b = _build(spark, folder)
-    merged = materialize(merge.category_code_merge(read_table(spark, folder, "dim_members"),
-                                                   read_table(spark, folder, "dim_rideable"), b.categories))
-    root = _warehouse(spark, database)
+def _merged_codes(spark, folder, database: str | None, build: TripBuild) -> DataFrame:
+    return merge.category_code_merge(_stored(spark, folder, database, "members", "dim_members"),
+                                     _stored(spark, folder, database, "rideable", "dim_rideable"), build.categories)
+
+
+def category_code_merge(spark, folder, database: str | None = None) -> DataFrame:
+    """Extend the stored rider-type and bike-type code tables with new labels, and publish both.
+
+    Like the other merges, this one continues from what ``database`` holds; its first
+    merge starts from the folder's tables. Without a name it fills a new database.
+    """
+    merged = materialize(_merged_codes(spark, folder, database, _build(spark, folder)))
+    database, root = _warehouse(spark, database)
     publish_table(spark, dimension_table(merged, "members"), f"{database}.members", root)
     publish_table(spark, dimension_table(merged, "rideable"), f"{database}.rideable", root)
     return merged
 
 
-def station_dimension_merge(spark, folder, database: str = WAREHOUSE) -> DataFrame:
+def station_dimension_merge(spark, folder, database: str | None = None) -> DataFrame:
     """Upsert the stored stations with the fresh station dimension, and publish the result."""
-    merged = merge.station_dimension_merge(read_table(spark, folder, "dim_stations"), _build(spark, folder).stations)
-    publish_table(spark, merged, f"{database}.stations", _warehouse(spark, database))
+    merged = merge.station_dimension_merge(_stored(spark, folder, database, "stations", "dim_stations"),
+                                           _build(spark, folder).stations)
+    database, root = _warehouse(spark, database)
+    publish_table(spark, merged, f"{database}.stations", root)
     return spark.table(f"{database}.stations")
 
 
-def _recoded_new_fact(spark, folder, codes=None) -> DataFrame:
-    b = _build(spark, folder)
-    b.check_unique_ride_ids()
-    if codes is None:
-        codes = merge.category_code_merge(read_table(spark, folder, "dim_members"),
-                                          read_table(spark, folder, "dim_rideable"), b.categories)
-    return merge.recode_fact(b.fact_with_lineage, codes)
-
-
-def incremental_trip_upsert(spark, folder, database: str = WAREHOUSE) -> DataFrame:
+def incremental_trip_upsert(spark, folder, database: str | None = None) -> DataFrame:
     """Extend the code tables, then replace the stored fact by the merged one in one catalog switch.
 
     Fails before writing anything when a ride ID repeats among the fresh trips.
     """
-    _build(spark, folder).check_unique_ride_ids()
-    codes = category_code_merge(spark, folder, database)
-    merged = merge.incremental_trip_upsert(_recoded_new_fact(spark, folder, codes),
-                                           read_table(spark, folder, "fact_trips"))
-    publish_table(spark, merged, f"{database}.trips", _warehouse(spark, database))
+    b = _build(spark, folder)
+    b.check_unique_ride_ids()
+    database, root = _warehouse(spark, database)
+    codes = materialize(_merged_codes(spark, folder, database, b))
+    merged = merge.incremental_trip_upsert(merge.recode_fact(b.fact_with_lineage, codes),
+                                           _stored(spark, folder, database, "trips", "fact_trips"))
+    for table, rows in (("members", dimension_table(codes, "members")), ("rideable", dimension_table(codes, "rideable")),
+                        ("trips", merged)):
+        publish_table(spark, rows, f"{database}.{table}", root)
     return spark.table(f"{database}.trips")
 
 
 def fact_reconciliation(spark, folder) -> DataFrame:
-    return merge.fact_reconciliation(_recoded_new_fact(spark, folder), read_table(spark, folder, "fact_trips"))
-
-
-def load_unfinished_files(spark, folder, trips_table: str, runs_table: str, started_at) -> DataFrame:
-    """Load the fact rows of every accepted file that still needs loading and record the attempts.
-
-    Checks ride-ID uniqueness first; returns the recorded attempts. A second call
-    after success finds nothing to load.
-    """
     b = _build(spark, folder)
     b.check_unique_ride_ids()
-    pending = materialize(merge.unfinished_loads(b.manifest, b.landing_files, spark.table(runs_table)))
-    return merge.load_pending_files(spark, pending, b.fact_with_lineage, trips_table, runs_table, started_at)
+    fresh = merge.recode_fact(b.fact_with_lineage, _merged_codes(spark, folder, None, b))
+    return merge.fact_reconciliation(fresh, read_table(spark, folder, "fact_trips"))
 
 
-def resume_unfinished_loads(spark, folder) -> DataFrame:
+def resume_unfinished_loads(spark, folder, database: str | None = None) -> DataFrame:
+    """Load every accepted file that still needs it, record the attempts, and return the files that were pending.
+
+    Trips, codes and attempts continue from what ``database`` holds, or start from the
+    folder's tables. A second call on the same database finds nothing to load.
+    """
     b = _build(spark, folder)
-    return merge.unfinished_loads(b.manifest, b.landing_files, read_table(spark, folder, "load_runs"))
+    codes = materialize(_merged_codes(spark, folder, database, b))
+    runs = _stored(spark, folder, database, "load_runs", "load_runs")
+    trips = _stored(spark, folder, database, "trips", "fact_trips")
+    pending = materialize(merge.unfinished_loads(b.manifest, b.landing_files, runs))
+    database, root = _warehouse(spark, database)
+    for name, df in (("load_runs", runs), ("trips", trips.select(*FACT_COLUMNS)),
+                     ("members", dimension_table(codes, "members")), ("rideable", dimension_table(codes, "rideable"))):
+        if name in ("members", "rideable") or not spark.catalog.tableExists(f"{database}.{name}"):
+            publish_table(spark, df, f"{database}.{name}", root)
+    fresh = merge.recode_fact(b.fact_with_lineage, codes, keep=("source_file",))
+    merge.load_pending_files(spark, pending, fresh, f"{database}.trips", f"{database}.load_runs",
+                             datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None), root)
+    return pending
 
 
 # Job name -> function of (spark, folder), for command-line use and tests.
@@ -362,6 +385,8 @@ JOBS = {
     "storage_reduction": storage_reduction,
     "enriched_trips": enriched_trips,
     "station_view": station_view,
+    "station_view_by_end": station_view_by_end,
+    "coord_policy_fallback_fact": coord_policy_fallback_fact,
     "category_code_merge": category_code_merge,
     "station_dimension_merge": station_dimension_merge,
     "incremental_trip_upsert": incremental_trip_upsert,

@@ -33,16 +33,14 @@ class StarRun:
 
 def run_trip_star_etl(build: TripBuild, out_dir: str, max_rows_per_file: int = TRIP_PART_ROWS) -> StarRun:
     """Build and write the star schema under ``out_dir``; see the module docstring."""
-    if build.accepted.limit(1).count() == 0:
+    if build.manifest.where("accepted").limit(1).count() == 0:
         log.error("no landing file has the required columns; nothing written")
         return StarRun(False, None, {"files": 0})
     build.check_unique_ride_ids()
 
-    dup = quality.duplicate_station_names(build.stations)
-    shared = dup.select("station_name").distinct().take(20)
+    shared = quality.duplicate_station_names(build.stations).select("station_name").distinct().count()
     if shared:
-        log.warning("station names shared by several stations: %s",
-                    ", ".join(repr(r.station_name) for r in shared))
+        log.warning("%d names are shared by several stations; duplicate_station_names lists them", shared)
 
     write_star_files({"trips": build.fact, "stations": build.stations,
                       "members": build.members, "rideable": build.rideable}, out_dir, max_rows_per_file)
@@ -67,9 +65,11 @@ def star_report(build: TripBuild, out_dir: str) -> dict:
     return {"rows": drops, "unknown_stations": unknown, "row_counts": counts, "size_bytes": sizes}
 
 
-def storage_sizes(build: TripBuild, out_dir: str) -> DataFrame:
-    """Bytes per written table plus the accepted input files' bytes (from the landing listing)."""
-    written = folder_sizes(build.spark, {t: f"{out_dir}/{t}" for t in ("trips", "stations", "members", "rideable")})
+def storage_sizes(build: TripBuild, out_dir: str | None) -> DataFrame:
+    """Bytes per written table, 0 when nothing was written, plus the accepted input files' bytes (from the listing)."""
+    tables = ("trips", "stations", "members", "rideable")
+    written = (folder_sizes(build.spark, {t: f"{out_dir}/{t}" for t in tables}) if out_dir else
+               build.spark.createDataFrame([(t, 0, 0) for t in tables], "table_name string, files long, size_bytes long"))
     accepted = build.manifest.where("accepted").select("file_path")
     inputs = (build.landing_files.join(accepted, "file_path", "left_semi")
               .agg(F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("size_bytes"), F.lit(0)).alias("size_bytes"))
@@ -77,7 +77,7 @@ def storage_sizes(build: TripBuild, out_dir: str) -> DataFrame:
     return inputs.unionByName(written)
 
 
-def storage_reduction(build: TripBuild, out_dir: str) -> DataFrame:
+def storage_reduction(build: TripBuild, out_dir: str | None) -> DataFrame:
     """Input size against the written tables: MiB per table (fact parts summed before rounding),
     the output total, and the percentage saved (0 when the input is empty)."""
     sizes = storage_sizes(build, out_dir)

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from tripyard.operators import sized_broadcast
+from tripyard.operators import materialize, sized_broadcast
 from tripyard.plans.categories import merge_category_codes, stack_dimensions
 from tripyard.schemas import FACT_COLUMNS
+from tripyard.sources.warehouse import publish_table
 
 
 def category_code_merge(dim_members: DataFrame, dim_rideable: DataFrame, categories: DataFrame) -> DataFrame:
@@ -23,8 +24,11 @@ def station_dimension_merge(dim_stations: DataFrame, stations: DataFrame) -> Dat
     return fresh.unionByName(kept)
 
 
-def recode_fact(fact_with_labels: DataFrame, codes: DataFrame) -> DataFrame:
-    """Replace both category codes by the merged warehouse codes of the row's labels (null stays null)."""
+def recode_fact(fact_with_labels: DataFrame, codes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Replace both category codes by the merged warehouse codes of the row's labels (null stays null).
+
+    Returns the fact columns and those in ``keep``.
+    """
     out = fact_with_labels
     for dim, label_col, code_col in (("rideable", "rideable_type", "rideable_type_id"),
                                      ("members", "member_casual", "member_type_id")):
@@ -32,14 +36,20 @@ def recode_fact(fact_with_labels: DataFrame, codes: DataFrame) -> DataFrame:
             F.col("label").alias(f"_{dim}"), F.col("code").alias(f"_{dim}_code")))
         out = (out.join(table, out[label_col] == table[f"_{dim}"], "left")
                .withColumn(code_col, F.col(f"_{dim}_code").cast("int")).drop(f"_{dim}", f"_{dim}_code"))
-    return out.select(*FACT_COLUMNS)
+    return out.select(*FACT_COLUMNS, *keep)
 
 
 def incremental_trip_upsert(new_fact: DataFrame, old_fact: DataFrame) -> DataFrame:
-    """Every new row plus each distinct old row whose ride ID is not among the new rows."""
+    """Every new row plus each distinct old row whose ride ID is not among the new rows.
+
+    Trips without a ride ID cannot be told from one another by it; an old one goes only when a new
+    row equals it, so merging the same rows again changes nothing.
+    """
     old = old_fact.select(*FACT_COLUMNS).dropDuplicates()
-    untouched = old.join(new_fact.select("ride_id").where(F.col("ride_id").isNotNull()), "ride_id", "left_anti")
-    return new_fact.select(*FACT_COLUMNS).unionByName(untouched.select(*FACT_COLUMNS))
+    new = new_fact.select(*FACT_COLUMNS)
+    named = old.where("ride_id IS NOT NULL").join(new.select("ride_id"), "ride_id", "left_anti").select(*FACT_COLUMNS)
+    nameless = old.where("ride_id IS NULL").subtract(new.where("ride_id IS NULL"))
+    return new.unionByName(named).unionByName(nameless)
 
 
 def fact_reconciliation(new_fact: DataFrame, old_fact: DataFrame) -> DataFrame:
@@ -86,24 +96,26 @@ def unfinished_loads(manifest: DataFrame, landing_files: DataFrame, load_runs: D
 
 
 def load_pending_files(spark, pending: DataFrame, fact_rows: DataFrame, trips_table: str,
-                       runs_table: str, started_at) -> DataFrame:
-    """Append the fact rows of each pending file to ``trips_table`` and record one attempt per file.
-
-    ``fact_rows`` carries ``source_file`` next to the fact columns. Attempts get
-    run IDs above the largest recorded one, status ``succeeded`` and the rows
-    loaded. Rerunning after success finds no pending file, so nothing loads twice.
-    Returns the recorded attempts.
+                       runs_table: str, started_at, root: str) -> DataFrame:
+    """Load the fact rows of each pending file into ``trips_table`` and record one attempt per file.
+
+    ``fact_rows`` carries ``source_file`` next to the fact columns. The rows replace
+    stored ones with the same ride ID in a new version of the table under ``root``, so
+    a load that stopped before its attempt was recorded, or a file that changed
+    since its last load, can be loaded again without doubling trips. Attempts
+    get run IDs above the largest recorded one, status ``succeeded`` and the rows
+    loaded. Returns the recorded attempts.
     """
     files = pending.select(F.col("file_path").alias("source_file"))
-    rows = fact_rows.join(sized_broadcast(files), "source_file", "left_semi")
-    rows.select(*FACT_COLUMNS).write.insertInto(trips_table)
+    rows = materialize(fact_rows.join(sized_broadcast(files), "source_file", "left_semi"))
+    publish_table(spark, incremental_trip_upsert(rows, spark.table(trips_table)), trips_table, root)
     loaded = rows.groupBy(F.col("source_file").alias("file_path")).agg(F.count(F.lit(1)).alias("rows_loaded"))
     base = spark.table(runs_table).agg(F.coalesce(F.max("run_id"), F.lit(0)).alias("_base")).first()._base
-    attempts = (pending.select("file_path").join(loaded, "file_path", "left")
-                .select("file_path", F.coalesce(F.col("rows_loaded"), F.lit(0)).cast("bigint").alias("rows_loaded"))
-                .withColumn("run_id", (F.lit(base) + F.row_number().over(Window.orderBy("file_path"))).cast("bigint"))
-                .select("run_id", "file_path", F.lit(started_at).cast("timestamp_ntz").alias("started_at"),
-                        F.lit(started_at).cast("timestamp_ntz").alias("finished_at"),
-                        F.lit("succeeded").alias("status"), "rows_loaded"))
+    attempts = materialize(
+        pending.select("file_path").join(loaded, "file_path", "left")
+        .withColumn("run_id", (F.lit(base) + F.row_number().over(Window.orderBy("file_path"))).cast("bigint"))
+        .select("run_id", "file_path", F.lit(started_at).cast("timestamp_ntz").alias("started_at"),
+                F.lit(started_at).cast("timestamp_ntz").alias("finished_at"), F.lit("succeeded").alias("status"),
+                F.coalesce(F.col("rows_loaded"), F.lit(0)).cast("bigint").alias("rows_loaded")))
     attempts.write.insertInto(runs_table)
     return attempts

@@ -95,12 +95,13 @@ def duplicate_ride_report(trip_records: DataFrame) -> DataFrame:
 def duration_outlier_report(trips: DataFrame) -> DataFrame:
     """Trips per rider type and duration status: valid, or why the duration is blanked.
 
-    Reasons, from whole-second boundaries between start and end: ``missing end``,
+    Reasons, from whole-second boundaries between start and end: ``missing start``, ``missing end``,
     ``negative``, ``under 1 minute``, ``over 24 hours``; otherwise ``valid``.
     Such trips stay in every count; only their duration is left out of averages.
     """
     secs = epoch_seconds("ended_at") - epoch_seconds("started_at")
-    status = (F.when(F.col("ended_at").isNull() | F.col("started_at").isNull(), F.lit("missing end"))
+    status = (F.when(F.col("started_at").isNull(), F.lit("missing start"))
+              .when(F.col("ended_at").isNull(), F.lit("missing end"))
               .when(secs < 0, F.lit("negative"))
               .when(secs < 60, F.lit("under 1 minute"))
               .when(secs > 86400, F.lit("over 24 hours"))
@@ -115,7 +116,7 @@ def late_arrival_report(manifest: DataFrame, trip_records: DataFrame) -> DataFra
     The file list is broadcast behind a size check, so trip rows are counted
     where they are read.
     """
-    files = (manifest.where(F.col("accepted") & F.col("file_name").rlike("^[0-9]{6}"))
+    files = (manifest.where(F.col("accepted") & F.col("file_name").rlike("^[0-9]{4}(0[1-9]|1[0-2])"))
              .select("file_path", F.to_timestamp_ntz(F.concat(F.substring("file_name", 1, 6), F.lit("01")),
                                                      F.lit("yyyyMMdd")).alias("_month_start")))
     files = files.select("file_path", "_month_start",
@@ -139,11 +140,12 @@ class WarehouseTypeError(RuntimeError):
 
 
 def check_warehouse_types(fact: DataFrame, stations: DataFrame, members: DataFrame, rideable: DataFrame) -> None:
-    """Raise :class:`WarehouseTypeError` listing up to five offending values, if any."""
-    found = warehouse_type_violations(fact, stations, members, rideable).take(5)
+    """Raise :class:`WarehouseTypeError` with the number of offending values per column, if any."""
+    found = (warehouse_type_violations(fact, stations, members, rideable)
+             .groupBy("table_name", "column_name").agg(F.count("*").alias("n"), F.max("length").alias("length")).collect())
     if found:
-        shown = ", ".join(f"{r.table_name}.{r.column_name}={r.row_key!r} ({r.length} chars)" for r in found)
-        raise WarehouseTypeError(f"values too long for the warehouse: {shown}")
+        shown = ", ".join(f"{r.n} in {r.table_name}.{r.column_name} (up to {r.length} characters)" for r in found)
+        raise WarehouseTypeError(f"values too long for the warehouse: {shown}; warehouse_type_validation lists them all")
 
 
 def warehouse_type_violations(fact: DataFrame, stations: DataFrame, members: DataFrame,
@@ -155,10 +157,13 @@ def warehouse_type_violations(fact: DataFrame, stations: DataFrame, members: Dat
     sources = {"trips": (fact, "ride_id"), "stations": (stations, "station_id"),
                "members": (members, "member_casual"), "rideable": (rideable, "rideable_type")}
     out = None
-    for (table, column), limit in WAREHOUSE_TEXT_LIMITS.items():
-        df, key = sources[table]
-        part = (df.where(F.char_length(column) > limit)
-                .select(F.lit(table).alias("table_name"), F.col(key).alias("row_key"),
-                        F.lit(column).alias("column_name"), F.char_length(column).cast("int").alias("length")))
+    for name, (df, key) in sources.items():  # one pass per table, whatever its number of limited columns
+        checks = [F.struct(F.lit(column).alias("column_name"), F.char_length(column).cast("int").alias("length"),
+                           F.lit(limit).alias("most"))
+                  for (table, column), limit in WAREHOUSE_TEXT_LIMITS.items() if table == name]
+        if not checks:
+            continue
+        part = (df.select(F.lit(name).alias("table_name"), F.col(key).alias("row_key"), F.inline(F.array(*checks)))
+                .where("length > most").drop("most"))
         out = part if out is None else out.unionByName(part)
     return out

@@ -24,4 +24,6 @@ merged AS (
 SELECT * FROM new_rows
 UNION ALL
 SELECT * FROM old_rows o
-WHERE o.ride_id IS NULL OR o.ride_id NOT IN (SELECT ride_id FROM new_rows WHERE ride_id IS NOT NULL)
+WHERE o.ride_id NOT IN (SELECT ride_id FROM new_rows WHERE ride_id IS NOT NULL)
+UNION ALL
+(SELECT * FROM old_rows WHERE ride_id IS NULL EXCEPT SELECT * FROM new_rows WHERE ride_id IS NULL)

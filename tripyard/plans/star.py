@@ -5,21 +5,19 @@ intermediate DataFrame, so queries share one definition of every step. Small
 derived tables (category codes, stations) are materialized with a reliable
 checkpoint the first time they are needed: they feed several broadcast joins,
 their size is checked before broadcasting, and they survive executor loss.
-The repaired trips feed both the station dimension and the fact, so they are
-persisted (memory, then local disk) for the life of the build; a lost
-partition is recomputed from its lineage. Other trip-sized frames stay lazy
-and Spark pipelines them scan to sink. ``release`` frees what a build holds.
+Trip-sized frames stay lazy: Spark pipelines them from scan to sink, and small
+and large inputs get the same plan. ``trips`` answers questions that need no
+station without repairing any.
 """
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tripyard.functions import (
     epoch_seconds, start_hour, weekday_name, weekday_number, TRIP_MINUTES_MAX, TRIP_MINUTES_MIN,
 )
-from tripyard.operators import SmallTable, sized_broadcast, spread_small_input
+from tripyard.operators import SmallTable, sized_broadcast
 from tripyard.plans.categories import category_dimension, dimension_table, encode_categories
 from tripyard.plans.stations import (
     drop_empty_endpoints, fill_station_ids, recover_station_info, station_dimension_with_order,
@@ -36,12 +34,10 @@ class DuplicateRideIdError(RuntimeError):
 class TripBuild:
     """Cleaning steps over delivered trip rows and the landing listing."""
 
-    def __init__(self, trip_records: DataFrame, landing_files: DataFrame, coord_policy: str = "override",
-                 persist_repaired: bool = True):
+    def __init__(self, trip_records: DataFrame, landing_files: DataFrame, coord_policy: str = "override"):
         self.trip_records = trip_records
         self.landing_files = landing_files
         self.coord_policy = coord_policy
-        self.persist_repaired = persist_repaired
         self.spark: SparkSession = trip_records.sparkSession
 
     @classmethod
@@ -58,11 +54,7 @@ class TripBuild:
     @cached_property
     def accepted(self) -> DataFrame:
         """Raw columns plus lineage of the rows of accepted files."""
-        rows = accepted_trip_rows(self.trip_records, self.landing_files).select(*RAW_COLUMNS, *LINEAGE_COLUMNS)
-        spread, was_spread = spread_small_input(rows, LINEAGE_COLUMNS, source=self.trip_records)
-        # A small input that had to be spread is cached once, so the several
-        # branches that read it do not each repeat the single-task scan.
-        return spread.persist(StorageLevel.MEMORY_AND_DISK) if was_spread else rows
+        return accepted_trip_rows(self.trip_records, self.landing_files).select(*RAW_COLUMNS, *LINEAGE_COLUMNS)
 
     # -- dimensions and cleaning ---------------------------------------------
     @cached_property
@@ -89,19 +81,8 @@ class TripBuild:
 
     @cached_property
     def recovered(self) -> DataFrame:
-        """Kept rows with start and end details recovered and IDs normalized once.
-
-        Persisted unless ``persist_repaired=False``, which recomputes them for
-        the station dimension and the fact instead of holding a copy.
-        """
-        repaired = recover_station_info(self.kept)
-        return repaired.persist(StorageLevel.MEMORY_AND_DISK) if self.persist_repaired else repaired
-
-    def release(self) -> None:
-        """Unpersist whatever this build cached."""
-        for name in ("recovered", "accepted"):
-            if name in self.__dict__:
-                self.__dict__[name].unpersist()
+        """Kept rows with start and end details recovered and IDs normalized once."""
+        return recover_station_info(self.kept)
 
     @cached_property
     def stations_ordered(self) -> DataFrame:
@@ -142,12 +123,18 @@ class TripBuild:
 
     def check_unique_ride_ids(self) -> None:
         """Raise :class:`DuplicateRideIdError` when any ride ID repeats among kept rows."""
-        sample = self.repeated_ride_ids.take(5)
-        if sample:
-            shown = ", ".join(f"{r.ride_id!r} x{r.copies}" for r in sample)
-            raise DuplicateRideIdError(f"ride_id values repeat among cleaned trips: {shown}")
+        found = self.repeated_ride_ids.agg(F.count("*").alias("ids"), F.max_by("ride_id", "copies").alias("most"),
+                                           F.max("copies").alias("copies")).first()
+        if found.ids:
+            raise DuplicateRideIdError(f"{found.ids} ride_id values repeat among cleaned trips, most often {found.most!r} "
+                                       f"({found.copies} times); ride_id_uniqueness lists them all")
 
     # -- reporting view ------------------------------------------------------
+    @cached_property
+    def trips(self) -> DataFrame:
+        """Kept trips with the reporting columns that need no station: one scan and the accepted-file filter."""
+        return self.kept.select("ride_id", "member_casual", "rideable_type", "started_at", *_time_columns())
+
     @cached_property
     def enriched(self) -> DataFrame:
         """Trips with labels, station names, start hour, weekday and valid duration."""
@@ -174,48 +161,26 @@ def enrich_with_labels(fact: DataFrame, stations: DataFrame, station_rows: int |
     return _reporting_columns(fact, names)
 
 
-def _reporting_columns(trips: DataFrame, names: DataFrame) -> DataFrame:
+def _time_columns() -> list:
+    """Start hour, weekday and valid duration of a trip."""
     secs = epoch_seconds("ended_at") - epoch_seconds("started_at")
     valid_secs = F.when(secs.between(60 * TRIP_MINUTES_MIN, 60 * TRIP_MINUTES_MAX), secs)
+    return [start_hour("started_at").alias("start_hour"), weekday_name("started_at").alias("weekday"),
+            weekday_number("started_at").alias("weekday_num"), (valid_secs / F.lit(60.0)).alias("trip_duration_min"),
+            F.col("ended_at"), valid_secs.alias("trip_duration_sec")]
+
+
+def _reporting_columns(trips: DataFrame, names: DataFrame) -> DataFrame:
     s_start = names.select(F.col("station_id").alias("_s_id"), F.col("station_name").alias("start_station_name"))
     s_end = names.select(F.col("station_id").alias("_e_id"), F.col("station_name").alias("end_station_name"))
     out = (trips.join(s_start, trips["start_station_id"] == s_start["_s_id"], "left")
            .join(s_end, trips["end_station_id"] == s_end["_e_id"], "left"))
     return out.select(
         "ride_id", "member_casual", "rideable_type", "started_at", "start_station_id", "end_station_id",
-        "start_station_name", "end_station_name",
-        start_hour("started_at").alias("start_hour"),
-        weekday_name("started_at").alias("weekday"),
-        weekday_number("started_at").alias("weekday_num"),
-        (valid_secs / F.lit(60.0)).alias("trip_duration_min"),
-        "ended_at",
-        valid_secs.alias("trip_duration_sec"),
-    )
-
-
-def enrich_trips(fact: DataFrame, members: DataFrame, rideable: DataFrame,
-                 stations: DataFrame, category_rows: int | None = None,
-                 station_rows: int | None = None) -> DataFrame:
-    """Attach dimension labels and the reporting columns to a trip fact.
-
-    Codes map back to labels and station IDs to names through left joins (a
-    trip never disappears; ``-1`` and IDs without a station row get a null
-    name). Dimensions are broadcast behind a size check. ``trip_duration_min``
-    counts second boundaries on wall-clock time and is null outside [1, 1440];
-    ``trip_duration_sec`` is the same duration in whole seconds, which sums
-    exactly, so averages and totals do not depend on summation order.
-    """
-    m = sized_broadcast(members.select(F.col("member_type_id").alias("_m_code"), "member_casual"),
-                        rows=category_rows)
-    r = sized_broadcast(rideable.select(F.col("ride_type_id").alias("_r_code"), "rideable_type"),
-                        rows=category_rows)
-    names = sized_broadcast(stations.select("station_id", "station_name"), rows=station_rows)
-    labelled = (fact.join(m, fact["member_type_id"] == m["_m_code"], "left")
-                .join(r, fact["rideable_type_id"] == r["_r_code"], "left"))
-    return _reporting_columns(labelled, names)
+        "start_station_name", "end_station_name", *_time_columns())
 
 
-# Columns of the published reporting view; ``enrich_trips`` also keeps
+# Columns of the published reporting view; ``TripBuild.enriched`` also has
 # ``ended_at`` and ``trip_duration_sec`` (whole seconds) for exact sums.
 ENRICHED_COLUMNS = [
     "ride_id", "member_casual", "rideable_type", "started_at", "start_station_id", "end_station_id",

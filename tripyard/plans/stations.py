@@ -83,9 +83,11 @@ def recover_station_info(kept: DataFrame, null_keys_match: bool = True) -> DataF
     needs_end = F.col("end_station_name").isNull() & F.col("end_station_id").isNotNull()
 
     complete = kept.where(~needs_start & ~needs_end)
+    # Rows that want no end name get keys that match nothing, so they do not all meet under null.
+    no_match = F.concat(F.lit("\u0000"), F.pmod(F.xxhash64("source_file", "line_no"), F.lit(4096)).cast("string"))
     partial = kept.where(needs_start | needs_end).withColumn(
         "_want_start", F.when(needs_start, F.lit(True))).withColumn(
-        "_want_end_id", F.when(needs_end, F.col("end_station_id")))
+        "_want_end_id", F.when(needs_end, F.col("end_station_id")).otherwise(no_match))
 
     sref = first_complete_start(kept)
     eref = first_complete_end(kept)

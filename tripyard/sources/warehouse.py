@@ -55,7 +55,7 @@ def write_csv_table(df: DataFrame, path: str, max_rows_per_file: int | None = No
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, strict: bool = True) -> DataFrame:
     """Read a headed CSV folder with a fixed schema; ``strict`` fails on a malformed value."""
-    return (spark.read.schema(schema).options(**_CSV_OPTIONS)
+    return (spark.read.schema(schema).options(**_CSV_OPTIONS).option("multiLine", "true")
             .option("nullValue", _READ_NULL_MARKER).option("emptyValue", "")
             .option("mode", "FAILFAST" if strict else "PERMISSIVE").csv(path))
 
