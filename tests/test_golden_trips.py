@@ -96,3 +96,20 @@ def test_strict_null_keys_recover_nothing_from_missing_positions(spark):
     loose = {r.ride_id: r.start_station_id for r in recover_station_info(kept).collect()}
     strict = {r.ride_id: r.start_station_id for r in recover_station_info(kept, null_keys_match=False).collect()}
     assert loose["n2"] == "100" and strict["n2"] is None
+
+
+def test_station_views_can_rank_arrivals(spark, small_folder):
+    from tripyard import jobs
+    got = {r.station_name: r.rides for r in
+           jobs.station_view_by_end(spark, small_folder).where("view_type = 'All Stations'").collect()}
+    ends = jobs.enriched_trips(spark, small_folder).groupBy("end_station_name").count().collect()
+    assert {name: n for name, n in got.items() if n} == {r.end_station_name: r["count"] for r in ends}
+
+
+def test_a_delivered_station_id_outranks_a_position(spark, small_folder):
+    from tripyard import jobs
+    from tripyard.functions.station_ids import normalize_station_id
+    raw = (spark.read.parquet(f"{small_folder}/relocation_trips.parquet")
+           .select("ride_id", normalize_station_id("end_station_id").alias("delivered")).where("delivered IS NOT NULL"))
+    fact = jobs.coord_policy_fallback_fact(spark, small_folder).join(raw, "ride_id")
+    assert fact.count() > 0 and fact.where("end_station_id != delivered").count() == 0
