@@ -7,10 +7,12 @@ import os
 
 import pytest
 
-from tripyard.plans.star import TripBuild
+from tripyard import jobs
+from tripyard.plans.star import DuplicateRideIdError, TripBuild
 from tripyard.schemas import RAW_COLUMNS
-from tripyard.sources.csv_files import landing_listing, read_trip_csv
+from tripyard.sources.csv_files import csv_records, landing_listing, read_trip_csv
 from tripyard.sources.landing import file_manifest
+from tripyard.sources.warehouse import read_star_files
 
 HEADER = ",".join(RAW_COLUMNS)
 
@@ -55,8 +57,7 @@ def landing(scratch):
 
 def test_manifest_of_a_landing_folder(spark, landing):
     listing = landing_listing(spark, landing)
-    trips = read_trip_csv(spark, landing, file_manifest(listing, listing.limit(0).selectExpr(
-        "file_path AS source_file")), listing)
+    trips = read_trip_csv(spark, landing, listing)
     manifest = {r.file_path: r for r in file_manifest(listing, trips).collect()}
     assert {p for p, r in manifest.items() if r.accepted} == {
         "202401-tripdata-00000.csv", "202401-tripdata-00001.csv", "202401-tripdata-00002.csv",
@@ -71,8 +72,7 @@ def test_manifest_of_a_landing_folder(spark, landing):
 
 def test_rows_are_bound_by_name_and_typed(spark, landing):
     listing = landing_listing(spark, landing)
-    accepted_only = file_manifest(listing, listing.limit(0).selectExpr("file_path AS source_file"))
-    trips = read_trip_csv(spark, landing, accepted_only, listing)
+    trips = read_trip_csv(spark, landing, listing)
     rows = {(r.source_file, r.ride_id): r for r in trips.collect()}
     assert len(rows) == 4
     a = rows[("202401-tripdata-00000.csv", "a1")]
@@ -94,8 +94,35 @@ def test_missing_value_tokens(spark, scratch):
     with open(os.path.join(root, "202401-tripdata-00000.csv"), "w", encoding="utf-8") as f:
         f.write(HEADER + "\n" + _line(row) + "\n")
     listing = landing_listing(spark, root)
-    manifest = file_manifest(listing, listing.limit(0).selectExpr("file_path AS source_file"))
-    plain = read_trip_csv(spark, root, manifest, listing).first()
+    plain = read_trip_csv(spark, root, listing).first()
     assert (plain.start_station_name, plain.member_casual) == ("NA", "n/a")
-    nulled = read_trip_csv(spark, root, manifest, listing, missing_tokens=MISSING_VALUE_TOKENS).first()
+    nulled = read_trip_csv(spark, root, listing, missing_tokens=MISSING_VALUE_TOKENS).first()
     assert (nulled.start_station_name, nulled.start_station_id, nulled.member_casual) == (None, None, None)
+
+
+def test_records_keep_quoted_text_as_it_is():
+    text = '\ufeffa,b\r\n"x, ""y""\r\n\r\nz",\\n\r\n  \r\n\r\nlast'
+    assert list(csv_records(text)) == [["a", "b"], ['x, "y"\r\n\r\nz', "\\n"], ["last"]]
+
+
+def test_from_a_folder_of_files_to_the_star_schema(spark, scratch):
+    root, out = os.path.join(scratch, "new files"), os.path.join(scratch, "star")
+    os.makedirs(root)
+    odd = list(ROW_A)
+    odd[0], odd[4], odd[5], odd[8] = "a3", '"Quay, ""Old""\nGate"', "300", "40.8"
+    files = {"202401 trips (1)+100%.csv": [ROW_A, odd], "202402-trips.csv": [ROW_B], "202403-empty.csv": []}
+    for name, rows in files.items():
+        with open(os.path.join(root, name), "w", encoding="utf-8", newline="") as f:
+            f.write("\n".join([HEADER, *map(_line, rows)]) + "\n")
+    trips = {r.ride_id: r for r in jobs.star_from_csv_folder(spark, root, out).collect()}
+    assert {k: r.start_station_id for k, r in trips.items()} == {"a1": "100", "a2": "100", "a3": "300"}
+    written = {name: df.collect() for name, df in read_star_files(spark, out).items()}
+    assert {r.station_id: r.station_name for r in written["stations"]}["300"] == 'Quay, "Old"\nGate'
+    assert {r.member_casual: r.member_type_id for r in written["members"]} == {"member": 0, "casual": 1}
+    assert len(written["rideable"]) == 2 and len(written["trips"]) == 3
+
+    with open(os.path.join(root, "202404-again.csv"), "w", encoding="utf-8") as f:
+        f.write(HEADER + "\n" + _line(ROW_A) + "\n")
+    with pytest.raises(DuplicateRideIdError):
+        jobs.star_from_csv_folder(spark, root, out)
+    assert read_star_files(spark, out)["trips"].count() == 3

@@ -19,6 +19,9 @@ from tripyard.plans.etl import run_trip_star_etl, storage_reduction as etl_stora
 from tripyard.plans.star import ENRICHED_COLUMNS, TripBuild
 from tripyard.plans.stations import has_both_endpoints, station_alias_report
 from tripyard.schemas import FACT_COLUMNS, FACT_SCHEMA, LINEAGE_COLUMNS, RAW_COLUMNS
+from tripyard.sources.csv_files import (
+    MISSING_VALUE_TOKENS, landing_listing, parse_accepted, read_trip_csv, text_listing,
+)
 from tripyard.sources.landing import manifest_summary as summarize_manifest
 from tripyard.sources.tables import read_table
 from tripyard.sources.warehouse import create_star_schema, load_star_schema, publish_table, read_star_files
@@ -99,6 +102,37 @@ def trip_star_etl(spark, folder, out_dir: str | None = None) -> DataFrame:
     return read_star_files(spark, run.out_dir)["trips"]
 
 
+def _csv_build(spark: SparkSession, records: DataFrame, listing: DataFrame) -> TripBuild:
+    """A build over parsed CSV records, stored first because several cleaning steps read them."""
+    path = f"{scratch_folder(spark, 'csv-records')}/records"
+    records.write.parquet(path)
+    return TripBuild(spark.read.schema(records.schema).parquet(path), listing)
+
+
+def star_from_csv_folder(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Turn a landing folder of delivered CSV files into the star schema under ``out_dir``; see ``trip_star_etl``."""
+    listing = materialize(landing_listing(spark, root))
+    records = read_trip_csv(spark, root, listing, missing_tokens=MISSING_VALUE_TOKENS)
+    return trip_star_etl(spark, _csv_build(spark, records, listing), out_dir)
+
+
+def _csv_table(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Records and listing of the files in ``trip_csv_files``, a table of paths and texts."""
+    files = read_table(spark, folder, "trip_csv_files")
+    listing = text_listing(files)
+    return parse_accepted(files, listing, missing_tokens=MISSING_VALUE_TOKENS), listing
+
+
+def csv_trip_scan(spark, folder) -> DataFrame:
+    """Every trip record of the accepted files in ``trip_csv_files``, whatever their layout."""
+    return _csv_table(spark, folder)[0].drop("line_no")
+
+
+def csv_folder_star_etl(spark, folder, out_dir: str | None = None) -> DataFrame:
+    """Build and write the star schema from the files in ``trip_csv_files``, then return its trip fact."""
+    return trip_star_etl(spark, _csv_build(spark, *_csv_table(spark, folder)), out_dir)
+
+
 def warehouse_reload(spark, folder, out_dir: str | None = None, database: str = "tripyard_warehouse") -> DataFrame:
     """Write the star schema, recreate the warehouse tables, load them, and return the loaded trips."""
     out_dir = out_dir or scratch_folder(spark, "star")

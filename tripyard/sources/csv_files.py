@@ -4,25 +4,28 @@
 empty files too) with its size, modification time and header line, in the
 layout of the ``landing_files`` table, so :func:`file_manifest` decides which
 files the load may read. ``read_trip_csv`` reads the accepted files into the
-``trip_records`` layout.
+``trip_records`` layout. ``text_listing`` and ``parse_trip_csv`` do the same for
+files that a table holds as texts.
 
-Spark binds CSV columns by position when given a schema, so accepted files are
-read once per distinct header: each group gets a schema in its own column
-order, and the 13 raw columns are then selected by name (extra columns
-ignored). Quotes are doubled inside quoted values; blank lines are skipped.
-
-``line_no`` of a CSV row is a position key, not the literal line number: the
-start offset of the file split plus the row's index within the split. It
-increases with the line order inside a file and needs no shuffle, which is
-all the cleaning rules require of the input order.
+A file is read by one task, because a quoted value may hold line breaks and only
+a reader that starts at the top can tell those from the ends of records. Columns
+are found by header name, so files of different layouts share one plan.
 """
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+import csv
+import io
+
+from collections.abc import Iterator
+from itertools import batched
+
+import pyarrow as pa
+
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from tripyard.schemas import RAW_COLUMNS, RAW_SCHEMA
-from tripyard.sources.landing import header_names
+from tripyard.sources.landing import accepted_paths
 
-_ROW_INDEX_BITS = (1 << 33) - 1
+_BATCH_RECORDS = 10_000
 
 # Text values read as missing, as pandas' CSV reader does by default.
 MISSING_VALUE_TOKENS = [
@@ -31,16 +34,11 @@ MISSING_VALUE_TOKENS = [
 ]
 
 
-def _relative(path_col, root: str):
-    prefix = root.rstrip("/") + "/"
-    return F.regexp_replace(F.regexp_replace(path_col, "^file:", ""), "^" + _escape(prefix), "")
-
-
-def _escape(text: str) -> str:
-    out = []
-    for ch in text:
-        out.append("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch)
-    return "".join(out)
+def _relative(path: Column, root: str) -> Column:
+    """A file's path below ``root``, from the URL-encoded path that Spark reports."""
+    plain = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    folder = root.rstrip("/").removeprefix("file://").removeprefix("file:") + "/"
+    return F.substr(plain, F.locate(folder, plain) + F.lit(len(folder)))
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
@@ -78,51 +76,81 @@ def landing_listing(spark: SparkSession, root: str) -> DataFrame:
     return list_files(spark, root).join(headers, "file_path", "left")
 
 
-def _string_schema(names: list[str]) -> T.StructType:
-    return T.StructType([T.StructField(n, T.StringType()) for n in names])
+def text_listing(files: DataFrame) -> DataFrame:
+    """The ``landing_files`` table of files given as rows of (file_path, content); their landing time is unknown."""
+    first_line = F.regexp_replace(F.substring_index("content", "\n", 1), "\r$", "")
+    return files.select(
+        "file_path", F.substring_index("file_path", "/", -1).alias("file_name"),
+        F.coalesce(F.octet_length("content"), F.lit(0)).cast("bigint").alias("size_bytes"),
+        F.lit(None).cast("timestamp_ntz").alias("modified_at"),
+        F.when(F.length("content") > 0, first_line).alias("header"))
+
+
+def csv_records(text: str) -> Iterator[list[str]]:
+    """The records of a CSV text, its header first; lines of white space between records are skipped."""
+    between = True
+
+    def lines() -> Iterator[str]:
+        nonlocal between
+        for line in io.StringIO(text.removeprefix("\ufeff"), newline="\n"):
+            if not between or line.strip():
+                between = False
+                yield line
+
+    csv.field_size_limit(2**31 - 1)
+    for record in csv.reader(lines()):
+        yield record
+        between = True
+
+
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, content in zip(batch.column("file_path").to_pylist(), batch.column("content")):
+            records = csv_records(content.as_py())
+            header = next(records)
+            places, first = [header.index(c) for c in RAW_COLUMNS], 2
+            for part in batched(records, _BATCH_RECORDS):
+                columns = [pa.array([r[at] if at < len(r) else None for r in part], pa.string()) for at in places]
+                yield pa.RecordBatch.from_arrays(
+                    [*columns, pa.array([path] * len(part), pa.string()),
+                     pa.array(range(first, first + len(part)), pa.int64())],
+                    [*RAW_COLUMNS, "source_file", "line_no"])
+                first += len(part)
+
+
+def parse_trip_csv(files: DataFrame, strict: bool = True, missing_tokens: list[str] | None = None) -> DataFrame:
+    """Typed records of accepted files given as (file_path, content), with ``source_file`` and ``line_no``.
+
+    ``line_no`` numbers a file's records, the header being 1. Fields that a short
+    record lacks are null, surplus ones are ignored. Empty values and those equal
+    to one of ``missing_tokens`` (:data:`MISSING_VALUE_TOKENS` reproduces pandas)
+    are null, quoted or not. ``strict`` fails on a time or number that does not
+    parse; otherwise it becomes null.
+    """
+    schema = ", ".join(f"{c} string" for c in [*RAW_COLUMNS, "source_file"]) + ", line_no bigint"
+    return files.select("file_path", "content").mapInArrow(_parse, schema).select(
+        *[_typed(c, strict, missing_tokens or [""]) for c in RAW_COLUMNS], "source_file", "line_no")
 
 
-def read_trip_csv(spark: SparkSession, root: str, manifest: DataFrame, landing: DataFrame,
-                  strict: bool = True, missing_tokens: list[str] | None = None) -> DataFrame:
-    """Delivered rows of the accepted files, typed, with ``source_file`` and ``line_no``.
+def parse_accepted(files: DataFrame, listing: DataFrame, strict: bool = True,
+                   missing_tokens: list[str] | None = None) -> DataFrame:
+    """:func:`parse_trip_csv` for those of the files that the listing shows to be fit to load."""
+    accepted = accepted_paths(listing).withColumnRenamed("source_file", "file_path")
+    return parse_trip_csv(files.join(accepted, "file_path", "left_semi"), strict, missing_tokens)
 
-    One read per distinct header of the accepted files (the distinct headers
-    are a handful of strings); the groups are combined by column name.
-    Timestamps accept optional fractional seconds; ``strict`` fails on a value
-    that does not parse, otherwise it becomes null. Values equal to one of
-    ``missing_tokens`` (default: none; :data:`MISSING_VALUE_TOKENS` reproduces
-    pandas) are read as null before typing.
-    """
-    accepted = manifest.where("accepted").select("file_path").join(landing, "file_path")
-    groups = (accepted.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("paths"))
-              .select(header_names(F.col("header")).alias("names"), "paths").collect())
-    parts = []
-    for g in groups:
-        names = list(g.names)
-        paths = [f"{root.rstrip('/')}/{p}" for p in g.paths]
-        df = (spark.read.schema(_string_schema(names)).option("header", "true").option("escape", '"')
-              .option("mode", "FAILFAST" if strict else "PERMISSIVE").option("enforceSchema", "true")
-              .csv(paths))
-        parts.append(df.select(
-            *[_typed(c, strict, missing_tokens) for c in RAW_COLUMNS],
-            _relative(F.col("_metadata.file_path"), root).alias("source_file"),
-            (F.col("_metadata.file_block_start")
-             + F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_INDEX_BITS))).alias("line_no")))
-    if not parts:
-        empty_schema = T.StructType(RAW_SCHEMA.fields + [T.StructField("source_file", T.StringType()),
-                                                         T.StructField("line_no", T.LongType())])
-        return spark.createDataFrame([], empty_schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _typed(name: str, strict: bool, missing_tokens: list[str] | None):
+
+def read_trip_csv(spark: SparkSession, root: str, listing: DataFrame, strict: bool = True,
+                  missing_tokens: list[str] | None = None) -> DataFrame:
+    """Delivered records of the accepted files of a folder and its ``landing_listing``; see :func:`parse_trip_csv`."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+             .select(_relative(F.col("_metadata.file_path"), root).alias("file_path"),
+                     F.decode("content", "UTF-8").alias("content")))
+    return parse_accepted(files, listing, strict, missing_tokens)
+
+
+def _typed(name: str, strict: bool, missing_tokens: list[str]) -> Column:
     target = RAW_SCHEMA[name].dataType
-    c = F.col(f"`{name}`")
-    if missing_tokens:
-        c = F.when(~c.isin(missing_tokens), c)
+    c = F.when(~F.col(name).isin(missing_tokens), F.col(name))
     if isinstance(target, T.StringType):
         return c.alias(name)
     type_name = "timestamp_ntz" if isinstance(target, T.TimestampNTZType) else "double"

@@ -1,11 +1,10 @@
 """Continuous ingest of landing trip rows with Structured Streaming."""
 
 from tripyard.streaming.ingest import (
-    LATE_AFTER, StreamOutputs, daily_rider_totals, first_deliveries, hourly_station_counts,
-    late_rows, run_daily_rider_totals, run_hourly_station_counts, run_trip_ingest,
+    LATE_AFTER, StreamOutputs, daily_rider_totals, first_deliveries, hourly_station_counts, late_rows, run_trip_ingest,
 )
 
 __all__ = [
-    "LATE_AFTER", "StreamOutputs", "daily_rider_totals", "first_deliveries", "hourly_station_counts",
-    "late_rows", "run_daily_rider_totals", "run_hourly_station_counts", "run_trip_ingest",
+    "LATE_AFTER", "StreamOutputs", "daily_rider_totals", "first_deliveries", "hourly_station_counts", "late_rows",
+    "run_trip_ingest",
 ]
