@@ -57,20 +57,6 @@ def valid_duration(minutes) -> Column:
     return F.when(m.between(TRIP_MINUTES_MIN, TRIP_MINUTES_MAX), m)
 
 
-def wall_clock_instant(col) -> Column:
-    """The wall-clock time read as UTC, as a ``TIMESTAMP`` truncated to the second.
-
-    Event-time operators (watermarks, windows) need ``TIMESTAMP``; this mapping
-    keeps wall-clock hours and days intact and ignores the session time zone.
-    """
-    return F.timestamp_seconds(epoch_seconds(col))
-
-
-def from_wall_clock_instant(col) -> Column:
-    """Inverse of :func:`wall_clock_instant`: back to a ``TIMESTAMP_NTZ``."""
-    return F.expr(_EPOCH) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.unix_seconds(_c(col)))
-
-
 def hour_start(col) -> Column:
     """The wall-clock hour a timestamp falls in, as ``TIMESTAMP_NTZ``."""
     secs = epoch_seconds(col)

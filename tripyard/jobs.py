@@ -298,6 +298,14 @@ def station_daily_net_flow(spark, folder) -> DataFrame:
     return reports.station_daily_net_flow(_build(spark, folder).fact)
 
 
+def station_stock_needs(spark, folder) -> DataFrame:
+    return reports.station_stock_needs(_build(spark, folder).fact)
+
+
+def dashboard_measure_cube(spark, folder) -> DataFrame:
+    return measures.measure_cube(_build(spark, folder).trips)
+
+
 def rebalancing_hotspots(spark, folder) -> DataFrame:
     return reports.rebalancing_hotspots(reports.station_daily_net_flow(_build(spark, folder).fact))
 
@@ -465,6 +473,10 @@ JOBS = {
     "route_counts": route_counts,
     "top_routes": top_routes,
     "station_daily_net_flow": station_daily_net_flow,
+    "station_stock_needs": station_stock_needs,
+    "dashboard_measure_cube": dashboard_measure_cube,
+    "csv_trip_scan": csv_trip_scan,
+    "csv_folder_star_etl": csv_folder_star_etl,
     "rebalancing_hotspots": rebalancing_hotspots,
     "bike_type_mix_by_station": bike_type_mix_by_station,
     "casual_share_by_station": casual_share_by_station,

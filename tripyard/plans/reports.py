@@ -181,6 +181,27 @@ def station_daily_net_flow(fact: DataFrame) -> DataFrame:
     return per.withColumn("net", F.col("arrivals") - F.col("departures"))
 
 
+def station_stock_needs(fact: DataFrame) -> DataFrame:
+    """Bikes and free docks that a station needs at midnight to get through the day without running empty or full.
+
+    A station's balance starts at 0 each day, falls with every bike taken and
+    rises with every bike brought; what happens at the same moment counts
+    together. ``emptiest_at`` is when the balance is first at its lowest, null if
+    it never falls below 0. The window holds one station's movements of one day.
+    """
+    moves = fact.select(F.inline(F.array(
+        F.struct(F.col("start_station_id").alias("station_id"), F.col("started_at").alias("moment"), F.lit(-1).alias("bikes")),
+        F.struct(F.col("end_station_id").alias("station_id"), F.col("ended_at").alias("moment"), F.lit(1).alias("bikes")),
+    ))).where((F.col("station_id") != UNKNOWN_STATION) & F.col("moment").isNotNull())
+    moves = moves.withColumn("flow_date", F.to_date("moment"))
+    so_far = Window.partitionBy("station_id", "flow_date").orderBy("moment")
+    lowest = F.min("balance")
+    return (moves.withColumn("balance", F.sum("bikes").over(so_far)).groupBy("station_id", "flow_date").agg(
+        F.greatest(-lowest, F.lit(0)).cast("bigint").alias("bikes_needed"),
+        F.greatest(F.max("balance"), F.lit(0)).cast("bigint").alias("docks_needed"),
+        F.when(lowest < 0, F.min_by("moment", F.struct("balance", "moment"))).alias("emptiest_at")))
+
+
 def rebalancing_hotspots(flows: DataFrame, k: int = 5) -> DataFrame:
     """Per day, stations ranked at most ``k`` by absolute net flow (net not 0), ties kept."""
     ranked = top_ranked(flows.withColumn("_abs", F.abs("net")), "_abs", "rank", k, partition_by=["flow_date"])
