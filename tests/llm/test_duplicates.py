@@ -59,23 +59,39 @@ def test_near_duplicates_match_brute_force(spark):
     for i, t in rows:
         w = WORD.findall(lower(t))
         sets[i] = {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
-    root = {i: i for i in sets}
 
-    def find(i):
-        return i if root[i] == i else find(root[i])
+    def components(percent):
+        root = {i: i for i in sets}
 
-    for a, b in combinations(sets, 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
-            a, b = sorted((find(a), find(b)))
-            root[b] = a
+        def find(i):
+            return i if root[i] == i else find(root[i])
+
+        for a, b in combinations(sets, 2):
+            if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+                a, b = sorted((find(a), find(b)))
+                root[b] = a
+        return {i: find(i) for i in sets}
+
+    want = components(85)
     for unit_shingles in (3_000_000, 900):
         got = {r.doc_id: r for r in near_duplicates(frame(spark, rows), unit_shingles=unit_shingles).collect()}
-        assert {i: r.component_id for i, r in got.items()} == {i: find(i) for i in sets}
-        assert all(r.n_shingles == len(sets[i]) and r.kept == (find(i) == i) for i, r in got.items())
-    assert drop_near_duplicates(frame(spark, rows)).count() == len({find(i) for i in sets})
+        assert {i: r.component_id for i, r in got.items()} == want
+        assert all(r.n_shingles == len(sets[i]) and r.kept == (want[i] == i) for i, r in got.items())
+    assert {r.doc_id for r in drop_near_duplicates(frame(spark, rows)).collect()} == set(components(80).values())
     assert near_duplicates(frame(spark, [])).count() == 0
 
 
+def test_dropping_near_copies_links_from_four_fifths_on(spark):
+    """Pairs of a similarity between 0.80 and 0.85 lose one text, pairs below 0.80 none."""
+    rng, rows = random.Random(6), []
+    for n in range(400):
+        text = words(rng, 104)
+        copy = text + words(rng, 24 if n % 4 else 26)  # 100 of 124 or 126 shingles in common
+        rows += [(2 * n, " ".join(text)), (2 * n + 1, " ".join(copy))]
+    left = {r.doc_id for r in drop_near_duplicates(frame(spark, rows)).collect()}
+    assert left == {i for i, _ in rows if i % 2 == 0 or i % 8 == 1}
+
+
 def sentences(rng, n):
     return " ".join(" ".join(words(rng, rng.randrange(3, 14))) + "." for _ in range(n))
 

@@ -1,14 +1,17 @@
 """Near-duplicate documents: a Hamming join over MinHash signatures, confirmed on full shingle sets.
 
-A signature has 66 MinHash values of 8 bits. Two texts with a Jaccard similarity
-of 0.85 differ in 10 of them on average, and in more than 21 about once in ten
-thousand pairs. Cut into 11 chunks of 6 values, two signatures that differ in at
-most 21 values have a chunk with at most one difference. So each chunk is
-entered six times, each time with another value left out, and every such pair
-meets under a common key.
+A signature has 66 MinHash values of 8 bits, cut into 11 chunks of 6. Two texts with
+a Jaccard similarity of 0.85 differ in 10 values on average, with one of 0.8 in
+13. They nearly always have a chunk with at most one difference, so each chunk is
+entered six times, each time with another value left out, and such a pair meets
+under a common key. How many differences are allowed, in a chunk and in all,
+follows from the similarity asked for: each limit misses at most one in ten
+thousand pairs that just reach it.
 """
 
 from collections.abc import Iterator
+from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +22,22 @@ from tripyard.llm.tables import map_texts, read_documents, texts, written
 from tripyard.llm.words import mix, shingles
 from tripyard.operators.components import connected_components
 
-CHUNKS, CHUNK_VALUES, MAX_DIFFERENCES = 11, 6, 21
+CHUNKS, CHUNK_VALUES, MISSED = 11, 6, 1e-4
 VALUES = CHUNKS * CHUNK_VALUES
 _FACTORS = np.random.default_rng(20).integers(1, 1 << 63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def allowed_differences(share: tuple[int, int]) -> tuple[int, int]:
+    """(in the whole signature, in its best chunk): differences that texts of this similarity stay within."""
+    differs = (1 - share[0] / share[1]) * 255 / 256
+
+    def more_than(most: int, values: int) -> float:
+        return 1 - sum(comb(values, k) * differs ** k * (1 - differs) ** (values - k) for k in range(most + 1))
+
+    return (next(n for n in range(VALUES + 1) if more_than(n, VALUES) <= MISSED),
+            next(n for n in range(CHUNK_VALUES + 1) if more_than(n, CHUNK_VALUES) ** CHUNKS <= MISSED))
+
+
 def signature(found: np.ndarray) -> bytes:
     """8 bits of each MinHash value of a shingle set."""
     least = np.full(VALUES, ~np.uint64(0))
@@ -41,28 +55,34 @@ def describe(text: str) -> tuple:
     return len(found), b"".join(s.to_bytes(8, "little") for s in sums), signature(found)
 
 
-def chunk_keys(signatures: np.ndarray) -> np.ndarray:
-    """66 keys per signature: each chunk with each of its values left out."""
-    factors = np.random.default_rng(21).integers(1, 1 << 63, (CHUNKS, CHUNK_VALUES, CHUNK_VALUES), dtype=np.uint64)
-    salts = factors[:, :, 0].copy()
-    factors[:, range(CHUNK_VALUES), range(CHUNK_VALUES)] = 0
+def chunk_keys(signatures: np.ndarray, left_out: int) -> np.ndarray:
+    """The keys of each signature: every chunk with every choice of ``left_out`` of its values left out."""
+    choices = list(combinations(range(CHUNK_VALUES), left_out))
+    factors = np.random.default_rng(21).integers(1, 1 << 63, (CHUNKS, len(choices), CHUNK_VALUES), dtype=np.uint64)
+    salts = factors.sum(axis=2)
+    for at, choice in enumerate(choices):
+        factors[:, at, list(choice)] = 0
     values = signatures.reshape(-1, CHUNKS, 1, CHUNK_VALUES).astype(np.uint64) + np.uint64(1)
     return mix((mix(values * factors) * (factors != 0)).sum(axis=3) + salts).reshape(len(signatures), -1)
 
 
-def _emit_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, 2000):
-            part = batch.slice(at, 2000)
-            matrix = np.frombuffer(b"".join(part.column("signature").to_pylist()), np.uint8).reshape(-1, VALUES)
-            rows = pa.array(np.repeat(np.arange(part.num_rows), VALUES))
-            yield pa.RecordBatch.from_arrays([part.column("rep").take(rows),
-                                              pa.array(chunk_keys(matrix).view(np.int64).ravel())], ["rep", "key"])
+def _emit_keys(left_out: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 2000):
+                part = batch.slice(at, 2000)
+                matrix = np.frombuffer(b"".join(part.column("signature").to_pylist()), np.uint8).reshape(-1, VALUES)
+                keys = chunk_keys(matrix, left_out)
+                rows = pa.array(np.repeat(np.arange(part.num_rows), keys.shape[1]))
+                yield pa.RecordBatch.from_arrays([part.column("rep").take(rows), pa.array(keys.view(np.int64).ravel())],
+                                                 ["rep", "key"])
+    return run
 
 
 def _confirm(share: tuple[int, int]):
     """Link the texts of a unit whose sets overlap enough; texts already linked through others need no check."""
     most, whole = share
+    max_apart, _ = allowed_differences(share)
 
     def run(unit: pa.Table) -> pa.Table:
         ids = unit.column("rep").to_pylist()
@@ -74,7 +94,7 @@ def _confirm(share: tuple[int, int]):
             fits = (group[:i] != group[i]) & (whole * np.minimum(sizes[:i], sizes[i]) >= most * np.maximum(sizes[:i], sizes[i]))
             near = np.flatnonzero(fits)
             apart = (marks[near] != marks[i]).sum(axis=1)
-            near, apart = near[apart <= MAX_DIFFERENCES], apart[apart <= MAX_DIFFERENCES]
+            near, apart = near[apart <= max_apart], apart[apart <= max_apart]
             for j in near[np.argsort(apart, kind="stable")]:
                 if group[j] == group[i]:
                     continue
@@ -96,7 +116,9 @@ def similar_texts(docs: DataFrame, sets: DataFrame, share: tuple[int, int], unit
     or, beyond ``unit_shingles``, in a unit for every two of its blocks, so that no
     task ever holds a large component.
     """
-    keys = sets.select("rep", "signature").mapInArrow(_emit_keys, f"rep {sets.schema['rep'].dataType.simpleString()}, key long")
+    _, left_out = allowed_differences(share)
+    keys = sets.select("rep", "signature").mapInArrow(
+        _emit_keys(left_out), f"rep {sets.schema['rep'].dataType.simpleString()}, key long")
     hubs = keys.groupBy("key").agg(F.min("rep").alias("hub"), F.max("rep").alias("last")).where("hub < last").drop("last")
     met = keys.join(hubs, "key").where("rep != hub").select("rep", "hub").distinct()
     candidates = (connected_components(met, "rep", "hub").withColumnRenamed("node", "rep")
@@ -138,9 +160,9 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
-def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """The documents with one of each near-duplicate group."""
-    kept = near_duplicates(documents).where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
+def drop_near_duplicates(documents: DataFrame, share: tuple[int, int] = (80, 100)) -> DataFrame:
+    """The documents with one of each group of texts linked by a similarity of at least ``share``."""
+    kept = near_duplicates(documents, share=share).where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
     return documents.join(kept, documents["doc_id"].eqNullSafe(kept["_kept_id"]), "left_semi")
 
 
