@@ -120,3 +120,15 @@ def test_repeated_passages_stay_once(spark):
         gone = {at for r in got[n].removed or [] for at in range(r["start"], r["end"])}
         assert got[n].text.split() == "".join(c for at, c in enumerate(text or "") if at not in gone).split()
     assert remove_repeated_passages(frame(spark, [])).count() == 0
+
+
+def test_passages_without_punctuation_are_cut(spark):
+    """Passages of 50 words, half of them with one word changed, between other words."""
+    rng, rows = random.Random(7), []
+    for n in range(200):
+        passage = words(rng, 50)
+        copy = passage[:25] + ["changed"] + passage[26:] if n % 2 else passage
+        rows += [(2 * n, " ".join(words(rng, 70) + passage + words(rng, 70))),
+                 (2 * n + 1, " ".join(words(rng, 40) + copy + words(rng, 90)))]
+    got = {r.doc_id: r for r in remove_repeated_passages(frame(spark, rows)).collect()}
+    assert all(len(got[i].text.split()) == (130 if i % 2 else 190) for i, _ in rows)
