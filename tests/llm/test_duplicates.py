@@ -132,3 +132,13 @@ def test_passages_without_punctuation_are_cut(spark):
                  (2 * n + 1, " ".join(words(rng, 40) + copy + words(rng, 90)))]
     got = {r.doc_id: r for r in remove_repeated_passages(frame(spark, rows)).collect()}
     assert all(len(got[i].text.split()) == (130 if i % 2 else 190) for i, _ in rows)
+
+
+def test_holders_of_a_passage_meet_when_others_have_its_parts(spark):
+    rng = random.Random(8)
+    first, second = (" ".join(words(rng, 30)) for _ in range(2))
+    parts = [first, second, f"{first} {second}", f"{first} {second}"]
+    rows = [(n, " ".join([*words(rng, 20), part, *words(rng, 20)])) for n, part in enumerate(parts, 1)]
+    got = {r.doc_id: r for r in remove_repeated_passages(frame(spark, rows)).collect()}
+    assert [len(got[n].text.split()) for n in (1, 2, 3, 4)] == [70, 70, 100, 40]
+    assert [r["hub"] for r in got[4].removed] == [3]
