@@ -8,7 +8,7 @@ from itertools import combinations
 
 from tripyard.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from tripyard.llm.near_dedup import drop_near_duplicates, near_duplicates
-from tripyard.llm.substring_dedup import remove_repeated_passages
+from tripyard.llm.substring_dedup import Words, remove_repeated_passages, repeated_spans
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -142,3 +142,12 @@ def test_holders_of_a_passage_meet_when_others_have_its_parts(spark):
     got = {r.doc_id: r for r in remove_repeated_passages(frame(spark, rows)).collect()}
     assert [len(got[n].text.split()) for n in (1, 2, 3, 4)] == [70, 70, 100, 40]
     assert [r["hub"] for r in got[4].removed] == [3]
+
+
+def test_edited_passage_is_found_though_its_phrases_occur_elsewhere():
+    rng = random.Random(9)
+    passage = words(rng, 80)
+    copy = passage[:40] + ["changed"] + passage[41:]
+    other = passage[10:16] + words(rng, 500) + passage + words(rng, 300) + passage[60:66]
+    own = words(rng, 30) + copy + words(rng, 30)
+    assert repeated_spans(Words(" ".join(own)), Words(" ".join(other)), 50, 0.8) == [(30, 110)]
