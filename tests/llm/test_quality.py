@@ -77,3 +77,14 @@ def test_page_layout(spark):
     assert visible_text("<div>" * 5000 + "deep" + "</p></td>") == "deep"
     rows = spark.createDataFrame([(1, page, "t"), (2, None, "t"), (None, "<p>a", "t")], "page_id long, html string, text string")
     assert {r.page_id: r.text for r in pages_to_text(rows).collect()} == {1: want, 2: "", None: "a"}
+
+
+def test_tables_and_form_fields_lose_no_text():
+    assert visible_text("<table><tbody><td>a<td>b</table>") == "a  b"
+    assert visible_text("<table><tbody><form><tr><td>a</td></tr></form><tr><td>b</table>") == "a\nb"
+    assert visible_text("<table><tbody><div>x<tr><td>a</div><tr>loose <b>text</b><td>b</table>") == "x\nloose text\na\nb"
+    assert visible_text("<table><tr><td>a<table><tr><td>in</table><td>b</table>") == "a   b\nin"
+    assert visible_text("<p>Pick <select><option>one<option>two</select> now") == "Pick\none\ntwo\nnow"
+    assert visible_text("<p>Say <textarea>first\n  second</textarea>") == "Say\nfirst\n  second"
+    for depth in range(140, 155):
+        assert visible_text("<div>" * depth + "<table><tr><td>a<td>b").split() == ["a", "b"]

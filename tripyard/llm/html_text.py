@@ -16,10 +16,12 @@ from tripyard.llm.tables import map_texts
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset("head script style template noscript title meta link iframe object svg math canvas audio video "
-                   "datalist select textarea map".split())
+                   "datalist map".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure article section".split())
 BLOCK = SPACED | frozenset("html body div header footer nav main aside address form fieldset legend li dt dd hr "
-                           "figcaption details summary center caption thead tbody tfoot tr td th".split())
+                           "figcaption details summary center caption thead tbody tfoot tr td th "
+                           "optgroup option textarea".split())
+IN_PARAGRAPH = frozenset("td th tr li optgroup option textarea".split())  # blocks that do not end a paragraph
 # An opening tag ends these open elements, up to the nearest element of the second set.
 IMPLIED_ENDS = {
     "li": (frozenset(["li"]), frozenset(["ul", "ol"])),
@@ -31,10 +33,14 @@ IMPLIED_ENDS = {
     "tbody": (frozenset(["thead", "tbody", "tfoot", "tr"]), frozenset(["table"])),
     "thead": (frozenset(["thead", "tbody", "tfoot", "tr"]), frozenset(["table"])),
     "tfoot": (frozenset(["thead", "tbody", "tfoot", "tr"]), frozenset(["table"])),
+    "option": (frozenset(["option"]), frozenset(["select", "datalist"])),
+    "optgroup": (frozenset(["option", "optgroup"]), frozenset(["select", "datalist"])),
     "body": (frozenset(["head"]), frozenset(["html"])),
 }
 PARAGRAPH_BOUNDS = frozenset(["table", "td", "th", "li", "button", "caption"])
 SCOPES = frozenset(["table", "td", "th"])
+SECTIONS = frozenset(["table", "thead", "tbody", "tfoot"])
+CELLS = frozenset(["td", "th"])
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 DEEPEST = 150
 WIDEST_COLUMN = 60
@@ -68,12 +74,26 @@ class TreeBuilder(HTMLParser):
         if found:
             del self.open[found:]
 
+    def _back_to_row(self, tag: str) -> None:
+        """Close what cannot hold this row or cell inside a table, and open the row that a cell lacks."""
+        for at in range(len(self.open) - 1, 0, -1):
+            holder = self.open[at].tag
+            if holder in SECTIONS or holder == "tr" and tag in CELLS:
+                del self.open[at + 1:]
+                if holder != "tr" and tag in CELLS:
+                    self.handle_starttag("tr", [])
+                return
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag == "form" and (self.open[-1].tag in SECTIONS or self.open[-1].tag == "tr"):
+            return  # a form between rows or cells does not hold them
         if tag in IMPLIED_ENDS:
             self._end(*IMPLIED_ENDS[tag])
+        if tag == "tr" or tag in CELLS:
+            self._back_to_row(tag)
         if tag in BLOCK and any(e.tag == "head" for e in self.open[:3]):
             self._end(frozenset(["head"]), frozenset())
-        if tag in BLOCK and tag not in ("td", "th", "tr", "li"):
+        if tag in BLOCK and tag not in IN_PARAGRAPH:
             self._end(frozenset(["p"]), PARAGRAPH_BOUNDS)
         given = dict(attrs)
         start = given.get("start") or ""
@@ -125,22 +145,32 @@ def _rows(table: Element) -> Iterator[Element]:
         if isinstance(child, Element) and child.shown:
             if child.tag == "tr":
                 yield child
-            elif child.tag in ("thead", "tbody", "tfoot"):
+            elif child.tag in SECTIONS and child.tag != "table":
                 yield from _rows(child)
 
 
+def _outside_cells(part: Element) -> Iterator[Element | str]:
+    """Captions, and texts and elements that stand between the rows or cells of a table."""
+    for child in part.children:
+        if isinstance(child, str):
+            yield child
+        elif child.tag == "tr" or child.tag in SECTIONS and child.tag != "table":
+            if child.shown:
+                yield " "
+                yield from _outside_cells(child)
+                yield " "
+        else:
+            yield " " if part.tag == "tr" and child.tag in CELLS else child
+
+
 def _table(table: Element, keep_spaces: bool) -> list[str]:
     """Rows with their cells side by side, each column as wide as its widest cell, within reason."""
     out = Block()
-    for child in table.children:  # captions and stray content come first
-        if isinstance(child, str):
-            out.words.append(child)
-        elif child.shown and child.tag not in ("tr", "thead", "tbody", "tfoot"):
-            out.end_line()
-            out.add(render(child, keep_spaces))
-    out.end_line()
-    rows = [[render(cell, keep_spaces) for cell in row.children if isinstance(cell, Element) and cell.shown]
-            for row in _rows(table)]
+    outside = Element("div")
+    outside.children = list(_outside_cells(table))
+    out.add(render(outside, keep_spaces))  # browsers show it before the rows
+    rows = [[render(cell, keep_spaces) for cell in row.children
+             if isinstance(cell, Element) and cell.shown and cell.tag in CELLS] for row in _rows(table)]
     widths = {}
     for row in rows:
         for at, cell in enumerate(row):
@@ -168,7 +198,7 @@ def _inline(element: Element, out: Block, keep_spaces: bool, number: list[int] |
             out.end_line(keep_spaces)
             spaced = child.tag in SPACED and not (number is not None and child.tag in ("ul", "ol"))
             out.gap |= spaced
-            lines = render(child, keep_spaces or child.tag == "pre")
+            lines = render(child, keep_spaces or child.tag in ("pre", "textarea"))
             if child.tag == "li" and lines:
                 mark = f"{number[0]}. " if number else "- "
                 if number:
