@@ -136,11 +136,11 @@ def test_passages_without_punctuation_are_cut(spark):
 
 def test_holders_of_a_passage_meet_when_others_have_its_parts(spark):
     rng = random.Random(8)
-    first, second = (" ".join(words(rng, 30)) for _ in range(2))
-    parts = [first, second, f"{first} {second}", f"{first} {second}"]
-    rows = [(n, " ".join([*words(rng, 20), part, *words(rng, 20)])) for n, part in enumerate(parts, 1)]
+    passage = [w + "." * (n % 20 == 19) for n, w in enumerate(words(rng, 60))]
+    parts = [passage[:42], passage[18:], passage, passage]  # the first two hold every stretch of 25 words between them
+    rows = [(n, " ".join([*words(rng, 20), f"end{n}.", *part, *words(rng, 19)])) for n, part in enumerate(parts, 1)]
     got = {r.doc_id: r for r in remove_repeated_passages(frame(spark, rows)).collect()}
-    assert [len(got[n].text.split()) for n in (1, 2, 3, 4)] == [70, 70, 100, 40]
+    assert [len(got[n].text.split()) for n in (1, 2, 3, 4)] == [82, 82, 100, 40]
     assert [r["hub"] for r in got[4].removed] == [3]
 
 
