@@ -36,30 +36,47 @@ CHUNK_IDS = 65_536
 
 
 class WordTokenizer:
-    """Encodes texts by a tokenizer file whose tokens never span spaces or line breaks.
+    """Encodes texts by a tokenizer file whose tokens never span spaces or line breaks, ignore case and part letters from signs.
 
     Such a tokenizer treats the stretches between them one by one, so each
-    distinct stretch is encoded once and looked up from then on.
+    distinct stretch is encoded once and looked up from then on. Signs after a
+    letter are looked up apart from the word, and ASCII words in lower case, which leaves about half as
+    many distinct ones.
     """
 
-    def __init__(self, path: str, max_words: int = 1_500_000):
-        self.tokenizer, self.max_words, self.known = Tokenizer.from_file(path), max_words, {"": b""}
+    SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # not the apostrophe, which tokens join to letters
+
+    def __init__(self, path: str, max_words: int = 500_000):
+        self.tokenizer, self.max_words = Tokenizer.from_file(path), max_words
+        self.known, self.parts, self.older = {"": b""}, {"": b""}, {}
+
+    def _parts(self, word: str) -> tuple[str, str]:
+        stem = word.rstrip(self.SIGNS)
+        if not stem[-1:].lower().isalpha():  # some letters turn into a letter and a mark
+            stem = word
+        return (stem.lower() if stem.isascii() else stem), word[len(stem):]
 
     def encode(self, text: str) -> bytes:
         """Token IDs of a text as little-endian unsigned 32-bit integers."""
-        words, known = text.replace("\n", " ").split(" "), self.known
-        new = list({w for w in words if w not in known})
+        words, known, parts, older = text.replace("\n", " ").split(" "), self.known, self.parts, self.older
+        new = {w: self._parts(w) for w in words if w not in known}
         if new:
-            if len(known) + len(new) > self.max_words:
-                known.clear()
-                new = list(set(words))
-            for at in range(0, len(new), 1000):
-                part = new[at:at + 1000]
-                found = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+            missing = {p for pair in new.values() for p in pair if p not in parts}
+            parts.update((p, older[p]) for p in missing if p in older)
+            missing = [p for p in missing if p not in older]
+            for at in range(0, len(missing), 1000):
+                some = missing[at:at + 1000]
+                found = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
                 ids = np.array(found.ids, "<u4").tobytes()
-                ends = np.searchsorted(np.array(found.word_ids, int), np.arange(len(part)), "right") * 4
-                known.update(zip(part, (ids[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist()))))
-        return b"".join(map(known.__getitem__, words))
+                ends = np.searchsorted(np.array(found.word_ids, int), np.arange(len(some)), "right") * 4
+                parts.update(zip(some, (ids[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist()))))
+            known.update((w, parts[stem] + parts[signs]) for w, (stem, signs) in new.items())
+        data = b"".join(map(known.__getitem__, words))
+        if len(known) > self.max_words:
+            self.known = {"": b""}
+        if len(parts) > self.max_words:  # what is in use moves over from the older half
+            self.older, self.parts = parts, {"": b""}
+        return data
 
 
 @lru_cache(maxsize=2)
