@@ -1,16 +1,15 @@
 """Near-duplicate documents: a Hamming join over MinHash signatures, confirmed on full shingle sets.
 
-A signature has 66 MinHash values of 8 bits, cut into 11 chunks of 6. Two texts with
-a Jaccard similarity of 0.85 differ in 10 values on average, with one of 0.8 in
-13. They nearly always have a chunk with at most one difference, so each chunk is
-entered six times, each time with another value left out, and such a pair meets
-under a common key. How many differences are allowed, in a chunk and in all,
-follows from the similarity asked for: each limit misses at most one in ten
-thousand pairs that just reach it.
+A signature has up to 80 MinHash values of 16 bits, cut into chunks. How many
+values two signatures may differ in follows from the similarity asked for; the limit misses
+at most one in ten thousand pairs of texts that just reach it. There are more than half as
+many chunks as allowed differences, so by the pigeonhole principle every pair within the limit has a
+chunk with at most one. Each chunk is therefore entered once for each of its values, with
+that value left out, and such a pair always meets under a common key.
 """
 
 from collections.abc import Iterator
-from itertools import combinations
+from functools import partial
 from math import comb
 
 import numpy as np
@@ -22,57 +21,67 @@ from tripyard.llm.tables import map_texts, read_documents, texts, written
 from tripyard.llm.words import mix, shingles
 from tripyard.operators.components import connected_components
 
-CHUNKS, CHUNK_VALUES, MISSED = 11, 6, 1e-4
-VALUES = CHUNKS * CHUNK_VALUES
-_FACTORS = np.random.default_rng(20).integers(1, 1 << 63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+MOST_VALUES, MISSED = 80, 1e-4
+_FACTORS = np.random.default_rng(20).integers(1, 1 << 63, MOST_VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def allowed_differences(share: tuple[int, int]) -> tuple[int, int]:
-    """(in the whole signature, in its best chunk): differences that texts of this similarity stay within."""
-    differs = (1 - share[0] / share[1]) * 255 / 256
+def allowed_differences(share: tuple[int, int], values: int) -> int:
+    """In how many of its values a signature may differ from that of a text of this similarity."""
+    differs = (1 - share[0] / share[1]) * 65535 / 65536
+    within = 0.0
+    for n in range(values):
+        within += comb(values, n) * differs ** n * (1 - differs) ** (values - n)
+        if 1 - within <= MISSED:
+            return n
+    return values
 
-    def more_than(most: int, values: int) -> float:
-        return 1 - sum(comb(values, k) * differs ** k * (1 - differs) ** (values - k) for k in range(most + 1))
 
-    return (next(n for n in range(VALUES + 1) if more_than(n, VALUES) <= MISSED),
-            next(n for n in range(CHUNK_VALUES + 1) if more_than(n, CHUNK_VALUES) ** CHUNKS <= MISSED))
+def signature_layout(share: tuple[int, int]) -> tuple[int, int]:
+    """(chunks, values in each): the longest chunks with which one difference in the best chunk is enough."""
+    for size in range(6, 1, -1):
+        for chunks in range(2, MOST_VALUES // size + 1):
+            if allowed_differences(share, chunks * size) < 2 * chunks:
+                return chunks, size
+    raise ValueError(f"a similarity of {share[0]}/{share[1]} is too low for signatures of {MOST_VALUES} values")
 
 
-def signature(found: np.ndarray) -> bytes:
-    """8 bits of each MinHash value of a shingle set."""
-    least = np.full(VALUES, ~np.uint64(0))
+def signature(found: np.ndarray, values: int) -> bytes:
+    """16 bits of each MinHash value of a shingle set."""
+    least = np.full(values, ~np.uint64(0))
     for at in range(0, len(found), 4096):
-        np.minimum(least, np.multiply.outer(_FACTORS, found[at:at + 4096]).min(axis=1), out=least)
-    return (mix(least) & np.uint64(255)).astype(np.uint8).tobytes()
+        np.minimum(least, np.multiply.outer(_FACTORS[:values], found[at:at + 4096]).min(axis=1), out=least)
+    return (mix(least) & np.uint64(0xFFFF)).astype("<u2").tobytes()
 
 
-def describe(text: str) -> tuple:
+def describe(text: str, values: int) -> tuple:
     """(number of distinct shingles, 128-bit fingerprint of the set, signature); the last two are null without words."""
     found = shingles(text)
     if not len(found):
         return 0, None, None
     sums = [int(mix(found ^ np.uint64(salt)).sum()) for salt in (0x5BD1E995, 0xC2B2AE35)]
-    return len(found), b"".join(s.to_bytes(8, "little") for s in sums), signature(found)
+    return len(found), b"".join(s.to_bytes(8, "little") for s in sums), signature(found, values)
 
 
-def chunk_keys(signatures: np.ndarray, left_out: int) -> np.ndarray:
-    """The keys of each signature: every chunk with every choice of ``left_out`` of its values left out."""
-    choices = list(combinations(range(CHUNK_VALUES), left_out))
-    factors = np.random.default_rng(21).integers(1, 1 << 63, (CHUNKS, len(choices), CHUNK_VALUES), dtype=np.uint64)
+def chunk_keys(signatures: np.ndarray, chunks: int) -> np.ndarray:
+    """The keys of each signature: every chunk with each of its values left out in turn."""
+    size = signatures.shape[1] // chunks
+    factors = np.random.default_rng(21).integers(1, 1 << 63, (chunks, size, size), dtype=np.uint64)
     salts = factors.sum(axis=2)
-    for at, choice in enumerate(choices):
-        factors[:, at, list(choice)] = 0
-    values = signatures.reshape(-1, CHUNKS, 1, CHUNK_VALUES).astype(np.uint64) + np.uint64(1)
+    factors[:, np.arange(size), np.arange(size)] = 0
+    values = signatures.reshape(-1, chunks, 1, size).astype(np.uint64) + np.uint64(1)
     return mix((mix(values * factors) * (factors != 0)).sum(axis=3) + salts).reshape(len(signatures), -1)
 
 
-def _emit_keys(left_out: int):
+def _signatures(column: pa.Array | pa.ChunkedArray, values: int) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), "<u2").reshape(-1, values)
+
+
+def _emit_keys(chunks: int, values: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 2000):
                 part = batch.slice(at, 2000)
-                matrix = np.frombuffer(b"".join(part.column("signature").to_pylist()), np.uint8).reshape(-1, VALUES)
-                keys = chunk_keys(matrix, left_out)
+                keys = chunk_keys(_signatures(part.column("signature"), values), chunks)
                 rows = pa.array(np.repeat(np.arange(part.num_rows), keys.shape[1]))
                 yield pa.RecordBatch.from_arrays([part.column("rep").take(rows), pa.array(keys.view(np.int64).ravel())],
                                                  ["rep", "key"])
@@ -82,13 +91,14 @@ def _emit_keys(left_out: int):
 def _confirm(share: tuple[int, int]):
     """Link the texts of a unit whose sets overlap enough; texts already linked through others need no check."""
     most, whole = share
-    max_apart, _ = allowed_differences(share)
+    chunks, size = signature_layout(share)
+    max_apart = allowed_differences(share, chunks * size)
 
     def run(unit: pa.Table) -> pa.Table:
         ids = unit.column("rep").to_pylist()
         sets = [shingles(t.as_py()) for t in unit.column("text")]
         sizes = np.array([len(s) for s in sets])
-        marks = np.frombuffer(b"".join(unit.column("signature").to_pylist()), np.uint8).reshape(-1, VALUES)
+        marks = _signatures(unit.column("signature"), chunks * size)
         group, links = np.arange(len(ids)), []
         for i in range(1, len(ids)):
             fits = (group[:i] != group[i]) & (whole * np.minimum(sizes[:i], sizes[i]) >= most * np.maximum(sizes[:i], sizes[i]))
@@ -116,9 +126,9 @@ def similar_texts(docs: DataFrame, sets: DataFrame, share: tuple[int, int], unit
     or, beyond ``unit_shingles``, in a unit for every two of its blocks, so that no
     task ever holds a large component.
     """
-    _, left_out = allowed_differences(share)
+    chunks, size = signature_layout(share)
     keys = sets.select("rep", "signature").mapInArrow(
-        _emit_keys(left_out), f"rep {sets.schema['rep'].dataType.simpleString()}, key long")
+        _emit_keys(chunks, chunks * size), f"rep {sets.schema['rep'].dataType.simpleString()}, key long")
     hubs = keys.groupBy("key").agg(F.min("rep").alias("hub"), F.max("rep").alias("last")).where("hub < last").drop("last")
     met = keys.join(hubs, "key").where("rep != hub").select("rep", "hub").distinct()
     candidates = (connected_components(met, "rep", "hub").withColumnRenamed("node", "rep")
@@ -148,7 +158,8 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     share its component.
     """
     docs = texts(documents, id_col, text_col)
-    described = written(map_texts(docs, lambda: describe, "n_shingles long, set_id binary, signature binary"), "signatures")
+    chunks, size = signature_layout(share)
+    described = written(map_texts(docs, lambda: partial(describe, values=chunks * size), "n_shingles long, set_id binary, signature binary"), "signatures")
     sets = written(described.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")),
         "distinct-sets")
