@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -156,16 +156,20 @@ def quality_scores(documents: DataFrame, labels: DataFrame, threshold: float = 0
 
 
 def keep_good_texts(documents: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """The documents whose text scores ``threshold`` or more, with all their columns."""
+    """The documents whose text scores ``threshold`` or more, with all their columns.
+
+    A null text scores like an empty one; of rows that repeat an ID each is judged by its own text.
+    """
     model = documents.sparkSession.sparkContext.broadcast(train_quality(texts(documents), labels))
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        of = model.value.scorer()
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score = model.value.scorer()
         for batch in batches:
-            yield batch.map(of)
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                yield part.filter(pa.array([score(t.as_py() or "") >= threshold for t in part.column("text")], pa.bool_()))
 
-    return documents.where(score(F.coalesce("text", F.lit(""))) >= threshold)
+    return documents.mapInArrow(keep, documents.schema)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
