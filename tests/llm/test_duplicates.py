@@ -6,8 +6,12 @@ import re
 
 from itertools import combinations
 
+import numpy as np
+
 from tripyard.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from tripyard.llm.near_dedup import drop_near_duplicates, near_duplicates
+from tripyard.llm.near_dedup import (
+    allowed_differences, chunk_keys, drop_near_duplicates, near_duplicates, signature_layout,
+)
 from tripyard.llm.substring_dedup import Words, remove_repeated_passages, repeated_spans
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -151,3 +155,26 @@ def test_edited_passage_is_found_though_its_phrases_occur_elsewhere():
     other = passage[10:16] + words(rng, 500) + passage + words(rng, 300) + passage[60:66]
     own = words(rng, 30) + copy + words(rng, 30)
     assert repeated_spans(Words(" ".join(own)), Words(" ".join(other)), 50, 0.8) == [(30, 110)]
+
+
+def test_signatures_within_the_limit_always_share_a_key():
+    rng = np.random.default_rng(1)
+    for share in ((85, 100), (80, 100), (9, 10)):
+        chunks, size = signature_layout(share)
+        most = allowed_differences(share, chunks * size)
+        first = rng.integers(0, 1 << 16, (500, chunks * size), dtype=np.uint16)
+        second = first.copy()
+        for row in second[:250]:
+            row[rng.permutation(chunks * size)[:most]] ^= 1
+        for row in second[250:]:  # as evenly spread over the chunks as can be
+            row[[at % chunks * size + at // chunks for at in range(most)]] ^= 1
+        a, b = chunk_keys(first, chunks), chunk_keys(second, chunks)
+        assert all(np.intersect1d(x, y).size for x, y in zip(a, b))
+
+
+def test_phrases_that_stand_apart_in_the_other_text_are_no_passage():
+    rng = random.Random(10)
+    phrases = [words(rng, 6) for _ in range(10)]
+    apart = [w for p in phrases for w in p + words(rng, 40)]
+    together = words(rng, 20) + [w for p in phrases for w in p] + words(rng, 20)
+    assert repeated_spans(Words(" ".join(together)), Words(" ".join(apart)), 50, 0.8) == []

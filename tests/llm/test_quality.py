@@ -88,3 +88,28 @@ def test_tables_and_form_fields_lose_no_text():
     assert visible_text("<p>Say <textarea>first\n  second</textarea>") == "Say\nfirst\n  second"
     for depth in range(140, 155):
         assert visible_text("<div>" * depth + "<table><tr><td>a<td>b").split() == ["a", "b"]
+
+
+def test_words_lost_with_bad_lines_count_like_all_words(spark):
+    menu = " | ".join(["Home\u00a0page"] * 15)
+    text = "\n".join([menu] * 4 + ["These forty words make sense and stay. " + " ".join(f"word{n}" for n in range(33)) + "."])
+    row = quality_rules(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert row.clean_words <= row.n_words and row.clean_words == 40
+
+
+def test_hidden_parts_stay_hidden_at_any_depth():
+    page = "<div>" * 400 + "<script>var x</script><div hidden>no<p>no<b>no</b></div><style>p {}</style>seen"
+    assert visible_text(page) == "seen"
+    assert visible_text("<div hidden>" * 3000 + "no" + "</div>" * 3000 + "seen") == "seen"
+
+
+def test_formulas_and_drawings_show_their_text():
+    assert visible_text("<p>If <math><mi>x</mi><mo>=</mo><mn>2</mn></math> then") == "If x=2 then"
+    assert visible_text("<svg><title>no</title><text>Label</text></svg>") == "Label"
+
+
+def test_cells_over_several_columns_and_rows_keep_the_others_in_place():
+    table = """<table><tr><th colspan=2>Both<th>Last<tr><td rowspan=2>left<td>middle<td>1<tr><td>under<td>2
+               <tr><td colspan="2">wider than both of them<td>3</table>"""
+    assert visible_text(table) == ("Both                     Last\nleft  middle             1\n      under              2\n"
+                                   "wider than both of them  3")

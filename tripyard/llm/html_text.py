@@ -7,16 +7,18 @@ paragraphs apart, marks list items and aligns the cells of tables.
 
 import re
 
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import accumulate, chain
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tripyard.llm.tables import map_texts
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("head script style template noscript title meta link iframe object svg math canvas audio video "
-                   "datalist map".split())
+UNSEEN = frozenset("head script style template noscript title meta link iframe object canvas audio video "
+                   "datalist map defs metadata desc annotation annotation-xml".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure article section".split())
 BLOCK = SPACED | frozenset("html body div header footer nav main aside address form fieldset legend li dt dd hr "
                            "figcaption details summary center caption thead tbody tfoot tr td th "
@@ -49,14 +51,14 @@ WIDEST_COLUMN = 60
 class Element:
     """A tag, whether it is shown, and its texts and elements in order."""
 
-    __slots__ = ("tag", "shown", "start", "children")
+    __slots__ = ("tag", "shown", "start", "span", "children")
 
-    def __init__(self, tag: str, shown: bool = True, start: int = 1):
-        self.tag, self.shown, self.start, self.children = tag, shown, start, []
+    def __init__(self, tag: str, shown: bool = True, start: int = 1, span: tuple[int, int] = (1, 1)):
+        self.tag, self.shown, self.start, self.span, self.children = tag, shown, start, span, []
 
 
 class TreeBuilder(HTMLParser):
-    """Builds the element tree; elements nested deeper than ``DEEPEST`` become siblings, so nothing is lost."""
+    """Builds the element tree; shown elements nested deeper than ``DEEPEST`` become siblings, so nothing is lost."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -97,10 +99,12 @@ class TreeBuilder(HTMLParser):
             self._end(frozenset(["p"]), PARAGRAPH_BOUNDS)
         given = dict(attrs)
         start = given.get("start") or ""
-        shown = not (tag in UNSEEN or "hidden" in given or HIDDEN_STYLE.search(given.get("style") or ""))
-        element = Element(tag, shown, int(start) if re.fullmatch(r"-?\d{1,9}", start) else 1)
+        span = [min(int(n), 1000) if re.fullmatch("0*[1-9][0-9]{0,8}", n) else 1
+                for n in (given.get("colspan") or "", given.get("rowspan") or "")] if tag in CELLS else (1, 1)
+        shown = self.open[-1].shown and not (tag in UNSEEN or "hidden" in given or HIDDEN_STYLE.search(given.get("style") or ""))
+        element = Element(tag, shown, int(start) if re.fullmatch(r"-?[0-9]{1,9}", start) else 1, tuple(span))
         self.open[-1].children.append(element)
-        if tag not in VOID and len(self.open) < DEEPEST:
+        if tag not in VOID and (len(self.open) < DEEPEST or not shown):  # hidden parts are never rendered
             self.open.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
@@ -169,18 +173,32 @@ def _table(table: Element, keep_spaces: bool) -> list[str]:
     outside = Element("div")
     outside.children = list(_outside_cells(table))
     out.add(render(outside, keep_spaces))  # browsers show it before the rows
-    rows = [[render(cell, keep_spaces) for cell in row.children
-             if isinstance(cell, Element) and cell.shown and cell.tag in CELLS] for row in _rows(table)]
-    widths = {}
+    rows, widths, taken = [], defaultdict(int), {}
+    for row in _rows(table):
+        at, cells, below = 0, [], {column: left - 1 for column, left in taken.items() if left > 1}
+        for cell in row.children:
+            if isinstance(cell, Element) and cell.shown and cell.tag in CELLS:
+                while at in taken:  # by a cell of an earlier row
+                    at += 1
+                columns, height = cell.span
+                cells.append((at, columns, render(cell, keep_spaces)))
+                below |= dict.fromkeys(range(at, at + columns), height - 1) if height > 1 else {}
+                at += columns
+        rows.append(cells)
+        taken = below
+    for wide in (False, True):  # cells over several columns widen the last of them if they must
+        for at, columns, lines in chain.from_iterable(rows):
+            if (columns > 1) == wide:
+                room = sum(widths[k] + 2 for k in range(at, at + columns - 1))
+                widths[at + columns - 1] = max(widths[at + columns - 1], min(WIDEST_COLUMN, max(map(len, lines), default=0)) - room)
+    begins = list(accumulate((widths[k] + 2 for k in range(max(widths, default=0) + 1)), initial=0))
     for row in rows:
-        for at, cell in enumerate(row):
-            widths[at] = max(widths.get(at, 0), min(WIDEST_COLUMN, max(map(len, cell), default=0)))
-    for row in rows:
-        for level in range(max(map(len, row), default=0)):
-            cells = [cell[level] if level < len(cell) else "" for cell in row]
-            while cells and not cells[-1]:
-                cells.pop()
-            out.add(["  ".join(cell.ljust(widths[at]) for at, cell in enumerate(cells)).rstrip()])
+        for level in range(max((len(lines) for _, _, lines in row), default=0)):
+            line = ""
+            for at, _, lines in row:
+                if level < len(lines) and lines[level]:
+                    line = (line + "  " * bool(line)).ljust(begins[at]) + lines[level]
+            out.add([line])
     return out.lines
 
 
