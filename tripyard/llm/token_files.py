@@ -19,7 +19,6 @@ import uuid
 import zlib
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +45,7 @@ class WordTokenizer:
 
     SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # not the apostrophe, which tokens join to letters
 
-    def __init__(self, path: str, max_words: int = 500_000):
+    def __init__(self, path: str, max_words: int = 250_000):
         self.tokenizer, self.max_words = Tokenizer.from_file(path), max_words
         self.known, self.parts, self.older = {"": b""}, {"": b""}, {}
 
@@ -79,9 +78,8 @@ class WordTokenizer:
         return data
 
 
-@lru_cache(maxsize=2)
 def word_tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer per worker process and file."""
+    """A tokenizer for one task; its tables go when the task ends, so that idle workers stay small."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
     return WordTokenizer(path)
 
