@@ -10,7 +10,9 @@ import pytest
 from tripyard import jobs
 from tripyard.plans.star import DuplicateRideIdError, TripBuild
 from tripyard.schemas import RAW_COLUMNS
-from tripyard.sources.csv_files import csv_records, landing_listing, read_trip_csv
+from tripyard.sources.csv_files import (
+    MISSING_VALUE_TOKENS, csv_records, landing_listing, parse_accepted, read_trip_csv, text_listing,
+)
 from tripyard.sources.landing import file_manifest
 from tripyard.sources.warehouse import read_star_files
 
@@ -86,7 +88,6 @@ def test_rows_are_bound_by_name_and_typed(spark, landing):
 
 
 def test_missing_value_tokens(spark, scratch):
-    from tripyard.sources.csv_files import MISSING_VALUE_TOKENS
     root = os.path.join(scratch, "tokens")
     os.makedirs(root)
     row = list(ROW_A)
@@ -126,3 +127,44 @@ def test_from_a_folder_of_files_to_the_star_schema(spark, scratch):
     with pytest.raises(DuplicateRideIdError):
         jobs.star_from_csv_folder(spark, root, out)
     assert read_star_files(spark, out)["trips"].count() == 3
+
+
+def test_folder_reader_keeps_records_as_the_text_reader_does(spark, scratch):
+    """Invented files with odd layouts, read from a folder by Spark and from a table of texts."""
+    root = os.path.join(scratch, "odd [files]")
+    os.makedirs(os.path.join(root, "below", "deeper"))
+    odd, short = list(ROW_A), ROW_B[:9]
+    odd[4], odd[5], odd[12] = '"Line one\r\n\r\nline ""two"", \\n"', " 300 ", "NA"
+    order = [*reversed(RAW_COLUMNS), "extra"]
+    texts = {
+        "a {1}.csv": "\r\n".join([HEADER, _line(odd), "", "   ", _line(ROW_B), _line(short), _line(ROW_A) + ",more,more"]),
+        "b*.csv": "﻿" + ",".join(f'"{c}"' for c in order) + "\n" + _line(_reordered(ROW_B, order)) + "\n\t\n",
+        "c.csv": HEADER, "d.csv": "x,y\n1,2\n", "below/deeper/e.csv": HEADER + "\n" + _line(ROW_A) + "\n", "f.csv": "",
+    }
+    for name, text in texts.items():
+        with open(os.path.join(root, name), "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    files = spark.createDataFrame(list(texts.items()), "file_path string, content string")
+    listing = landing_listing(spark, root)
+    same = ["file_path", "file_name", "size_bytes", "header"]
+    assert sorted(listing.select(same).collect()) == sorted(text_listing(files).select(same).collect())
+    assert listing.where("modified_at IS NULL").count() == 0
+    got = read_trip_csv(spark, root, listing, missing_tokens=MISSING_VALUE_TOKENS)
+    want = parse_accepted(files, text_listing(files), missing_tokens=MISSING_VALUE_TOKENS)
+    assert "Python" not in got._jdf.queryExecution().executedPlan().toString()
+    by_place = [sorted(df.collect(), key=lambda r: (r.source_file, r.line_no)) for df in (got, want)]
+    assert [r[:-1] for r in by_place[0]] == [r[:-1] for r in by_place[1]] and len(by_place[0]) == 5
+
+
+def test_registered_jobs_over_a_table_of_files(spark, small_folder, scratch):
+    files = {r.file_path: r.content for r in spark.read.parquet(f"{small_folder}/trip_csv_files.parquet").collect()}
+    good = {p: t for p, t in files.items() if "/" not in p and p.endswith(".csv") and t
+            and set(RAW_COLUMNS) <= set(next(csv_records(t)))}
+    records = jobs.csv_trip_scan(spark, small_folder)
+    assert records.count() == sum(len(list(csv_records(t))) - 1 for t in good.values())
+    fact = jobs.csv_folder_star_etl(spark, small_folder, scratch)
+    ids = [r.ride_id for r in fact.select("ride_id").collect()]
+    assert len(ids) == len(set(ids)) and set(ids) <= {r.ride_id for r in records.select("ride_id").collect()}
+    listed = {r.file_path: r for r in spark.read.parquet(f"{scratch}/files").collect()}
+    assert {p for p, r in listed.items() if r.accepted} == set(good) and set(listed) == set(files)
+    assert all(r.missing or "/" in p or not p.endswith(".csv") for p, r in listed.items() if not r.accepted)

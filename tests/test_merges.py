@@ -83,7 +83,7 @@ def test_trips_without_an_id_are_merged_once(spark):
     new = spark.createDataFrame([(None, 0, 0, None, None, "1", "2"), ("a", 0, 0, None, None, "1", "2")], FACT_SCHEMA)
     old = spark.createDataFrame([(None, 1, 1, None, None, "7", "8")], FACT_SCHEMA)
     once = merge.incremental_trip_upsert(new, old)
-    assert once.count() == 3
+    assert once.count() == 2
     assert rows_of(merge.incremental_trip_upsert(new, once).collect()) == rows_of(once.collect())
 
 

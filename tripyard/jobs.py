@@ -10,19 +10,21 @@ write under the session's checkpoint folder unless given an output folder.
 import datetime
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tripyard.operators.lookup import materialize, scratch_folder
 from tripyard.plans import approx, classifier, forecast, measures, merge, quality, reports, station_audit
 from tripyard.plans.categories import dimension_table
 from tripyard.plans.etl import run_trip_star_etl, storage_reduction as etl_storage_reduction
-from tripyard.plans.star import ENRICHED_COLUMNS, TripBuild
+from tripyard.plans.monthly import MonthlyLoad
+from tripyard.plans.star import ENRICHED_COLUMNS, TripBuild, check_unique_ride_ids
 from tripyard.plans.stations import has_both_endpoints, station_alias_report
 from tripyard.schemas import FACT_COLUMNS, FACT_SCHEMA, LINEAGE_COLUMNS, RAW_COLUMNS
 from tripyard.sources.csv_files import (
     MISSING_VALUE_TOKENS, landing_listing, parse_accepted, read_trip_csv, text_listing,
 )
 from tripyard.sources.landing import manifest_summary as summarize_manifest
+from tripyard.sources.snapshots import SnapshotWarehouse
 from tripyard.sources.tables import read_table
 from tripyard.sources.warehouse import create_star_schema, load_star_schema, publish_table, read_star_files
 
@@ -365,8 +367,9 @@ def category_code_merge(spark, folder, database: str | None = None) -> DataFrame
 
 def station_dimension_merge(spark, folder, database: str | None = None) -> DataFrame:
     """Upsert the stored stations with the fresh station dimension, and publish the result."""
-    merged = merge.station_dimension_merge(_stored(spark, folder, database, "stations", "dim_stations"),
-                                           _build(spark, folder).stations)
+    b = _build(spark, folder)
+    quality.check_warehouse_types(b.fact_with_lineage.limit(0), b.stations, b.members, b.rideable)
+    merged = merge.station_dimension_merge(_stored(spark, folder, database, "stations", "dim_stations"), b.stations)
     database, root = _warehouse(spark, database)
     publish_table(spark, merged, f"{database}.stations", root)
     return spark.table(f"{database}.stations")
@@ -381,14 +384,28 @@ def incremental_trip_upsert(spark, folder, database: str | None = None) -> DataF
     b.check_unique_ride_ids()
     database, root = _warehouse(spark, database)
     codes = materialize(_merged_codes(spark, folder, database, b))
-    merged = merge.incremental_trip_upsert(merge.recode_fact(b.fact_with_lineage, codes),
-                                           _stored(spark, folder, database, "trips", "fact_trips"))
+    fresh = materialize(merge.recode_fact(b.fact_with_lineage, codes))
+    quality.check_warehouse_types(fresh, b.stations.limit(0), b.members, b.rideable)
+    merged = merge.incremental_trip_upsert(fresh, _stored(spark, folder, database, "trips", "fact_trips"))
     for table, rows in (("members", dimension_table(codes, "members")), ("rideable", dimension_table(codes, "rideable")),
                         ("trips", merged)):
         publish_table(spark, rows, f"{database}.{table}", root)
     return spark.table(f"{database}.trips")
 
 
+def monthly_warehouse_load(spark, folder, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the accepted files month by month into the warehouse under ``warehouse_dir`` and return its trips.
+
+    Without a folder the load fills a new warehouse that starts from the folder's tables. A
+    load that stopped continues with the month it did not finish.
+    """
+    warehouse = SnapshotWarehouse(spark, warehouse_dir or scratch_folder(spark, "monthly-warehouse"))
+    seed = {name: read_table(spark, folder, table) for name, table in
+            (("trips", "fact_trips"), ("stations", "dim_stations"), ("members", "dim_members"), ("rideable", "dim_rideable"))}
+    return MonthlyLoad(warehouse, read_table(spark, folder, "trip_records"), read_table(spark, folder, "landing_files"),
+                       seed).run()
+
+
 def fact_reconciliation(spark, folder) -> DataFrame:
     b = _build(spark, folder)
     b.check_unique_ride_ids()
@@ -407,12 +424,15 @@ def resume_unfinished_loads(spark, folder, database: str | None = None) -> DataF
     runs = _stored(spark, folder, database, "load_runs", "load_runs")
     trips = _stored(spark, folder, database, "trips", "fact_trips")
     pending = materialize(merge.unfinished_loads(b.manifest, b.landing_files, runs))
+    fresh = materialize(merge.recode_fact(b.fact_with_lineage, codes, keep=("source_file",))
+                        .join(pending.select(F.col("file_path").alias("source_file")), "source_file", "left_semi"))
+    check_unique_ride_ids(fresh)
+    quality.check_warehouse_types(fresh, b.stations.limit(0), b.members, b.rideable)
     database, root = _warehouse(spark, database)
     for name, df in (("load_runs", runs), ("trips", trips.select(*FACT_COLUMNS)),
                      ("members", dimension_table(codes, "members")), ("rideable", dimension_table(codes, "rideable"))):
         if name in ("members", "rideable") or not spark.catalog.tableExists(f"{database}.{name}"):
             publish_table(spark, df, f"{database}.{name}", root)
-    fresh = merge.recode_fact(b.fact_with_lineage, codes, keep=("source_file",))
     merge.load_pending_files(spark, pending, fresh, f"{database}.trips", f"{database}.load_runs",
                              datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None), root)
     return pending
@@ -432,6 +452,7 @@ JOBS = {
     "category_code_merge": category_code_merge,
     "station_dimension_merge": station_dimension_merge,
     "incremental_trip_upsert": incremental_trip_upsert,
+    "monthly_warehouse_load": monthly_warehouse_load,
     "resume_unfinished_loads": resume_unfinished_loads,
     "warehouse_type_validation": warehouse_type_validation,
     "total_rides": total_rides,

@@ -3,7 +3,8 @@
 ``run_trip_star_etl`` reads accepted landing files (through a :class:`TripBuild`),
 fails before writing anything when a ride ID repeats, writes the four tables,
 warns about station names shared by several stations, and returns a report
-of dropped rows, unknown stations, table row counts and sizes. With no
+of dropped rows, unknown stations, table row counts and sizes. The list of all
+files, with the columns that rejected ones lack, is written next to the tables. With no
 accepted file it writes nothing.
 """
 
@@ -12,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from tripyard.operators import SmallTable
 from tripyard.plans import quality
 from tripyard.plans.star import TripBuild
 from tripyard.plans.stations import has_both_endpoints
@@ -29,13 +31,19 @@ class StarRun:
     written: bool
     out_dir: str | None
     report: dict
+    files: DataFrame  # every landing file with its profile; rejected ones with the columns they lack
 
 
 def run_trip_star_etl(build: TripBuild, out_dir: str, max_rows_per_file: int = TRIP_PART_ROWS) -> StarRun:
     """Build and write the star schema under ``out_dir``; see the module docstring."""
-    if build.manifest.where("accepted").limit(1).count() == 0:
+    files = SmallTable(build.manifest).df  # one row per file
+    verdicts = files.agg(F.count_if("accepted").alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected")).first()
+    if verdicts.rejected:
+        log.warning("%d of %d files are rejected; the run's file list names the columns they lack", verdicts.rejected,
+                    verdicts.accepted + verdicts.rejected)
+    if not verdicts.accepted:
         log.error("no landing file has the required columns; nothing written")
-        return StarRun(False, None, {"files": 0})
+        return StarRun(False, None, {"files": verdicts.asDict()}, files)
     build.check_unique_ride_ids()
 
     shared = quality.duplicate_station_names(build.stations).select("station_name").distinct().count()
@@ -44,10 +52,11 @@ def run_trip_star_etl(build: TripBuild, out_dir: str, max_rows_per_file: int = T
 
     write_star_files({"trips": build.fact, "stations": build.stations,
                       "members": build.members, "rideable": build.rideable}, out_dir, max_rows_per_file)
-    report = star_report(build, out_dir)
+    files.write.mode("overwrite").parquet(f"{out_dir}/files")
+    report = {"files": verdicts.asDict()} | star_report(build, out_dir)
     for key, value in report.items():
         log.info("%s: %s", key, value)
-    return StarRun(True, out_dir, report)
+    return StarRun(True, out_dir, report, files)
 
 
 def star_report(build: TripBuild, out_dir: str) -> dict:

@@ -42,14 +42,12 @@ def recode_fact(fact_with_labels: DataFrame, codes: DataFrame, keep: tuple[str,
 def incremental_trip_upsert(new_fact: DataFrame, old_fact: DataFrame) -> DataFrame:
     """Every new row plus each distinct old row whose ride ID is not among the new rows.
 
-    Trips without a ride ID cannot be told from one another by it; an old one goes only when a new
-    row equals it, so merging the same rows again changes nothing.
+    Null ride IDs equal each other. Merging the same rows again changes nothing.
     """
     old = old_fact.select(*FACT_COLUMNS).dropDuplicates()
     new = new_fact.select(*FACT_COLUMNS)
-    named = old.where("ride_id IS NOT NULL").join(new.select("ride_id"), "ride_id", "left_anti").select(*FACT_COLUMNS)
-    nameless = old.where("ride_id IS NULL").subtract(new.where("ride_id IS NULL"))
-    return new.unionByName(named).unionByName(nameless)
+    replaced = new.select(F.col("ride_id").alias("_new_id"))
+    return new.unionByName(old.join(replaced, F.col("ride_id").eqNullSafe(F.col("_new_id")), "left_anti"))
 
 
 def fact_reconciliation(new_fact: DataFrame, old_fact: DataFrame) -> DataFrame:

@@ -118,16 +118,11 @@ class TripBuild:
     @cached_property
     def repeated_ride_ids(self) -> DataFrame:
         """Ride IDs (null as one value) in two or more kept rows, with their count."""
-        return (self.kept.groupBy("ride_id").agg(F.count(F.lit(1)).alias("copies"))
-                .where(F.col("copies") > 1))
+        return repeated_ride_ids(self.kept)
 
     def check_unique_ride_ids(self) -> None:
         """Raise :class:`DuplicateRideIdError` when any ride ID repeats among kept rows."""
-        found = self.repeated_ride_ids.agg(F.count("*").alias("ids"), F.max_by("ride_id", "copies").alias("most"),
-                                           F.max("copies").alias("copies")).first()
-        if found.ids:
-            raise DuplicateRideIdError(f"{found.ids} ride_id values repeat among cleaned trips, most often {found.most!r} "
-                                       f"({found.copies} times); ride_id_uniqueness lists them all")
+        check_unique_ride_ids(self.kept)
 
     # -- reporting view ------------------------------------------------------
     @cached_property
@@ -151,6 +146,20 @@ class TripBuild:
         return self._categories.rows
 
 
+def repeated_ride_ids(trips: DataFrame) -> DataFrame:
+    """Ride IDs (null as one value) of two or more trips, with their count."""
+    return trips.groupBy("ride_id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+
+
+def check_unique_ride_ids(trips: DataFrame) -> None:
+    """Raise :class:`DuplicateRideIdError` when any ride ID repeats among trips about to be written."""
+    found = repeated_ride_ids(trips).agg(F.count("*").alias("ids"), F.max_by("ride_id", "copies").alias("most"),
+                                         F.max("copies").alias("copies")).first()
+    if found.ids:
+        raise DuplicateRideIdError(f"{found.ids} ride_id values repeat among cleaned trips, most often {found.most!r} "
+                                   f"({found.copies} times); ride_id_uniqueness lists them all")
+
+
 def enrich_with_labels(fact: DataFrame, stations: DataFrame, station_rows: int | None = None) -> DataFrame:
     """Reporting columns for a fact that still carries its category labels.
 

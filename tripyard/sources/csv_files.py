@@ -4,26 +4,28 @@
 empty files too) with its size, modification time and header line, in the
 layout of the ``landing_files`` table, so :func:`file_manifest` decides which
 files the load may read. ``read_trip_csv`` reads the accepted files into the
-``trip_records`` layout. ``text_listing`` and ``parse_trip_csv`` do the same for
-files that a table holds as texts.
+``trip_records`` layout with Spark's own CSV reader, once for each header layout.
+``text_listing`` and ``parse_trip_csv`` do the same for files that a table holds as texts.
 
 A file is read by one task, because a quoted value may hold line breaks and only
-a reader that starts at the top can tell those from the ends of records. Columns
-are found by header name, so files of different layouts share one plan.
+a reader that starts at the top can tell those from the ends of records. It is
+streamed, so files may be larger than memory.
 """
 
 import csv
 import io
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import batched
 
 import pyarrow as pa
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-from tripyard.schemas import RAW_COLUMNS, RAW_SCHEMA
-from tripyard.sources.landing import accepted_paths
+from tripyard.schemas import LINEAGE_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
+from tripyard.sources.landing import accepted_paths, header_names
+from tripyard.sources.landing_folder import LandingFolder
 
 _BATCH_RECORDS = 10_000
 
@@ -41,39 +43,12 @@ def _relative(path: Column, root: str) -> Column:
     return F.substr(plain, F.locate(folder, plain) + F.lit(len(folder)))
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under ``root``: relative path, name, size and modification time.
-
-    The listing is file metadata from the Hadoop file system, one row per file;
-    file contents are not read here.
-    """
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    qualified = fs.makeQualified(base).toString().rstrip("/")
-    it = fs.listFiles(base, True)
-    rows = []
-    while it.hasNext():
-        st = it.next()
-        full = st.getPath().toString()
-        rel = full[len(qualified) + 1:] if full.startswith(qualified + "/") else full
-        rows.append((rel, st.getPath().getName(), st.getLen(), st.getModificationTime()))
-    listing = spark.createDataFrame(rows, "file_path string, file_name string, size_bytes bigint, mtime_ms bigint")
-    return listing.select("file_path", "file_name", "size_bytes",
-                          F.to_timestamp_ntz(F.from_unixtime(F.col("mtime_ms") / 1000, "yyyy-MM-dd HH:mm:ss"))
-                          .alias("modified_at"))
-
-
 def landing_listing(spark: SparkSession, root: str) -> DataFrame:
-    """The ``landing_files`` table of a folder: listing plus each file's first line as its header."""
-    lines = (spark.read.option("lineSep", "\n").text(root.rstrip("/") + "/", recursiveFileLookup=True)
-             .select(_relative(F.col("_metadata.file_path"), root).alias("file_path"),
-                     F.col("_metadata.file_block_start").alias("_block"),
-                     F.monotonically_increasing_id().alias("_row"),
-                     F.regexp_replace("value", "\r$", "").alias("value"))
-             .where(F.col("_block") == 0))
-    headers = lines.groupBy("file_path").agg(F.min_by("value", F.struct("_block", "_row")).alias("header"))
-    return list_files(spark, root).join(headers, "file_path", "left")
+    """The ``landing_files`` table of a folder: path below it, name, size, modification time and first line of every file."""
+    spark.dataSource.register(LandingFolder)
+    files = spark.read.format(LandingFolder.name()).option("path", root).load()
+    changed = F.to_timestamp_ntz(F.from_unixtime(F.col("mtime_ms") / 1000, "yyyy-MM-dd HH:mm:ss"))
+    return files.select("file_path", "file_name", "size_bytes", changed.alias("modified_at"), "header")
 
 
 def text_listing(files: DataFrame) -> DataFrame:
@@ -139,13 +114,50 @@ def parse_accepted(files: DataFrame, listing: DataFrame, strict: bool = True,
     return parse_trip_csv(files.join(accepted, "file_path", "left_semi"), strict, missing_tokens)
 
 
+def _literal(path: str) -> str:
+    """A path that Spark's readers take as it is, whatever signs of a pattern its name holds."""
+    return "".join(f"\\{c}" if c in "\\{}[]*?" else c for c in path)
+
+
+def _read_layout(spark: SparkSession, root: str, names: list[str], paths: list[str]) -> DataFrame:
+    """All records of files whose headers list the same names in the same order, as text.
+
+    Lines end in LF, which leaves line breaks in quoted values as they are. A carriage return
+    at the end of a record's last value is taken as part of the line end.
+    """
+    places = [f"c{at}" for at in range(len(names))]
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in [*places, "_line"]])
+    rows = (spark.read.schema(schema).options(
+        header=True, multiLine=True, lineSep="\n", quote='"', escape='"', emptyValue="", columnNameOfCorruptRecord="_line",
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        .csv([_literal(f"{root.rstrip('/')}/{path}") for path in paths]))
+
+    def value(name: str) -> Column:
+        at = names.index(name)
+        last = F.coalesce(*places[at + 1:]).isNull() if at + 1 < len(places) else F.lit(True)
+        return F.when(last, F.regexp_replace(places[at], "\r$", "")).otherwise(F.col(places[at])).alias(name)
+
+    # lines of the wrong length carry their text in _line; those without any text are no records
+    is_record = F.col("_line").isNull() | F.col("_line").rlike(r"\S") | F.col("c0").rlike(r"\S")
+    return rows.where(is_record).select(
+        *map(value, RAW_COLUMNS), _relative(F.col("_metadata.file_path"), root).alias("source_file"),
+        F.monotonically_increasing_id().alias("line_no"))
+
+
 def read_trip_csv(spark: SparkSession, root: str, listing: DataFrame, strict: bool = True,
                   missing_tokens: list[str] | None = None) -> DataFrame:
-    """Delivered records of the accepted files of a folder and its ``landing_listing``; see :func:`parse_trip_csv`."""
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-             .select(_relative(F.col("_metadata.file_path"), root).alias("file_path"),
-                     F.decode("content", "UTF-8").alias("content")))
-    return parse_accepted(files, listing, strict, missing_tokens)
+    """Delivered records of the accepted files of a folder and its ``landing_listing``.
+
+    Values are typed as in :func:`parse_trip_csv`; ``line_no`` grows with the position in the file, with gaps. The
+    driver sees one row per header layout, with the paths that Spark's reader is given.
+    """
+    accepted = listing.join(accepted_paths(listing).withColumnRenamed("source_file", "file_path"), "file_path", "left_semi")
+    layouts = accepted.groupBy(header_names(F.col("header")).alias("names")).agg(F.sort_array(F.collect_list("file_path")).alias("paths"))
+    parts = [_read_layout(spark, root, r["names"], r["paths"]) for r in layouts.collect()]
+    if not parts:
+        return spark.createDataFrame([], T.StructType([*RAW_SCHEMA, *T.StructType.fromDDL("source_file string, line_no bigint")]))
+    return reduce(DataFrame.unionByName, parts).select(
+        *(_typed(c, strict, missing_tokens or [""]) for c in RAW_COLUMNS), *LINEAGE_COLUMNS)
 
 
 def _typed(name: str, strict: bool, missing_tokens: list[str]) -> Column:
