@@ -13,17 +13,21 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tripyard.operators.lookup import materialize, scratch_folder
-from tripyard.plans import approx, classifier, forecast, measures, merge, quality, reports, station_audit
+from tripyard.plans import (
+    approx, classifier, fleet, forecast, measures, merge, network, quality, reports, station_audit, station_names,
+)
 from tripyard.plans.categories import dimension_table
+from tripyard.plans.daily_measures import DailyMeasures, window_measures
 from tripyard.plans.etl import run_trip_star_etl, storage_reduction as etl_storage_reduction
 from tripyard.plans.monthly import MonthlyLoad
+from tripyard.plans.nearest import nearest_stations
 from tripyard.plans.star import ENRICHED_COLUMNS, TripBuild, check_unique_ride_ids
 from tripyard.plans.stations import has_both_endpoints, station_alias_report
-from tripyard.schemas import FACT_COLUMNS, FACT_SCHEMA, LINEAGE_COLUMNS, RAW_COLUMNS
+from tripyard.schemas import FACT_COLUMNS, FACT_SCHEMA, LINEAGE_COLUMNS, RAW_COLUMNS, UNKNOWN_STATION
 from tripyard.sources.csv_files import (
     MISSING_VALUE_TOKENS, landing_listing, parse_accepted, read_trip_csv, text_listing,
 )
-from tripyard.sources.landing import manifest_summary as summarize_manifest
+from tripyard.sources.landing import accepted_paths, manifest_summary as summarize_manifest
 from tripyard.sources.snapshots import SnapshotWarehouse
 from tripyard.sources.tables import read_table
 from tripyard.sources.warehouse import create_star_schema, load_star_schema, publish_table, read_star_files
@@ -80,14 +84,20 @@ def fill_station_ids(spark, folder) -> DataFrame:
         "source_file", "line_no", "ride_id", "start_station_id", "end_station_id")
 
 
+def _relocation_build(spark: SparkSession, folder: str) -> TripBuild:
+    """The build over the relocation trips, which are all fit to load."""
+    trips = read_table(spark, folder, "relocation_trips")
+    b = TripBuild(trips, None, coord_policy="fallback")
+    b.accepted = trips.select(*RAW_COLUMNS, *LINEAGE_COLUMNS)
+    return b
+
+
 def coord_policy_fallback_fact(spark, folder) -> DataFrame:
     """The trip fact of the relocation trips, with positions used only for ends without a station ID.
 
     Stations that replaced others on the same spot keep the IDs delivered for them.
     """
-    trips = read_table(spark, folder, "relocation_trips")
-    b = TripBuild(trips, None, coord_policy="fallback")
-    b.accepted = trips.select(*RAW_COLUMNS, *LINEAGE_COLUMNS)
+    b = _relocation_build(spark, folder)
     b.check_unique_ride_ids()
     return b.fact
 
@@ -332,6 +342,51 @@ def station_demand_forecast(spark, folder) -> DataFrame:
     return forecast.station_demand_forecast(_build(spark, folder).fact)
 
 
+# -- stored results, names over time, positions, the route network ------------
+def trailing_28_day_measures(spark, folder, store: str | None = None) -> DataFrame:
+    """The dashboard's measures over the 28 days up to each date, answered from daily results under ``store``.
+
+    A later call with the same store counts only those days again that new or changed files touch.
+    """
+    b = _build(spark, folder)
+    daily = DailyMeasures(SnapshotWarehouse(spark, store or scratch_folder(spark, "daily-measures")))
+    paths = accepted_paths(b.landing_files)
+    daily.refresh(b.kept, b.landing_files.withColumnRenamed("file_path", "source_file").join(paths, "source_file", "left_semi"))
+    return window_measures(daily.days())
+
+
+def trips_with_names_of_the_day(spark, folder, out_dir: str | None = None) -> DataFrame:
+    """Every trip with the names its stations had on that day; the names' periods are written to ``out_dir``."""
+    b = _build(spark, folder)
+    b.check_unique_ride_ids()
+    periods = station_names.stored_periods(b.kept, f"{out_dir or scratch_folder(spark, 'station-names')}/name_periods")
+    return station_names.with_names_of_the_day(b.fact, periods.df, periods.rows)
+
+
+def similar_station_names(spark, folder) -> DataFrame:
+    """Names that one or two edits turn into each other, to find stations split by a misspelling."""
+    return station_names.similar_names(materialize(station_name_history(spark, folder)))
+
+
+def nearest_station_for_unknown_ends(spark, folder) -> DataFrame:
+    """The nearest station to every relocation trip end that has a position but could not be given a station."""
+    b = _relocation_build(spark, folder)
+    ends = materialize(b.resolved.select("ride_id", F.inline(F.array(*(
+        F.struct(F.lit(side).alias("side"), F.col(f"{side}_station_id").alias("id"), F.col(f"{side}_lat").alias("lat"),
+                 F.col(f"{side}_lng").alias("lng")) for side in ("start", "end"))))).where(F.col("id") == UNKNOWN_STATION))
+    return ends.join(nearest_stations(ends, b.stations), ["lat", "lng"]).select("ride_id", "side", "station_id", "distance_km")
+
+
+def station_importance(spark, folder) -> DataFrame:
+    """How much the route network depends on each station."""
+    return network.station_importance(route_counts(spark, folder))
+
+
+def bikes_in_use_peak(spark, folder) -> DataFrame:
+    """The most bikes of each type on the road at once, per date, to size the fleet."""
+    return fleet.bikes_in_use_peak(_build(spark, folder).trips)
+
+
 # -- incremental maintenance -------------------------------------------------
 def _stored(spark, folder, database: str | None, table: str, seed: str) -> DataFrame:
     """A warehouse table as the last merge left it, or the folder's table before the first merge."""
@@ -453,6 +508,12 @@ JOBS = {
     "station_dimension_merge": station_dimension_merge,
     "incremental_trip_upsert": incremental_trip_upsert,
     "monthly_warehouse_load": monthly_warehouse_load,
+    "trailing_28_day_measures": trailing_28_day_measures,
+    "trips_with_names_of_the_day": trips_with_names_of_the_day,
+    "similar_station_names": similar_station_names,
+    "nearest_station_for_unknown_ends": nearest_station_for_unknown_ends,
+    "station_importance": station_importance,
+    "bikes_in_use_peak": bikes_in_use_peak,
     "resume_unfinished_loads": resume_unfinished_loads,
     "warehouse_type_validation": warehouse_type_validation,
     "total_rides": total_rides,
