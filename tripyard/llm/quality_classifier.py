@@ -168,6 +168,7 @@ def keep_good_texts(documents: DataFrame, labels: DataFrame, threshold: float =
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
                 yield part.filter(pa.array([score(t.as_py() or "") >= threshold for t in part.column("text")], pa.bool_()))
+        pa.default_memory_pool().release_unused()
 
     return documents.mapInArrow(keep, documents.schema)
 

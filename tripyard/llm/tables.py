@@ -33,6 +33,24 @@ def texts(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return documents.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
 
+class Shared:
+    """One object that the tasks of a worker process share, such as a loaded tokenizer.
+
+    It goes when a task asks for another or maps texts without it, so that idle workers stay small.
+    """
+
+    key = value = None
+    used = False
+
+    @classmethod
+    def get(cls, key: str, make: Callable[[], object]) -> object:
+        if cls.key != key:
+            cls.value = None
+            cls.key, cls.value = key, make()
+        cls.used = True
+        return cls.value
+
+
 def map_texts(docs: DataFrame, make: Callable[[], Callable[[str], tuple]], schema: str) -> DataFrame:
     """(doc_id, text) to (doc_id, *values) by a function of one text.
 
@@ -44,7 +62,10 @@ def map_texts(docs: DataFrame, make: Callable[[], Callable[[str], tuple]], schem
     arrow = docs.sparkSession.createDataFrame([], out_schema).toArrow().schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        Shared.used = False
         values_of = make()
+        if not Shared.used:
+            Shared.key = Shared.value = None
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
@@ -52,5 +73,6 @@ def map_texts(docs: DataFrame, make: Callable[[], Callable[[str], tuple]], schem
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), *(pa.array(c, f.type) for c, f in zip(columns, list(arrow)[1:]))],
                     schema=arrow)
+        pa.default_memory_pool().release_unused()
 
     return docs.select("doc_id", "text").mapInArrow(run, out_schema)

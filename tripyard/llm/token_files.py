@@ -28,7 +28,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
 
-from tripyard.llm.tables import new_folder, read_documents, texts, written
+from tripyard.llm.tables import Shared, new_folder, read_documents, texts, written
 
 MAGIC = b"TKPLANE1"
 CHUNK_IDS = 65_536
@@ -79,9 +79,9 @@ class WordTokenizer:
 
 
 def word_tokenizer(path: str) -> WordTokenizer:
-    """A tokenizer for one task; its tables go when the task ends, so that idle workers stay small."""
+    """The worker's tokenizer for this file, with the words it knows by now."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
-    return WordTokenizer(path)
+    return Shared.get(path, lambda: WordTokenizer(path))
 
 
 def to_planes(ids: np.ndarray, bits: bool = False) -> list[bytes]:
