@@ -101,3 +101,20 @@ def test_warehouse_merges_continue_from_each_other(spark, small_folder, scratch)
         merged = jobs.incremental_trip_upsert(spark, folder, database)
         seen |= {r.ride_id for r in TripBuild.from_folder(spark, folder).kept.select("ride_id").collect()}
         assert seen <= {r.ride_id for r in merged.select("ride_id").collect()}
+
+
+def test_files_that_share_a_ride_are_not_loaded(spark, scratch):
+    """Invented rows: two files share ride x, one repeats a missing ID, one is fit to load."""
+    create_star_schema(spark, "shared_test", location=f"{scratch}/db")
+    spark.sql("CREATE TABLE shared_test.load_runs (run_id BIGINT, file_path STRING, started_at TIMESTAMP_NTZ, "
+              "finished_at TIMESTAMP_NTZ, status STRING, rows_loaded BIGINT) USING parquet")
+    rows = [("x", "a"), ("y", "a"), ("x", "b"), (None, "c"), (None, "c"), ("z", "d")]
+    fact = spark.createDataFrame([(ride, 0, 0, None, None, "1", "2", file) for ride, file in rows],
+                                 ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FACT_SCHEMA)
+                                 + ", source_file string")
+    pending = spark.createDataFrame([(f,) for f in "abcde"], "file_path string")
+    runs = merge.load_pending_files(spark, pending, fact, "shared_test.trips", "shared_test.load_runs",
+                                    dt.datetime(2024, 2, 2), scratch)
+    assert {r.file_path: (r.status, r.rows_loaded) for r in runs.collect()} == {
+        "a": ("failed", None), "b": ("failed", None), "c": ("failed", None), "d": ("succeeded", 1), "e": ("succeeded", 0)}
+    assert [r.ride_id for r in spark.table("shared_test.trips").collect()] == ["z"]

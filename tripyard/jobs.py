@@ -21,7 +21,7 @@ from tripyard.plans.daily_measures import DailyMeasures, window_measures
 from tripyard.plans.etl import run_trip_star_etl, storage_reduction as etl_storage_reduction
 from tripyard.plans.monthly import MonthlyLoad
 from tripyard.plans.nearest import nearest_stations
-from tripyard.plans.star import ENRICHED_COLUMNS, TripBuild, check_unique_ride_ids
+from tripyard.plans.star import ENRICHED_COLUMNS, TripBuild
 from tripyard.plans.stations import has_both_endpoints, station_alias_report
 from tripyard.schemas import FACT_COLUMNS, FACT_SCHEMA, LINEAGE_COLUMNS, RAW_COLUMNS, UNKNOWN_STATION
 from tripyard.sources.csv_files import (
@@ -472,7 +472,8 @@ def resume_unfinished_loads(spark, folder, database: str | None = None) -> DataF
     """Load every accepted file that still needs it, record the attempts, and return the files that were pending.
 
     Trips, codes and attempts continue from what ``database`` holds, or start from the
-    folder's tables. A second call on the same database finds nothing to load.
+    folder's tables. Files that share a ride ID, or repeat one, are recorded as failed and not loaded. A
+    second call on the same database finds only those.
     """
     b = _build(spark, folder)
     codes = materialize(_merged_codes(spark, folder, database, b))
@@ -481,7 +482,6 @@ def resume_unfinished_loads(spark, folder, database: str | None = None) -> DataF
     pending = materialize(merge.unfinished_loads(b.manifest, b.landing_files, runs))
     fresh = materialize(merge.recode_fact(b.fact_with_lineage, codes, keep=("source_file",))
                         .join(pending.select(F.col("file_path").alias("source_file")), "source_file", "left_semi"))
-    check_unique_ride_ids(fresh)
     quality.check_warehouse_types(fresh, b.stations.limit(0), b.members, b.rideable)
     database, root = _warehouse(spark, database)
     for name, df in (("load_runs", runs), ("trips", trips.select(*FACT_COLUMNS)),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from tripyard.operators import materialize, sized_broadcast
 from tripyard.plans.categories import merge_category_codes, stack_dimensions
+from tripyard.plans.star import repeated_ride_ids
 from tripyard.schemas import FACT_COLUMNS
 from tripyard.sources.warehouse import publish_table
 
@@ -100,20 +101,27 @@ def load_pending_files(spark, pending: DataFrame, fact_rows: DataFrame, trips_ta
     ``fact_rows`` carries ``source_file`` next to the fact columns. The rows replace
     stored ones with the same ride ID in a new version of the table under ``root``, so
     a load that stopped before its attempt was recorded, or a file that changed
-    since its last load, can be loaded again without doubling trips. Attempts
-    get run IDs above the largest recorded one, status ``succeeded`` and the rows
-    loaded. Returns the recorded attempts.
+    since its last load, can be loaded again without doubling trips. Files with a ride ID that
+    repeats among the pending rows (nulls equal each other) are not loaded. Attempts
+    get run IDs above the largest recorded one, status ``succeeded`` with the rows
+    loaded, or ``failed``. Returns the recorded attempts.
     """
     files = pending.select(F.col("file_path").alias("source_file"))
-    rows = materialize(fact_rows.join(sized_broadcast(files), "source_file", "left_semi"))
+    wanted = materialize(fact_rows.join(sized_broadcast(files), "source_file", "left_semi"))
+    again = repeated_ride_ids(wanted).select(F.col("ride_id").alias("_again"))
+    bad = materialize(wanted.join(again, F.col("ride_id").eqNullSafe(F.col("_again")), "left_semi")
+                      .select("source_file").distinct())
+    rows = wanted.join(sized_broadcast(bad), "source_file", "left_anti")
     publish_table(spark, incremental_trip_upsert(rows, spark.table(trips_table)), trips_table, root)
     loaded = rows.groupBy(F.col("source_file").alias("file_path")).agg(F.count(F.lit(1)).alias("rows_loaded"))
     base = spark.table(runs_table).agg(F.coalesce(F.max("run_id"), F.lit(0)).alias("_base")).first()._base
     attempts = materialize(
         pending.select("file_path").join(loaded, "file_path", "left")
+        .join(bad.select(F.col("source_file").alias("file_path"), F.lit(True).alias("_bad")), "file_path", "left")
         .withColumn("run_id", (F.lit(base) + F.row_number().over(Window.orderBy("file_path"))).cast("bigint"))
         .select("run_id", "file_path", F.lit(started_at).cast("timestamp_ntz").alias("started_at"),
-                F.lit(started_at).cast("timestamp_ntz").alias("finished_at"), F.lit("succeeded").alias("status"),
-                F.coalesce(F.col("rows_loaded"), F.lit(0)).cast("bigint").alias("rows_loaded")))
+                F.lit(started_at).cast("timestamp_ntz").alias("finished_at"),
+                F.when(F.col("_bad"), F.lit("failed")).otherwise(F.lit("succeeded")).alias("status"),
+                F.when(F.col("_bad").isNull(), F.coalesce(F.col("rows_loaded"), F.lit(0))).cast("bigint").alias("rows_loaded")))
     attempts.write.insertInto(runs_table)
     return attempts
