@@ -5,6 +5,7 @@ import random
 import statistics
 
 from collections import Counter, defaultdict
+from itertools import permutations
 from math import asin, cos, radians, sin, sqrt
 
 import numpy as np
@@ -15,6 +16,7 @@ from tripyard.plans.daily_measures import DailyMeasures, day_results, window_mea
 from tripyard.plans.fleet import bikes_in_use_peak
 from tripyard.plans.nearest import nearest_stations
 from tripyard.plans.network import station_importance
+from tripyard.plans.rebalancing import overnight_rebalancing_plan
 from tripyard.plans.station_names import name_periods, names_by_day, similar_names, with_names_of_the_day
 from tripyard.sources.snapshots import SnapshotWarehouse
 
@@ -171,3 +173,27 @@ def test_bikes_in_use_match_a_count_at_every_moment(spark):
     got = bikes_in_use_peak(spark.createDataFrame(
         rows, "rideable_type string, started_at timestamp_ntz, ended_at timestamp_ntz, trip_duration_min double")).collect()
     assert {(r.use_date, r.rideable_type): (r.peak_bikes, r.peak_at) for r in got} == want
+
+
+def test_rebalancing_moves_all_bikes_over_the_least_distance(spark):
+    rng, rows, places = random.Random(12), [], {str(n): (40 + n * n % 7 / 50, -74 + n * 3 % 11 / 40) for n in range(8)}
+    for day in range(25):
+        for station in rng.sample(range(10), 7):  # stations 8 and 9 have no position
+            rows.append((str(station), (DAY + dt.timedelta(days=day)).date(), rng.choice([-2, -1, 0, 1, 2])))
+    stations = [(s, *p) for s, p in places.items()] + [("8", None, -74.0), ("9", 95.0, -74.0)]
+    got = defaultdict(list)
+    for r in overnight_rebalancing_plan(spark.createDataFrame(rows, "station_id string, flow_date date, net long"),
+                                        spark.createDataFrame(stations, "station_id string, lat double, lng double")).collect():
+        assert r.bikes >= 1
+        got[r.flow_date].append(r)
+    for day in {r[1] for r in rows}:
+        net = {s: n for s, d, n in rows if d == day and s in places}
+        gives, gets = ([s for s, n in net.items() for _ in range(n * sign)] for sign in (1, -1))
+        few, many = sorted((gives, gets), key=len)
+        least = min(sum(km(places[a], places[b]) for a, b in zip(few, order)) for order in permutations(many, len(few)))
+        assert sum(r.bikes for r in got[day]) == len(few)
+        assert abs(sum(r.bikes * r.distance_km for r in got[day]) - least) < 1e-6
+        for station, n in net.items():
+            given = sum(r.bikes for r in got[day] if r.from_station_id == station)
+            taken = sum(r.bikes for r in got[day] if r.to_station_id == station)
+            assert given <= max(n, 0) and taken <= max(-n, 0)

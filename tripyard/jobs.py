@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tripyard.operators.lookup import materialize, scratch_folder
 from tripyard.plans import (
-    approx, classifier, fleet, forecast, measures, merge, network, quality, reports, station_audit, station_names,
+    approx, classifier, fleet, forecast, measures, merge, network, quality, rebalancing, reports, station_audit,
+    station_names,
 )
 from tripyard.plans.categories import dimension_table
 from tripyard.plans.daily_measures import DailyMeasures, window_measures
@@ -314,6 +315,11 @@ def station_stock_needs(spark, folder) -> DataFrame:
     return reports.station_stock_needs(_build(spark, folder).fact)
 
 
+def overnight_rebalancing_plan(spark, folder) -> DataFrame:
+    b = _build(spark, folder)
+    return rebalancing.overnight_rebalancing_plan(reports.station_daily_net_flow(b.fact), b.stations)
+
+
 def dashboard_measure_cube(spark, folder) -> DataFrame:
     return measures.measure_cube(_build(spark, folder).trips)
 
@@ -556,6 +562,7 @@ JOBS = {
     "top_routes": top_routes,
     "station_daily_net_flow": station_daily_net_flow,
     "station_stock_needs": station_stock_needs,
+    "overnight_rebalancing_plan": overnight_rebalancing_plan,
     "dashboard_measure_cube": dashboard_measure_cube,
     "csv_trip_scan": csv_trip_scan,
     "csv_folder_star_etl": csv_folder_star_etl,

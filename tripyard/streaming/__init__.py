@@ -1,10 +1,11 @@
 """Continuous ingest of landing trip rows with Structured Streaming."""
 
+from tripyard.streaming.alerts import EmptyStationAlerts
 from tripyard.streaming.ingest import (
     LATE_AFTER, StreamOutputs, daily_rider_totals, first_deliveries, hourly_station_counts, late_rows, run_trip_ingest,
 )
 
 __all__ = [
-    "LATE_AFTER", "StreamOutputs", "daily_rider_totals", "first_deliveries", "hourly_station_counts", "late_rows",
-    "run_trip_ingest",
+    "EmptyStationAlerts", "LATE_AFTER", "StreamOutputs", "daily_rider_totals", "first_deliveries", "hourly_station_counts",
+    "late_rows", "run_trip_ingest",
 ]
