@@ -5,6 +5,7 @@ others lack. Levenshtein automata of all terms run over the trie at once: a
 word's letters drive one automaton whose states are made when first reached.
 """
 
+import math
 import re
 
 from collections.abc import Callable
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tripyard.llm.labelled import held_out, training_texts
 from tripyard.llm.quality_classifier import fit_sigmoid
-from tripyard.llm.tables import map_texts, read_documents, texts
+from tripyard.llm.tables import map_texts, read_documents, texts, written
 
 WORD = re.compile(r"[^\W_]+(?:[$@!*'][^\W_]+)*")
 LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
@@ -147,6 +148,11 @@ def term_hits(text: str, automaton: LexiconAutomaton, known: dict) -> dict[tuple
     return found
 
 
+def _often(times: float) -> float:
+    """How much a term counts that a text has several times: each further time adds less."""
+    return times if times <= 1 else 1 + math.log(times)
+
+
 @dataclass
 class ToxicityModel:
     """Terms, a weight for each as it is spelled and misspelled, and the sigmoid over their sum."""
@@ -160,47 +166,51 @@ class ToxicityModel:
         automaton, known = LexiconAutomaton(self.terms), {}
 
         def score(text: str) -> float:
-            total = sum(self.weights.get(k, 0.0) * min(v, 10.0) for k, v in term_hits(text, automaton, known).items())
+            total = sum(self.weights.get(k, 0.0) * _often(v) for k, v in term_hits(text, automaton, known).items())
             return float(1 / (1 + np.exp(-np.clip(self.slope * total + self.offset, -30, 30))))
         return score
 
 
-def learn_lexicon(sample: DataFrame, max_terms: int, min_share: float = 0.025, min_ratio: float = 6.0) -> list[str]:
+def learn_lexicon(sample: DataFrame, by_chance: float = 0.01, min_ratio: float = 6.0) -> list[str]:
     """Words and stems that mark toxic texts, each in its longest useful form.
 
-    They occur in ``min_share`` of the toxic texts, ``min_ratio`` times as often as
-    in others, by more than chance explains. A stem of 4 letters or more gives
-    way to a longer one that nearly all of its texts share.
+    Toxic texts have them ``min_ratio`` times as often as others. Among all stems tested, fewer
+    than ``by_chance`` are expected to look as telling without being so (Chernoff's
+    bound on the binomial tail). There is no least share of texts, so a language with few toxic texts gets its terms too.
+    A stem has 4 to 24 letters and gives way to a longer one that nearly all of its texts share.
     """
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}]{4,24})"), 1))
-    stems = F.transform(F.sequence(F.lit(4), F.length("word")), lambda n: F.substring("word", F.lit(1), n))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}]{4,})"), 1))
+    stems = F.transform(F.sequence(F.lit(4), F.least(F.lit(24), F.length("word"))), lambda n: F.substring("word", F.lit(1), n))
     toxic, clean = F.sum("label"), F.sum(1 - F.col("label"))
     totals = sample.agg(toxic, clean).first()
     if not totals[0] or not totals[1]:
         return []
     per_text = (sample.withColumn("row", F.monotonically_increasing_id()).select("row", "label", F.explode(words).alias("word"))
                 .select("row", "label", F.explode(stems).alias("stem")).distinct())
-    rows = (per_text.groupBy("stem").agg(toxic.alias("toxic"), clean.alias("clean"))
-            .withColumn("ratio", F.col("toxic") / totals[0] / ((F.col("clean") + 0.5) / totals[1]))
-            .where((F.col("toxic") >= max(4, min_share * totals[0])) & (F.col("ratio") >= min_ratio)
-                   & (F.log("ratio") >= 4 * F.sqrt(1 / F.col("toxic") + 1 / (F.col("clean") + 5))))
-            .orderBy(F.desc(F.col("toxic") / (F.col("clean") + 1)), "stem").limit(20 * max_terms).collect())
+    counted = written(per_text.groupBy("stem").agg(toxic.alias("toxic"), clean.alias("clean")), "stem-counts")
+    share = totals[0] / (totals[0] + totals[1])
+    texts_with = F.col("toxic") + F.col("clean")
+    surprise = (F.col("toxic") * F.log(F.col("toxic") / texts_with / share)
+                + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / texts_with / (1 - share))).otherwise(0.0))
+    rows = (counted.where((F.col("toxic") / totals[0] >= min_ratio * (F.col("clean") + 0.5) / totals[1])
+                          & (surprise >= math.log(max(counted.count(), 1) / by_chance)))
+            .orderBy(F.desc(F.col("toxic") / (F.col("clean") + 1)), "stem").collect())
     counts = {r.stem: r.toxic for r in rows}
     longer = {}
     for stem, n in counts.items():
         longer[stem[:-1]] = max(longer.get(stem[:-1], 0), n)
     kept = [s for s, n in counts.items() if longer.get(s, 0) < 0.9 * n]
     inside = set(kept)
-    return [s for s in kept if not any(s[:k] in inside for k in range(4, len(s)))][:max_terms]
+    return [s for s in kept if not any(s[:k] in inside for k in range(4, len(s)))]
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = 4000, max_terms: int = 300) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = 4000) -> ToxicityModel:
     """Learn lexicon and weights from ``rows_per_class`` labelled documents of each class at most.
 
     Without toxic or without other rows no term is known and every text scores low.
     """
     sample = training_texts(docs, labels, "toxic", rows_per_class)
-    terms = learn_lexicon(sample, max_terms)
+    terms = learn_lexicon(sample)
     if not terms:
         return ToxicityModel()
 
@@ -227,7 +237,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = 400
         clean, toxic = counts.get((term, 1), (0.5, 0.5))
         expected = 2 * np.exp(-weights[term, 0])
         weights[term, 1] = max(0.0, float(np.log((toxic + 1.5) / ((clean - 0.5) * toxic_per_clean + expected))))
-    totals = np.array([sum(weights[t, e] * min(v, 10.0) for t, e, v in zip(r.term, r.misspelled, r.times)) for r in rows])
+    totals = np.array([sum(weights[t, e] * _often(v) for t, e, v in zip(r.term, r.misspelled, r.times)) for r in rows])
     slope, offset = fit_sigmoid(totals, y, np.where(y == 1, 0.3, 1.0))
     return ToxicityModel(terms, weights, slope, offset)
 
