@@ -148,11 +148,6 @@ def term_hits(text: str, automaton: LexiconAutomaton, known: dict) -> dict[tuple
     return found
 
 
-def _often(times: float) -> float:
-    """How much a term counts that a text has several times: each further time adds less."""
-    return times if times <= 1 else 1 + math.log(times)
-
-
 @dataclass
 class ToxicityModel:
     """Terms, a weight for each as it is spelled and misspelled, and the sigmoid over their sum."""
@@ -166,7 +161,7 @@ class ToxicityModel:
         automaton, known = LexiconAutomaton(self.terms), {}
 
         def score(text: str) -> float:
-            total = sum(self.weights.get(k, 0.0) * _often(v) for k, v in term_hits(text, automaton, known).items())
+            total = sum(self.weights.get(k, 0.0) * v for k, v in term_hits(text, automaton, known).items())
             return float(1 / (1 + np.exp(-np.clip(self.slope * total + self.offset, -30, 30))))
         return score
 
@@ -237,8 +232,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = 400
         clean, toxic = counts.get((term, 1), (0.5, 0.5))
         expected = 2 * np.exp(-weights[term, 0])
         weights[term, 1] = max(0.0, float(np.log((toxic + 1.5) / ((clean - 0.5) * toxic_per_clean + expected))))
-    totals = np.array([sum(weights[t, e] * _often(v) for t, e, v in zip(r.term, r.misspelled, r.times)) for r in rows])
-    slope, offset = fit_sigmoid(totals, y, np.where(y == 1, 0.3, 1.0))
+    totals = np.array([sum(weights[t, e] * v for t, e, v in zip(r.term, r.misspelled, r.times)) for r in rows])
+    slope, offset = fit_sigmoid(totals, y, np.ones(len(y)))
     return ToxicityModel(terms, weights, slope, offset)
 
 
