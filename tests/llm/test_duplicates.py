@@ -148,6 +148,18 @@ def test_holders_of_a_passage_meet_when_others_have_its_parts(spark):
     assert [r["hub"] for r in got[4].removed] == [3]
 
 
+def test_edited_copies_meet_when_an_earlier_text_has_only_their_common_part(spark):
+    """Made-up texts: the first and the last have 42 of the passage's 60 words, the third has all but one word."""
+    rng = random.Random(11)
+    passage = words(rng, 60)
+    parts = [passage[:42], passage, passage[:42] + ["changed"] + passage[43:], passage[:42]]
+    rows = [(n, " ".join([*words(rng, 20), *part, *words(rng, 20)])) for n, part in enumerate(parts, 1)]
+    got = {r.doc_id: r for r in remove_repeated_passages(frame(spark, rows)).collect()}
+    assert [len(got[n].text.split()) for n in (1, 2, 3, 4)] == [82, 100, 40, 82]
+    assert [(r["hub"], r["words"]) for r in got[3].removed] == [(2, 60)]
+    assert [got[n].cluster_id for n in (1, 2, 3, 4)] == [None, 2, 2, None]
+
+
 def test_edited_passage_is_found_though_its_phrases_occur_elsewhere():
     rng = random.Random(9)
     passage = words(rng, 80)

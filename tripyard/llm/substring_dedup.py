@@ -9,6 +9,10 @@ first document that has it, and what they repeat from there is removed.
 The first document with a key may have only a part of a passage. So where keys
 repeat, every run of words as long as the shortest passage is looked up as well,
 and documents are also compared with the first one that has the whole run.
+
+An edited passage may still have no whole run in common with any first document.
+So the documents around a repeated key that do not all repeat that place from the
+same document are compared with each other as well.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,6 +22,7 @@ import pandas as pd
 import pyarrow as pa
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tripyard.llm.tables import map_texts, read_documents, texts, written
 from tripyard.llm.words import as_bytes, mix, windows, word_hashes, word_spans
@@ -195,12 +200,54 @@ def _whole_runs(min_words: int, size: int):
     return run
 
 
+def _sources(size: int, arrow: pa.DataType):
+    """(doc_id, key, source) for each key in ``repeated``: the first document from which the text repeats
+    the key's stretch, or the document itself where it repeats it from none."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 200):
+                docs, found, sources = [], [], []
+                for doc_id, text, repeated, spans in zip(*(batch.slice(at, 200).column(n) for n in (
+                        "doc_id", "text", "repeated", "spans"))):
+                    data = as_bytes(text.as_py(), lower=True)
+                    starts, ends = word_spans(data)
+                    keys = stretch_keys(word_hashes(data, starts, ends), size)
+                    names, source = [doc_id.as_py()], np.zeros(len(keys), int)
+                    for span in sorted(spans.as_py() or [], key=lambda s: s["hub"], reverse=True):
+                        first, last = np.searchsorted(starts, span["start"]), np.searchsorted(ends, span["end"])
+                        source[first:max(first, last + 2 - size)] = len(names)
+                        names.append(span["hub"])
+                    known = np.isin(keys, repeated.values.to_numpy().view(np.uint64))
+                    for number in np.unique(source[known]):
+                        here = np.unique(keys[known & (source == number)])
+                        found.append(here)
+                        docs += [doc_id.as_py()] * len(here)
+                        sources += [names[number]] * len(here)
+                keys = np.concatenate(found or [np.empty(0, np.uint64)]).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(docs, arrow), pa.array(keys), pa.array(sources, arrow)],
+                                                 ["doc_id", "key", "source"])
+    return run
+
+
 def _with_first(keyed: DataFrame) -> DataFrame:
     """(doc_id, key, hub) for keys of several documents; hub is the first of them."""
     hubs = keyed.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last")
     return keyed.join(hubs.drop("last"), "key")
 
 
+def _passages(docs: DataFrame, pairs: DataFrame, min_words: int, similarity: float, unit_rows: int) -> DataFrame:
+    """What the documents of each pair (doc_id, hub) repeat from its hub."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    # a document that many repeat from is sent to as many units as its followers need
+    blocks = pairs.groupBy("hub").agg(F.ceil(F.count("*") / unit_rows).cast("int").alias("blocks"))
+    followers = (pairs.join(blocks, "hub")
+                 .select("doc_id", "hub", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int").alias("block")))
+    leaders = blocks.select(F.col("hub").alias("doc_id"), "hub",
+                            F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    return (followers.unionByName(leaders).join(docs, "doc_id").groupBy("hub", "block")
+            .applyInArrow(_compare(min_words, similarity), f"doc_id {kind}, hub {kind}, start long, end long, words long"))
+
+
 def repeated_passages(docs: DataFrame, min_words: int, similarity: float, unit_rows: int) -> DataFrame:
     """(doc_id, hub, start, end, words): byte ranges of a document that repeat a passage of an earlier one."""
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -213,14 +260,17 @@ def repeated_passages(docs: DataFrame, min_words: int, similarity: float, unit_r
                    .mapInArrow(_whole_runs(min_words, size), f"doc_id {kind}, key long"), "whole-runs")
     pairs = written(shared.select("doc_id", F.explode("hubs").alias("hub"))
                     .unionByName(_with_first(runs).select("doc_id", "hub")).where("doc_id != hub").distinct(), "passage-pairs")
-    # a document that many repeat from is sent to as many units as its followers need
-    blocks = pairs.groupBy("hub").agg(F.ceil(F.count("*") / unit_rows).cast("int").alias("blocks"))
-    followers = (pairs.join(blocks, "hub")
-                 .select("doc_id", "hub", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int").alias("block")))
-    leaders = blocks.select(F.col("hub").alias("doc_id"), "hub",
-                            F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    return (followers.unionByName(leaders).join(docs, "doc_id").groupBy("hub", "block")
-            .applyInArrow(_compare(min_words, similarity), f"doc_id {kind}, hub {kind}, start long, end long, words long"))
+    found = written(_passages(docs, pairs, min_words, similarity, unit_rows), "first-passages")
+
+    spans = found.groupBy("doc_id").agg(F.collect_list(F.struct("hub", "start", "end")).alias("spans"))
+    sources = written(docs.join(shared.select("doc_id", "repeated"), "doc_id").join(spans, "doc_id", "left").mapInArrow(
+        _sources(size, to_arrow_type(docs.schema["doc_id"].dataType)), f"doc_id {kind}, key long, source {kind}"), "stretch-sources")
+    unsettled = sources.join(sources.groupBy("key").agg(F.min("source").alias("least"), F.max("source").alias("most"))
+                             .where("least < most").select("key"), "key")
+    others = unsettled.select("key", F.col("doc_id").alias("hub"), F.col("source").alias("hub_source"))
+    more = written(unsettled.join(others, "key").where("hub < doc_id AND source != hub_source").select("doc_id", "hub").distinct()
+                   .join(pairs, ["doc_id", "hub"], "left_anti"), "more-pairs")
+    return found.unionByName(_passages(docs, more, min_words, similarity, unit_rows))
 
 
 def _cut(text: pd.Series, removed: pd.Series) -> pd.Series:
