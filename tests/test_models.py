@@ -28,6 +28,24 @@ def test_classifier_ranks_and_calibrates(build, scratch):
     assert joined.where("p_member < 0 OR p_member > 1").count() == 0
 
 
+def test_classifier_computes_its_trips_once(spark):
+    """Made-up trips: members ride in the morning; every computed row is counted."""
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    trips = spark.range(400, numPartitions=1).selectExpr(
+        "cast(id as string) ride_id", "timestamp_ntz'2024-05-20 00:00:00' + make_dt_interval(cast(id % 20 as int)) started_at",
+        "if(id % 3 = 0, 'casual', 'member') member_casual", "if(id % 3 = 0, 17, 8) start_hour", "1 weekday_num",
+        "'classic_bike' rideable_type", "cast(id % 5 as string) start_station_id", "'7' end_station_id", "10.0D trip_duration_min")
+    scores = classifier.rider_type_classifier(trips.mapInArrow(count, trips.schema))
+    assert scores.where("p_member BETWEEN 0 AND 1").count() == trips.where("started_at >= timestamp_ntz'2024-06-01 00:00:00'").count()
+    assert computed.value == 400
+
+
 def test_forecast_is_the_mean_of_each_weekly_slot(build):
     fc = forecast.station_demand_forecast(build.fact)
     stations = build.fact.where("start_station_id != '-1'").select("start_station_id").distinct().count()

@@ -4,7 +4,8 @@ Features are the start hour and weekday, the valid duration (with a flag when
 it is missing), the bike type, the start and end stations and whether the trip
 returns to its start. Categorical features are indexed and one-hot encoded,
 unseen values fall into their own bucket, and the fitted pipeline is saved so
-later trips can be scored with the same model. Training, encoding and scoring
+later trips can be scored with the same model. The columns it needs are written
+once, since training reads them many times. Training, encoding and scoring
 all run in the JVM on distributed data.
 """
 
@@ -16,7 +17,11 @@ from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAsse
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, functions as F
 
+from tripyard.operators.lookup import scratch_folder
+
 LABELS = ("member", "casual")
+_COLUMNS = ["ride_id", "started_at", "member_casual", "start_hour", "weekday_num", "rideable_type",
+            "start_station_id", "end_station_id", "trip_duration_min"]
 _CATEGORICAL = ["start_hour_s", "weekday_s", "rideable_type_s", "start_station_id", "end_station_id"]
 
 
@@ -35,7 +40,7 @@ def _features(trips: DataFrame) -> DataFrame:
 
 
 def _pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in _CATEGORICAL]
+    indexer = StringIndexer(inputCols=_CATEGORICAL, outputCols=[f"{c}_i" for c in _CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_i" for c in _CATEGORICAL],
                             outputCols=[f"{c}_v" for c in _CATEGORICAL], handleInvalid="keep")
     imputer = Imputer(inputCols=["duration"], outputCols=["duration_f"], strategy="median")
@@ -43,7 +48,7 @@ def _pipeline() -> Pipeline:
                                 outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0,
                             maxIter=25)
-    return Pipeline(stages=indexers + [encoder, imputer, assembler, lr])
+    return Pipeline(stages=[indexer, encoder, imputer, assembler, lr])
 
 
 def train_rider_type_model(trips: DataFrame, before: dt.datetime, model_path: str | None = None) -> PipelineModel:
@@ -65,6 +70,9 @@ def rider_type_classifier(trips: DataFrame, model_path: str | None = None,
                           score_from: dt.datetime = dt.datetime(2024, 6, 1),
                           score_until: dt.datetime = dt.datetime(2024, 7, 1)) -> DataFrame:
     """Train on trips before ``score_from`` and score those starting in [score_from, score_until)."""
+    path = f"{scratch_folder(trips.sparkSession, 'classifier-trips')}/trips"
+    trips.select(*_COLUMNS).write.parquet(path)
+    trips = trips.sparkSession.read.parquet(path)
     model = train_rider_type_model(trips, score_from, model_path)
     window = (F.col("started_at") >= F.lit(score_from.isoformat(sep=" ")).cast("timestamp_ntz")) & (
         F.col("started_at") < F.lit(score_until.isoformat(sep=" ")).cast("timestamp_ntz"))
