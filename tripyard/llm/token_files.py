@@ -19,6 +19,7 @@ import uuid
 import zlib
 
 from collections.abc import Iterator
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,29 +41,50 @@ class WordTokenizer:
     Such a tokenizer treats the stretches between them one by one, so each
     distinct stretch is encoded once and looked up from then on. Signs after a
     letter are looked up apart from the word, and ASCII words in lower case, which leaves about half as
-    many distinct ones.
+    many distinct ones. Stretches of nothing but the letters a-z go straight to the tokenizer's model if its other
+    steps leave such letters as they are; those steps take most of the time of a short word.
     """
 
     SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # not the apostrophe, which tokens join to letters
 
     def __init__(self, path: str, max_words: int = 250_000):
         self.tokenizer, self.max_words = Tokenizer.from_file(path), max_words
+        self.model, self.letters_stay = self.tokenizer.model, self._letters_stay()
         self.known, self.parts, self.older = {"": b""}, {"": b""}, {}
 
+    def _letters_stay(self) -> bool:
+        """Whether a word of the letters a-z reaches the model whole and unchanged."""
+        letters, steps = "abcdefghijklmnopqrstuvwxyz", self.tokenizer
+        normal = steps.normalizer.normalize_str(letters) if steps.normalizer else letters
+        split = steps.pre_tokenizer.pre_tokenize_str(normal) if steps.pre_tokenizer else [(normal, None)]
+        return [part for part, _ in split] == [letters]
+
     def _parts(self, word: str) -> tuple[str, str]:
         stem = word.rstrip(self.SIGNS)
         if not stem[-1:].lower().isalpha():  # some letters turn into a letter and a mark
-            stem = word
+            return word.lower() if word.isascii() else word, ""
         return (stem.lower() if stem.isascii() else stem), word[len(stem):]
 
+    def _encode_letters(self, stems: list[str]) -> None:
+        tokenize = self.model.tokenize
+        found = [[token.id for token in tokenize(stem)] for stem in stems]
+        data = np.fromiter(chain.from_iterable(found), "<u4").tobytes()
+        ends = [4 * end for end in accumulate(map(len, found))]
+        self.parts.update((stem, data[a:b]) for stem, a, b in zip(stems, [0, *ends], ends))
+
     def encode(self, text: str) -> bytes:
         """Token IDs of a text as little-endian unsigned 32-bit integers."""
-        words, known, parts, older = text.replace("\n", " ").split(" "), self.known, self.parts, self.older
-        new = {w: self._parts(w) for w in words if w not in known}
+        known, parts, older = self.known, self.parts, self.older
+        words = (text.lower() if text.isascii() else text).replace("\n", " ").split(" ")
+        new = set(words).difference(known)
         if new:
-            missing = {p for pair in new.values() for p in pair if p not in parts}
+            new = dict(zip(new, map(self._parts, new)))
+            missing = set(chain.from_iterable(new.values())).difference(parts)
             parts.update((p, older[p]) for p in missing if p in older)
             missing = [p for p in missing if p not in older]
+            if self.letters_stay:
+                self._encode_letters([p for p in missing if p.isascii() and p.isalpha()])
+                missing = [p for p in missing if p not in parts]
             for at in range(0, len(missing), 1000):
                 some = missing[at:at + 1000]
                 found = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
