@@ -11,8 +11,10 @@ repeat, every run of words as long as the shortest passage is looked up as well,
 and documents are also compared with the first one that has the whole run.
 
 An edited passage may still have no whole run in common with any first document.
-So the documents around a repeated key that do not all repeat that place from the
-same document are compared with each other as well.
+So a document that has a repeated key, but repeats that place from no first document,
+is compared with the others that have it as well. Only places count where others have as many
+words around the key as the shortest passage: a common phrase between words of
+one's own cannot be part of a passage.
 """
 
 from collections.abc import Callable, Iterator
@@ -29,6 +31,8 @@ from tripyard.llm.words import as_bytes, mix, windows, word_hashes, word_spans
 from tripyard.operators.components import connected_components
 
 SHINGLE = 5
+FIRST_TURNS = 3  # how often texts are compared with the first of them before all pairs are
+GAP = 3  # most words in a row that a passage may have of its own
 
 
 def common_run(min_words: int, similarity: float) -> int:
@@ -139,7 +143,7 @@ def repeated_spans(own: Words, other: Words, min_words: int, similarity: float)
     for k in range(SHINGLE):
         covered[k:k + len(present)] |= present
     exact, spans = _runs(_shared_words(own.hashes, other.hashes, min_words), 0), []
-    for start, end in _runs(covered, 3):
+    for start, end in _runs(covered, GAP):
         if end - start < min_words:
             continue
         stop = end - SHINGLE + 1
@@ -200,33 +204,71 @@ def _whole_runs(min_words: int, size: int):
     return run
 
 
-def _sources(size: int, arrow: pa.DataType):
-    """(doc_id, key, source) for each key in ``repeated``: the first document from which the text repeats
-    the key's stretch, or the document itself where it repeats it from none."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                docs, found, sources = [], [], []
-                for doc_id, text, repeated, spans in zip(*(batch.slice(at, 200).column(n) for n in (
-                        "doc_id", "text", "repeated", "spans"))):
-                    data = as_bytes(text.as_py(), lower=True)
-                    starts, ends = word_spans(data)
-                    keys = stretch_keys(word_hashes(data, starts, ends), size)
-                    names, source = [doc_id.as_py()], np.zeros(len(keys), int)
-                    for span in sorted(spans.as_py() or [], key=lambda s: s["hub"], reverse=True):
-                        first, last = np.searchsorted(starts, span["start"]), np.searchsorted(ends, span["end"])
-                        source[first:max(first, last + 2 - size)] = len(names)
-                        names.append(span["hub"])
-                    known = np.isin(keys, repeated.values.to_numpy().view(np.uint64))
-                    for number in np.unique(source[known]):
-                        here = np.unique(keys[known & (source == number)])
-                        found.append(here)
-                        docs += [doc_id.as_py()] * len(here)
-                        sources += [names[number]] * len(here)
-                keys = np.concatenate(found or [np.empty(0, np.uint64)]).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(docs, arrow), pa.array(keys), pa.array(sources, arrow)],
-                                                 ["doc_id", "key", "source"])
-    return run
+def _known(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple]:
+    """For each text its row, word starts and ends, word hashes, stretch keys and which of these are in ``repeated``."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            data = as_bytes(batch.column("text")[row].as_py(), lower=True)
+            starts, ends = word_spans(data)
+            hashes = word_hashes(data, starts, ends)
+            keys = stretch_keys(hashes, size)
+            known = np.isin(keys, batch.column("repeated")[row].values.to_numpy().view(np.uint64))
+            yield {n: batch.column(n)[row] for n in batch.schema.names if n != "text"}, starts, ends, hashes, keys, known
+
+
+def _rows(groups: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The rows of 200 groups at a time; a group has arrays for some columns and one value for the others."""
+    def batch() -> pa.RecordBatch:
+        at = pa.array(np.repeat(np.arange(len(kept)), [len(g[1]) for g in kept]))
+        return pa.RecordBatch.from_arrays([
+            pa.array(np.concatenate(c).view(np.int64)) if isinstance(c[0], np.ndarray) else pa.array(c, kind).take(at)
+            for c, kind in zip(zip(*kept), schema.types)], schema=schema)
+    kept = []
+    for group in groups:
+        kept.append(group)
+        if len(kept) == 200:
+            yield batch()
+            kept = []
+    if kept:
+        yield batch()
+
+
+def _surroundings(size: int, min_words: int, schema: pa.Schema):
+    """(doc_id, shingle) of the words that a passage of ``min_words`` with one of the ``repeated`` stretches can have."""
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for row, _, _, hashes, keys, known in _known(batches, size):
+            edges = np.zeros(len(hashes) + 1, int)
+            at = np.flatnonzero(known)
+            np.add.at(edges, np.maximum(at - min_words, 0), 1)
+            np.add.at(edges, np.minimum(at + size + min_words, len(hashes)), -1)
+            shingles = windows(hashes, SHINGLE)
+            yield row["doc_id"].as_py(), np.unique(shingles[np.cumsum(edges)[:len(shingles)] > 0])
+    return lambda batches: _rows(found(batches), schema)
+
+
+def _sources(size: int, min_words: int, schema: pa.Schema):
+    """(doc_id, key, source) for each key in ``repeated`` whose stretch others have with enough words around it.
+
+    ``common`` has the shingles that others have as well. The source is the first document from which the
+    text repeats the stretch, or the document itself where it repeats it from none.
+    """
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for row, starts, ends, hashes, keys, known in _known(batches, size):
+            shared = np.isin(windows(hashes, SHINGLE), row["common"].values.to_numpy().view(np.uint64))
+            covered, wide = np.zeros(len(hashes), bool), np.zeros(len(hashes), bool)
+            for k in range(SHINGLE):
+                covered[k:k + len(shared)] |= shared
+            for start, end in _runs(covered, GAP):
+                wide[start:end] = end - start >= min_words
+            known &= _widen(shared, size - SHINGLE + 1, np.logical_and) & wide[:len(keys)]
+            names, source = [row["doc_id"].as_py()], np.zeros(len(keys), int)
+            for span in sorted(row["spans"].as_py() or [], key=lambda s: s["hub"], reverse=True):
+                first, last = np.searchsorted(starts, span["start"]), np.searchsorted(ends, span["end"])
+                source[first:max(first, last + 2 - size)] = len(names)
+                names.append(span["hub"])
+            for number in np.unique(source[known]):
+                yield names[0], np.unique(keys[known & (source == number)]), names[number]
+    return lambda batches: _rows(found(batches), schema)
 
 
 def _with_first(keyed: DataFrame) -> DataFrame:
@@ -248,6 +290,19 @@ def _passages(docs: DataFrame, pairs: DataFrame, min_words: int, similarity: flo
             .applyInArrow(_compare(min_words, similarity), f"doc_id {kind}, hub {kind}, start long, end long, words long"))
 
 
+def _stretch_sources(docs: DataFrame, repeated: DataFrame, found: DataFrame, min_words: int, size: int) -> DataFrame:
+    """(doc_id, key, source) for the stretches in ``repeated`` that can be part of a passage of several of its documents."""
+    id_type = docs.schema["doc_id"].dataType
+    kind, arrow = id_type.simpleString(), to_arrow_type(id_type)
+    around = written(docs.join(repeated, "doc_id").mapInArrow(
+        _surroundings(size, min_words, pa.schema([("doc_id", arrow), ("key", pa.int64())])), f"doc_id {kind}, key long"), "surroundings")
+    common = _with_first(around).groupBy("doc_id").agg(F.collect_list("key").alias("common"))
+    spans = found.groupBy("doc_id").agg(F.collect_list(F.struct("hub", "start", "end")).alias("spans"))
+    return written(docs.join(repeated.join(common, "doc_id").join(spans, "doc_id", "left"), "doc_id").mapInArrow(
+        _sources(size, min_words, pa.schema([("doc_id", arrow), ("key", pa.int64()), ("source", arrow)])),
+        f"doc_id {kind}, key long, source {kind}"), "stretch-sources")
+
+
 def repeated_passages(docs: DataFrame, min_words: int, similarity: float, unit_rows: int) -> DataFrame:
     """(doc_id, hub, start, end, words): byte ranges of a document that repeat a passage of an earlier one."""
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -262,15 +317,25 @@ def repeated_passages(docs: DataFrame, min_words: int, similarity: float, unit_r
                     .unionByName(_with_first(runs).select("doc_id", "hub")).where("doc_id != hub").distinct(), "passage-pairs")
     found = written(_passages(docs, pairs, min_words, similarity, unit_rows), "first-passages")
 
-    spans = found.groupBy("doc_id").agg(F.collect_list(F.struct("hub", "start", "end")).alias("spans"))
-    sources = written(docs.join(shared.select("doc_id", "repeated"), "doc_id").join(spans, "doc_id", "left").mapInArrow(
-        _sources(size, to_arrow_type(docs.schema["doc_id"].dataType)), f"doc_id {kind}, key long, source {kind}"), "stretch-sources")
-    unsettled = sources.join(sources.groupBy("key").agg(F.min("source").alias("least"), F.max("source").alias("most"))
-                             .where("least < most").select("key"), "key")
-    others = unsettled.select("key", F.col("doc_id").alias("hub"), F.col("source").alias("hub_source"))
-    more = written(unsettled.join(others, "key").where("hub < doc_id AND source != hub_source").select("doc_id", "hub").distinct()
-                   .join(pairs, ["doc_id", "hub"], "left_anti"), "more-pairs")
-    return found.unionByName(_passages(docs, more, min_words, similarity, unit_rows))
+    # What a text repeats from nowhere is compared with where it stands elsewhere. Most texts that have it of their own are
+    # like the first of them, so they are compared with that one, again and again, before the rest is compared pair by pair.
+    sources = _stretch_sources(docs, shared.select("doc_id", "repeated"), found, min_words, size)
+    others = sources.where("source != doc_id").groupBy("key", "source").agg(F.min("doc_id").alias("hub")).select("key", "hub")
+    own = sources.where("source = doc_id").select("key", "doc_id")
+    for turn in range(FIRST_TURNS + 1):
+        firsts = own.groupBy("key").agg(F.min("doc_id").alias("hub"))
+        hubs = firsts if turn < FIRST_TURNS else own.withColumnRenamed("doc_id", "hub")
+        if turn == 1:  # of the texts that repeat it from the same document, the first
+            hubs = hubs.unionByName(others)
+        new = written(own.join(hubs, "key").where("hub < doc_id").select("doc_id", "hub").distinct()
+                      .join(pairs, ["doc_id", "hub"], "left_anti"), "more-pairs")
+        more = written(_passages(docs, new, min_words, similarity, unit_rows), "more-passages")
+        found, pairs = found.unionByName(more), pairs.unionByName(new)
+        if turn < FIRST_TURNS:
+            left = own if turn == 0 else own.join(firsts.withColumnRenamed("hub", "doc_id"), ["key", "doc_id"], "left_anti")
+            left = written(left.groupBy("doc_id").agg(F.collect_list("key").alias("repeated")), "unrepeated-stretches")
+            own = _stretch_sources(docs, left, found, min_words, size).where("source = doc_id").select("key", "doc_id")
+    return found
 
 
 def _cut(text: pd.Series, removed: pd.Series) -> pd.Series:
