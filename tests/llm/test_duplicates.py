@@ -8,6 +8,7 @@ from itertools import combinations
 
 import numpy as np
 
+from tripyard.llm import substring_dedup
 from tripyard.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from tripyard.llm.near_dedup import (
     allowed_differences, chunk_keys, drop_near_duplicates, near_duplicates, signature_layout,
@@ -160,6 +161,16 @@ def test_edited_copies_meet_when_an_earlier_text_has_only_their_common_part(spar
     assert [got[n].cluster_id for n in (1, 2, 3, 4)] == [None, 2, 2, None]
 
 
+def test_a_common_phrase_does_not_bring_all_its_texts_together(spark, monkeypatch):
+    """Made-up texts that have 40 words in common, too few for a passage, are compared with the first of them only."""
+    rng, pairs, passages = random.Random(12), [], substring_dedup._passages
+    monkeypatch.setattr(substring_dedup, "_passages", lambda docs, new, *rest: pairs.append(new.count()) or passages(docs, new, *rest))
+    phrase = words(rng, 40)
+    rows = [(n, " ".join([*words(rng, 60), *phrase, *words(rng, 60)])) for n in range(60)]
+    assert all(r.removed is None for r in remove_repeated_passages(frame(spark, rows)).collect())
+    assert sum(pairs) == 59
+
+
 def test_edited_passage_is_found_though_its_phrases_occur_elsewhere():
     rng = random.Random(9)
     passage = words(rng, 80)
