@@ -73,6 +73,17 @@ def test_token_files_hold_every_document_in_order(spark):
     assert reader.ids(3, 9).tolist() == everything[3:9].tolist()
 
 
+def test_latin_words_take_the_short_way_and_keep_their_ids():
+    """Made-up words of Latin letters, signs, digits and letters that change when made small."""
+    rng, tokenizer, words = random.Random(5), Tokenizer.from_file(WORDS), token_files.WordTokenizer(WORDS)
+    texts = ["".join(rng.choices("aeÀéßÿŸİıſµªº'.,-ΣσςÅ\u030a \n19", k=rng.randrange(40))) for _ in range(3000)]
+    for text in texts:
+        assert np.frombuffer(words.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    short = token_files.WordTokenizer(WORDS)
+    short.tokenizer = None  # only the model is left
+    assert np.frombuffer(short.encode("Élan über façade"), "<u4").tolist() == tokenizer.encode("Élan über façade", add_special_tokens=False).ids
+
+
 def test_no_documents_give_no_files(spark):
     manifest = token_files.write_token_files(documents(spark).limit(0), WORDS, new_folder(spark, "tokens"))
     assert token_files.read_token_files(manifest).count() == 0

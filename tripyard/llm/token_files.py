@@ -18,8 +18,8 @@ import os
 import uuid
 import zlib
 
-from collections.abc import Iterator
-from itertools import accumulate, chain
+from collections.abc import Callable, Iterator
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -35,68 +35,76 @@ MAGIC = b"TKPLANE1"
 CHUNK_IDS = 65_536
 
 
+def _is_western(text: str) -> bool:
+    """Whether a text has only characters of Latin-1, whose small letters do not depend on what stands beside them."""
+    try:
+        return text.isascii() or bool(text.encode("latin-1"))
+    except UnicodeEncodeError:
+        return False
+
+
+class Remembered(dict):
+    """Values by key, made when first asked for."""
+
+    def __init__(self, make: Callable[[str], bytes]):
+        self.make, self[""] = make, b""
+
+    def __missing__(self, key: str) -> bytes:
+        value = self[key] = self.make(key)
+        return value
+
+
 class WordTokenizer:
     """Encodes texts by a tokenizer file whose tokens never span spaces or line breaks, ignore case and part letters from signs.
 
     Such a tokenizer treats the stretches between them one by one, so each
     distinct stretch is encoded once and looked up from then on. Signs after a
     letter are looked up apart from the word, and ASCII words in lower case, which leaves about half as
-    many distinct ones. Stretches of nothing but the letters a-z go straight to the tokenizer's model if its other
-    steps leave such letters as they are; those steps take most of the time of a short word.
+    many distinct ones. Stretches of nothing but Latin letters go straight to the tokenizer's model, each letter as its
+    other steps hand it on; those steps take most of the time of a short word.
     """
 
     SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # not the apostrophe, which tokens join to letters
 
     def __init__(self, path: str, max_words: int = 250_000):
         self.tokenizer, self.max_words = Tokenizer.from_file(path), max_words
-        self.model, self.letters_stay = self.tokenizer.model, self._letters_stay()
-        self.known, self.parts, self.older = {"": b""}, {"": b""}, {}
-
-    def _letters_stay(self) -> bool:
-        """Whether a word of the letters a-z reaches the model whole and unchanged."""
-        letters, steps = "abcdefghijklmnopqrstuvwxyz", self.tokenizer
-        normal = steps.normalizer.normalize_str(letters) if steps.normalizer else letters
-        split = steps.pre_tokenizer.pre_tokenize_str(normal) if steps.pre_tokenizer else [(normal, None)]
-        return [part for part, _ in split] == [letters]
-
-    def _parts(self, word: str) -> tuple[str, str]:
+        self.model, self.letters = self.tokenizer.model, self._letters()
+        self.small = str.maketrans(self.letters)
+        self.known, self.parts, self.older = Remembered(self._word), Remembered(self._part), {}
+
+    def _letters(self) -> dict[str, str]:
+        """What the model gets for each small Latin letter; empty if words of these letters do not reach it whole."""
+        def handed_on(word: str) -> list[str]:
+            normal = self.tokenizer.normalizer.normalize_str(word) if self.tokenizer.normalizer else word
+            split = self.tokenizer.pre_tokenizer
+            return [part for part, _ in split.pre_tokenize_str(normal)] if split else [normal]
+        letters = [c for c in map(chr, range(0x180)) if c.isalpha() and c == c.lower()]
+        found = {c: "".join(handed_on(c)) for c in letters}
+        return found if handed_on("".join(letters)) == ["".join(found.values())] else {}
+
+    def _word(self, word: str) -> bytes:
         stem = word.rstrip(self.SIGNS)
-        if not stem[-1:].lower().isalpha():  # some letters turn into a letter and a mark
-            return word.lower() if word.isascii() else word, ""
-        return (stem.lower() if stem.isascii() else stem), word[len(stem):]
-
-    def _encode_letters(self, stems: list[str]) -> None:
-        tokenize = self.model.tokenize
-        found = [[token.id for token in tokenize(stem)] for stem in stems]
-        data = np.fromiter(chain.from_iterable(found), "<u4").tobytes()
-        ends = [4 * end for end in accumulate(map(len, found))]
-        self.parts.update((stem, data[a:b]) for stem, a, b in zip(stems, [0, *ends], ends))
+        if stem[-1:].lower().isalpha():
+            return self.parts[stem.lower() if stem.isascii() else stem] + self.parts[word[len(stem):]]
+        return self.parts[word.lower() if word.isascii() else word]  # some letters turn into a letter and a mark
+
+    def _part(self, part: str) -> bytes:
+        if part in self.older:
+            return self.older[part]
+        if self.letters.keys() >= set(part):
+            ids = [token.id for token in self.model.tokenize(part if part.isascii() else part.translate(self.small))]
+        else:
+            ids = self.tokenizer.encode([part], is_pretokenized=True, add_special_tokens=False).ids
+        return pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         """Token IDs of a text as little-endian unsigned 32-bit integers."""
-        known, parts, older = self.known, self.parts, self.older
-        words = (text.lower() if text.isascii() else text).replace("\n", " ").split(" ")
-        new = set(words).difference(known)
-        if new:
-            new = dict(zip(new, map(self._parts, new)))
-            missing = set(chain.from_iterable(new.values())).difference(parts)
-            parts.update((p, older[p]) for p in missing if p in older)
-            missing = [p for p in missing if p not in older]
-            if self.letters_stay:
-                self._encode_letters([p for p in missing if p.isascii() and p.isalpha()])
-                missing = [p for p in missing if p not in parts]
-            for at in range(0, len(missing), 1000):
-                some = missing[at:at + 1000]
-                found = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-                ids = np.array(found.ids, "<u4").tobytes()
-                ends = np.searchsorted(np.array(found.word_ids, int), np.arange(len(some)), "right") * 4
-                parts.update(zip(some, (ids[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist()))))
-            known.update((w, parts[stem] + parts[signs]) for w, (stem, signs) in new.items())
-        data = b"".join(map(known.__getitem__, words))
-        if len(known) > self.max_words:
-            self.known = {"": b""}
-        if len(parts) > self.max_words:  # what is in use moves over from the older half
-            self.older, self.parts = parts, {"": b""}
+        words = (text.lower() if _is_western(text) else text).replace("\n", " ").split(" ")
+        data = b"".join(map(self.known.__getitem__, words))
+        if len(self.known) > self.max_words:
+            self.known = Remembered(self._word)
+        if len(self.parts) > self.max_words:  # what is in use moves over from the older half
+            self.older, self.parts = self.parts, Remembered(self._part)
         return data
 
 
