@@ -1,6 +1,7 @@
 """Duplicate operators against brute force on made-up texts."""
 
 import hashlib
+import os
 import random
 import re
 
@@ -14,6 +15,7 @@ from tripyard.llm.near_dedup import (
     allowed_differences, chunk_keys, drop_near_duplicates, near_duplicates, signature_layout,
 )
 from tripyard.llm.substring_dedup import Words, remove_repeated_passages, repeated_spans
+from tripyard.operators import checkpoint_folder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -171,6 +173,17 @@ def test_a_common_phrase_does_not_bring_all_its_texts_together(spark, monkeypatc
     assert sum(pairs) == 59
 
 
+def test_tables_of_single_words_and_stretches_do_not_stay(spark):
+    """Made-up texts that share a passage; what only one step reads is gone after it."""
+    rng, folder = random.Random(14), checkpoint_folder(spark).removeprefix("file:")
+    passage, before = words(rng, 60), set(os.listdir(folder))
+    rows = [(n, " ".join([*words(rng, 40), *passage, *words(rng, 40)])) for n in range(3)]
+    assert [r.removed is None for r in remove_repeated_passages(frame(spark, rows)).orderBy("doc_id").collect()] == [True, False, False]
+    left = {name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before}
+    assert "shared-stretches" in left
+    assert not left & {"stretch-keys", "whole-runs", "surroundings", "common-shingles"}
+
+
 def test_edited_passage_is_found_though_its_phrases_occur_elsewhere():
     rng = random.Random(9)
     passage = words(rng, 80)

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from tripyard.llm.tables import map_texts, read_documents, texts, written
+from tripyard.llm.tables import map_texts, passing, read_documents, texts, written
 from tripyard.llm.words import as_bytes, mix, windows, word_hashes, word_spans
 from tripyard.operators.components import connected_components
 
@@ -294,9 +294,12 @@ def _stretch_sources(docs: DataFrame, repeated: DataFrame, found: DataFrame, min
     """(doc_id, key, source) for the stretches in ``repeated`` that can be part of a passage of several of its documents."""
     id_type = docs.schema["doc_id"].dataType
     kind, arrow = id_type.simpleString(), to_arrow_type(id_type)
-    around = written(docs.join(repeated, "doc_id").mapInArrow(
-        _surroundings(size, min_words, pa.schema([("doc_id", arrow), ("key", pa.int64())])), f"doc_id {kind}, key long"), "surroundings")
-    common = _with_first(around).groupBy("doc_id").agg(F.collect_list("key").alias("common"))
+    around = docs.join(repeated, "doc_id").mapInArrow(
+        _surroundings(size, min_words, pa.schema([("doc_id", arrow), ("key", pa.int64())])), f"doc_id {kind}, key long")
+    # step by step, so that the shuffles of shingles and of texts do not fill the disks together
+    with passing(around, "surroundings") as around:
+        with passing(around.groupBy("key").count().where("count > 1").select("key"), "common-shingles") as several:
+            common = written(around.join(several, "key").groupBy("doc_id").agg(F.collect_list("key").alias("common")), "shared-surroundings")
     spans = found.groupBy("doc_id").agg(F.collect_list(F.struct("hub", "start", "end")).alias("spans"))
     return written(docs.join(repeated.join(common, "doc_id").join(spans, "doc_id", "left"), "doc_id").mapInArrow(
         _sources(size, min_words, pa.schema([("doc_id", arrow), ("key", pa.int64()), ("source", arrow)])),
@@ -307,14 +310,14 @@ def repeated_passages(docs: DataFrame, min_words: int, similarity: float, unit_r
     """(doc_id, hub, start, end, words): byte ranges of a document that repeat a passage of an earlier one."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     size = common_run(min_words, similarity)
-    keyed = written(map_texts(docs, lambda: lambda text: (np.unique(stretch_keys(hashes_of(text), size)).view(np.int64),),
-                              "keys array<long>"), "stretch-keys").select("doc_id", F.explode("keys").alias("key"))
-    shared = written(_with_first(keyed).groupBy("doc_id").agg(
-        F.collect_list("key").alias("repeated"), F.collect_set("hub").alias("hubs")), "shared-stretches")
-    runs = written(docs.join(shared.select("doc_id", "repeated"), "doc_id")
-                   .mapInArrow(_whole_runs(min_words, size), f"doc_id {kind}, key long"), "whole-runs")
-    pairs = written(shared.select("doc_id", F.explode("hubs").alias("hub"))
-                    .unionByName(_with_first(runs).select("doc_id", "hub")).where("doc_id != hub").distinct(), "passage-pairs")
+    keys = map_texts(docs, lambda: lambda text: (np.unique(stretch_keys(hashes_of(text), size)).view(np.int64),), "keys array<long>")
+    with passing(keys, "stretch-keys") as keys:
+        shared = written(_with_first(keys.select("doc_id", F.explode("keys").alias("key"))).groupBy("doc_id").agg(
+            F.collect_list("key").alias("repeated"), F.collect_set("hub").alias("hubs")), "shared-stretches")
+    runs = docs.join(shared.select("doc_id", "repeated"), "doc_id").mapInArrow(_whole_runs(min_words, size), f"doc_id {kind}, key long")
+    with passing(runs, "whole-runs") as runs:
+        pairs = written(shared.select("doc_id", F.explode("hubs").alias("hub"))
+                        .unionByName(_with_first(runs).select("doc_id", "hub")).where("doc_id != hub").distinct(), "passage-pairs")
     found = written(_passages(docs, pairs, min_words, similarity, unit_rows), "first-passages")
 
     # What a text repeats from nowhere is compared with where it stands elsewhere. Most texts that have it of their own are
