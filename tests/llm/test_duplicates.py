@@ -181,7 +181,7 @@ def test_tables_of_single_words_and_stretches_do_not_stay(spark):
     assert [r.removed is None for r in remove_repeated_passages(frame(spark, rows)).orderBy("doc_id").collect()] == [True, False, False]
     left = {name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before}
     assert "shared-stretches" in left
-    assert not left & {"stretch-keys", "whole-runs", "surroundings", "common-shingles"}
+    assert not left & {"stretch-keys", "whole-runs", "surroundings", "common-shingles", "word-hashes"}
 
 
 def test_edited_passage_is_found_though_its_phrases_occur_elsewhere():
@@ -193,6 +193,24 @@ def test_edited_passage_is_found_though_its_phrases_occur_elsewhere():
     assert repeated_spans(Words(" ".join(own)), Words(" ".join(other)), 50, 0.8) == [(30, 110)]
 
 
+def test_rows_with_the_same_id_are_cut_each_by_its_own_words(spark):
+    """Made-up rows: the second ID comes three times, once with a longer text."""
+    rng = random.Random(16)
+    passage, before = words(rng, 60), words(rng, 200)
+    rows = [(1, " ".join(passage + words(rng, 9))), *[(2, " ".join(passage))] * 2, (2, " ".join(before + passage))]
+    got = remove_repeated_passages(frame(spark, rows)).where("doc_id = 2").collect()
+    assert [sorted((r["words"], r["start"] > 0) for r in g.removed) for g in got] == [[(60, False), (60, False), (60, True)]] * 3
+
+
+def test_only_the_first_text_is_sorted_to_compare_others_with_it():
+    rng = random.Random(15)
+    passage = words(rng, 80)
+    first = Words(" ".join(words(rng, 30) + passage + words(rng, 30)))
+    own = Words(" ".join(words(rng, 20) + passage + words(rng, 20)))
+    assert repeated_spans(own, first, 50, 0.8) == [(20, 100)]
+    assert "order" in vars(first) and "order" not in vars(own)
+
+
 def test_signatures_within_the_limit_always_share_a_key():
     rng = np.random.default_rng(1)
     for share in ((85, 100), (80, 100), (9, 10)):

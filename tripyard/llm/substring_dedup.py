@@ -18,6 +18,8 @@ one's own cannot be part of a passage.
 """
 
 from collections.abc import Callable, Iterator
+from functools import cached_property
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -75,15 +77,19 @@ def hashes_of(text: str) -> np.ndarray:
 
 
 class Words:
-    """A text as word hashes and the places of its words."""
+    """A text, or the hashes of its words, as hashes of words and shingles."""
 
-    def __init__(self, text: str):
-        self.data = as_bytes(text, lower=True)
-        self.starts, self.ends = word_spans(self.data)
-        self.hashes = word_hashes(self.data, self.starts, self.ends)
+    def __init__(self, words: str | np.ndarray):
+        self.hashes = hashes_of(words) if isinstance(words, str) else words
         self.shingles = windows(self.hashes, SHINGLE)
-        self.order = np.argsort(self.shingles, kind="stable")
-        self.sorted = self.shingles[self.order]
+
+    @cached_property
+    def order(self) -> np.ndarray:
+        return np.argsort(self.shingles, kind="stable")
+
+    @cached_property
+    def sorted(self) -> np.ndarray:
+        return self.shingles[self.order]
 
 
 def _shared_words(own: np.ndarray, other: np.ndarray, size: int) -> np.ndarray:
@@ -139,20 +145,26 @@ def repeated_spans(own: Words, other: Words, min_words: int, similarity: float)
         return []
     at = np.minimum(np.searchsorted(other.sorted, own.shingles), len(other.sorted) - 1)
     present = other.sorted[at] == own.shingles
-    covered = np.zeros(len(own.starts), bool)
+    covered = np.zeros(len(own.hashes), bool)
     for k in range(SHINGLE):
         covered[k:k + len(present)] |= present
-    exact, spans = _runs(_shared_words(own.hashes, other.hashes, min_words), 0), []
+    exact, spans = None, []
     for start, end in _runs(covered, GAP):
         if end - start < min_words:
             continue
         stop = end - SHINGLE + 1
+        first = other.order[at[start]]
+        if np.array_equal(own.shingles[start:stop], other.shingles[first:first + stop - start]):  # word for word
+            spans.append((start, end))
+            continue
         there = slice(*_place_there(own, other, start, stop, 1 / similarity - 1))
         mine, theirs = np.unique(own.shingles[start:stop]), np.unique(other.shingles[there])
         common = len(np.intersect1d(mine, theirs, assume_unique=True))
         if common >= similarity * (len(mine) + len(theirs) - common):
             spans.append((start, end))
         else:
+            if exact is None:
+                exact = _runs(_shared_words(own.hashes, other.hashes, min_words), 0)
             spans += [r for r in exact if start <= r[0] and r[1] <= end]
     return spans
 
@@ -169,21 +181,39 @@ def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
     return b"".join([*kept, data[at:]]).decode("utf-8", "surrogatepass")
 
 
-def _compare(min_words: int, similarity: float):
-    """Within a unit, compare every text with the first document's; return the byte ranges to remove."""
-    def run(unit: pa.Table) -> pa.Table:
-        hub, rows = unit.column("hub")[0].as_py(), []
-        ids = unit.column("doc_id").to_pylist()
-        first = Words(unit.column("text")[ids.index(hub)].as_py()) if hub in ids else None
-        for doc_id, text in zip(ids, unit.column("text")) if first else ():
-            if doc_id != hub:
-                own = Words(text.as_py())
-                rows += [(doc_id, hub, int(own.starts[a]), int(own.ends[b - 1]), b - a)
-                         for a, b in repeated_spans(own, first, min_words, similarity)]
-        kind = unit.schema.field("doc_id").type
-        columns = list(zip(*rows)) or [[]] * 5
-        return pa.table({n: pa.array(c, k) for n, c, k in zip(
-            ["doc_id", "hub", "start", "end", "words"], columns, [kind, kind, pa.int64(), pa.int64(), pa.int64()])})
+def _hashes(cell: pa.ListScalar) -> np.ndarray:
+    return cell.values.to_numpy().view(np.uint64)
+
+
+def _compare(min_words: int, similarity: float, schema: pa.Schema):
+    """Compare texts with the first document's, which comes before them; return the ranges of words to remove."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        leader = first = None
+        for batch in batches:
+            found = []
+            for doc_id, hub, mark, words in zip(*(batch.column(n).to_pylist() for n in ("doc_id", "hub", "mark")), batch.column("words")):
+                if doc_id == hub:
+                    leader, first = hub, Words(_hashes(words).copy())
+                elif hub == leader:
+                    found += [(doc_id, mark, hub, *span) for span in repeated_spans(Words(_hashes(words)), first, min_words, similarity)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, k) for c, k in zip(list(zip(*found)) or [[]] * 5, schema.types)], schema=schema)
+    return run
+
+
+def _byte_ranges(text: str, spans: list[dict]) -> list[tuple]:
+    """(hub, start, end, words) in bytes for spans that count words."""
+    starts, ends = word_spans(as_bytes(text))
+    return [(s["hub"], int(starts[s["first"]]), int(ends[s["last"] - 1]), s["last"] - s["first"]) for s in spans]
+
+
+def _in_bytes(schema: pa.Schema):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(doc_id, *r) for doc_id, text, spans in zip(*(batch.column(n).to_pylist() for n in ("doc_id", "text", "spans")))
+                    for r in _byte_ranges(text, spans)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, k) for c, k in zip(list(zip(*rows)) or [[]] * 5, schema.types)], schema=schema)
     return run
 
 
@@ -193,11 +223,11 @@ def _whole_runs(min_words: int, size: int):
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 part, found = batch.slice(at, 200), []
-                for text, repeated in zip(part.column("text"), part.column("repeated")):
-                    hashes = hashes_of(text.as_py())
+                for words, repeated in zip(part.column("words"), part.column("repeated")):
+                    hashes = _hashes(words)
                     whole = _widen(hashes, min_words, _both) if len(hashes) >= min_words else hashes[:0]
                     keys = stretch_keys(hashes, size)[:len(whole)]
-                    found.append(np.unique(whole[np.isin(keys, repeated.values.to_numpy().view(np.uint64))]))
+                    found.append(np.unique(whole[np.isin(keys, _hashes(repeated))]))
                 rows = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").take(rows), pa.array(np.concatenate(found).view(np.int64))], ["doc_id", "key"])
@@ -205,15 +235,13 @@ def _whole_runs(min_words: int, size: int):
 
 
 def _known(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple]:
-    """For each text its row, word starts and ends, word hashes, stretch keys and which of these are in ``repeated``."""
+    """For each text its row, word hashes, stretch keys and which of these are in ``repeated``."""
     for batch in batches:
         for row in range(batch.num_rows):
-            data = as_bytes(batch.column("text")[row].as_py(), lower=True)
-            starts, ends = word_spans(data)
-            hashes = word_hashes(data, starts, ends)
+            hashes = _hashes(batch.column("words")[row])
             keys = stretch_keys(hashes, size)
-            known = np.isin(keys, batch.column("repeated")[row].values.to_numpy().view(np.uint64))
-            yield {n: batch.column(n)[row] for n in batch.schema.names if n != "text"}, starts, ends, hashes, keys, known
+            known = np.isin(keys, _hashes(batch.column("repeated")[row]))
+            yield {n: batch.column(n)[row] for n in batch.schema.names if n != "words"}, hashes, keys, known
 
 
 def _rows(groups: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -236,7 +264,7 @@ def _rows(groups: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch
 def _surroundings(size: int, min_words: int, schema: pa.Schema):
     """(doc_id, shingle) of the words that a passage of ``min_words`` with one of the ``repeated`` stretches can have."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for row, _, _, hashes, keys, known in _known(batches, size):
+        for row, hashes, keys, known in _known(batches, size):
             edges = np.zeros(len(hashes) + 1, int)
             at = np.flatnonzero(known)
             np.add.at(edges, np.maximum(at - min_words, 0), 1)
@@ -253,8 +281,8 @@ def _sources(size: int, min_words: int, schema: pa.Schema):
     text repeats the stretch, or the document itself where it repeats it from none.
     """
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for row, starts, ends, hashes, keys, known in _known(batches, size):
-            shared = np.isin(windows(hashes, SHINGLE), row["common"].values.to_numpy().view(np.uint64))
+        for row, hashes, keys, known in _known(batches, size):
+            shared = np.isin(windows(hashes, SHINGLE), _hashes(row["common"]))
             covered, wide = np.zeros(len(hashes), bool), np.zeros(len(hashes), bool)
             for k in range(SHINGLE):
                 covered[k:k + len(shared)] |= shared
@@ -263,8 +291,7 @@ def _sources(size: int, min_words: int, schema: pa.Schema):
             known &= _widen(shared, size - SHINGLE + 1, np.logical_and) & wide[:len(keys)]
             names, source = [row["doc_id"].as_py()], np.zeros(len(keys), int)
             for span in sorted(row["spans"].as_py() or [], key=lambda s: s["hub"], reverse=True):
-                first, last = np.searchsorted(starts, span["start"]), np.searchsorted(ends, span["end"])
-                source[first:max(first, last + 2 - size)] = len(names)
+                source[span["first"]:max(span["first"], span["last"] + 1 - size)] = len(names)
                 names.append(span["hub"])
             for number in np.unique(source[known]):
                 yield names[0], np.unique(keys[known & (source == number)]), names[number]
@@ -277,52 +304,51 @@ def _with_first(keyed: DataFrame) -> DataFrame:
     return keyed.join(hubs.drop("last"), "key")
 
 
-def _passages(docs: DataFrame, pairs: DataFrame, min_words: int, similarity: float, unit_rows: int) -> DataFrame:
+def _passages(words: DataFrame, pairs: DataFrame, min_words: int, similarity: float, unit_rows: int) -> DataFrame:
     """What the documents of each pair (doc_id, hub) repeat from its hub."""
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    id_type = words.schema["doc_id"].dataType
+    kind, arrow = id_type.simpleString(), to_arrow_type(id_type)
     # a document that many repeat from is sent to as many units as its followers need
     blocks = pairs.groupBy("hub").agg(F.ceil(F.count("*") / unit_rows).cast("int").alias("blocks"))
     followers = (pairs.join(blocks, "hub")
                  .select("doc_id", "hub", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int").alias("block")))
     leaders = blocks.select(F.col("hub").alias("doc_id"), "hub",
                             F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    return (followers.unionByName(leaders).join(docs, "doc_id").groupBy("hub", "block")
-            .applyInArrow(_compare(min_words, similarity), f"doc_id {kind}, hub {kind}, start long, end long, words long"))
+    spans = pa.schema([("doc_id", arrow), ("mark", pa.int64()), ("hub", arrow), ("first", pa.int64()), ("last", pa.int64())])
+    return (followers.unionByName(leaders).join(words, "doc_id").repartition("hub", "block")
+            .sortWithinPartitions("hub", "block", F.col("doc_id") != F.col("hub"))
+            .mapInArrow(_compare(min_words, similarity, spans), f"doc_id {kind}, mark long, hub {kind}, first long, last long"))
 
 
-def _stretch_sources(docs: DataFrame, repeated: DataFrame, found: DataFrame, min_words: int, size: int) -> DataFrame:
+def _stretch_sources(words: DataFrame, repeated: DataFrame, found: DataFrame, min_words: int, size: int) -> DataFrame:
     """(doc_id, key, source) for the stretches in ``repeated`` that can be part of a passage of several of its documents."""
-    id_type = docs.schema["doc_id"].dataType
+    id_type = words.schema["doc_id"].dataType
     kind, arrow = id_type.simpleString(), to_arrow_type(id_type)
-    around = docs.join(repeated, "doc_id").mapInArrow(
+    around = words.join(repeated, "doc_id").mapInArrow(
         _surroundings(size, min_words, pa.schema([("doc_id", arrow), ("key", pa.int64())])), f"doc_id {kind}, key long")
     # step by step, so that the shuffles of shingles and of texts do not fill the disks together
     with passing(around, "surroundings") as around:
         with passing(around.groupBy("key").count().where("count > 1").select("key"), "common-shingles") as several:
             common = written(around.join(several, "key").groupBy("doc_id").agg(F.collect_list("key").alias("common")), "shared-surroundings")
-    spans = found.groupBy("doc_id").agg(F.collect_list(F.struct("hub", "start", "end")).alias("spans"))
-    return written(docs.join(repeated.join(common, "doc_id").join(spans, "doc_id", "left"), "doc_id").mapInArrow(
+    spans = found.groupBy("doc_id").agg(F.collect_list(F.struct("hub", "first", "last")).alias("spans"))
+    return written(words.join(repeated.join(common, "doc_id").join(spans, "doc_id", "left"), "doc_id").mapInArrow(
         _sources(size, min_words, pa.schema([("doc_id", arrow), ("key", pa.int64()), ("source", arrow)])),
         f"doc_id {kind}, key long, source {kind}"), "stretch-sources")
 
 
-def repeated_passages(docs: DataFrame, min_words: int, similarity: float, unit_rows: int) -> DataFrame:
-    """(doc_id, hub, start, end, words): byte ranges of a document that repeat a passage of an earlier one."""
-    kind = docs.schema["doc_id"].dataType.simpleString()
+def _repeated_words(words: DataFrame, shared: DataFrame, min_words: int, similarity: float, unit_rows: int) -> DataFrame:
+    """(doc_id, mark, hub, first, last): ranges of words of a document that repeat a passage of an earlier one."""
+    kind = words.schema["doc_id"].dataType.simpleString()
     size = common_run(min_words, similarity)
-    keys = map_texts(docs, lambda: lambda text: (np.unique(stretch_keys(hashes_of(text), size)).view(np.int64),), "keys array<long>")
-    with passing(keys, "stretch-keys") as keys:
-        shared = written(_with_first(keys.select("doc_id", F.explode("keys").alias("key"))).groupBy("doc_id").agg(
-            F.collect_list("key").alias("repeated"), F.collect_set("hub").alias("hubs")), "shared-stretches")
-    runs = docs.join(shared.select("doc_id", "repeated"), "doc_id").mapInArrow(_whole_runs(min_words, size), f"doc_id {kind}, key long")
+    runs = words.join(shared.select("doc_id", "repeated"), "doc_id").mapInArrow(_whole_runs(min_words, size), f"doc_id {kind}, key long")
     with passing(runs, "whole-runs") as runs:
         pairs = written(shared.select("doc_id", F.explode("hubs").alias("hub"))
                         .unionByName(_with_first(runs).select("doc_id", "hub")).where("doc_id != hub").distinct(), "passage-pairs")
-    found = written(_passages(docs, pairs, min_words, similarity, unit_rows), "first-passages")
+    found = written(_passages(words, pairs, min_words, similarity, unit_rows), "first-passages")
 
     # What a text repeats from nowhere is compared with where it stands elsewhere. Most texts that have it of their own are
     # like the first of them, so they are compared with that one, again and again, before the rest is compared pair by pair.
-    sources = _stretch_sources(docs, shared.select("doc_id", "repeated"), found, min_words, size)
+    sources = _stretch_sources(words, shared.select("doc_id", "repeated"), found, min_words, size)
     others = sources.where("source != doc_id").groupBy("key", "source").agg(F.min("doc_id").alias("hub")).select("key", "hub")
     own = sources.where("source = doc_id").select("key", "doc_id")
     for turn in range(FIRST_TURNS + 1):
@@ -332,15 +358,37 @@ def repeated_passages(docs: DataFrame, min_words: int, similarity: float, unit_r
             hubs = hubs.unionByName(others)
         new = written(own.join(hubs, "key").where("hub < doc_id").select("doc_id", "hub").distinct()
                       .join(pairs, ["doc_id", "hub"], "left_anti"), "more-pairs")
-        more = written(_passages(docs, new, min_words, similarity, unit_rows), "more-passages")
+        more = written(_passages(words, new, min_words, similarity, unit_rows), "more-passages")
         found, pairs = found.unionByName(more), pairs.unionByName(new)
         if turn < FIRST_TURNS:
             left = own if turn == 0 else own.join(firsts.withColumnRenamed("hub", "doc_id"), ["key", "doc_id"], "left_anti")
             left = written(left.groupBy("doc_id").agg(F.collect_list("key").alias("repeated")), "unrepeated-stretches")
-            own = _stretch_sources(docs, left, found, min_words, size).where("source = doc_id").select("key", "doc_id")
+            own = _stretch_sources(words, left, found, min_words, size).where("source = doc_id").select("key", "doc_id")
     return found
 
 
+def repeated_passages(docs: DataFrame, min_words: int, similarity: float, unit_rows: int) -> DataFrame:
+    """(doc_id, hub, start, end, words): byte ranges of a document that repeat a passage of an earlier one."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    size = common_run(min_words, similarity)
+    keys = map_texts(docs, lambda: lambda text: (np.unique(stretch_keys(hashes_of(text), size)).view(np.int64),), "keys array<long>")
+    with passing(keys, "stretch-keys") as keys:
+        shared = written(_with_first(keys.select("doc_id", F.explode("keys").alias("key"))).groupBy("doc_id").agg(
+            F.collect_list("key").alias("repeated"), F.collect_set("hub").alias("hubs")), "shared-stretches")
+    # only these texts can have passages; their word hashes take their place until all are found
+    hashes = map_texts(docs.join(shared.select("doc_id"), "doc_id", "left_semi"),
+                       lambda: lambda text: (hashes_of(text).view(np.int64), crc32(text.encode("utf-8", "surrogatepass"))),
+                       "words array<long>, mark long")
+    with passing(hashes, "word-hashes") as words:
+        found = _repeated_words(words, shared, min_words, similarity, unit_rows)
+    # the mark tells texts apart that have the same ID
+    spans = found.groupBy("doc_id", "mark").agg(F.collect_set(F.struct("hub", "first", "last")).alias("spans"))
+    id_type, count = to_arrow_type(docs.schema["doc_id"].dataType), pa.int64()
+    return docs.withColumn("mark", F.crc32("text")).join(spans, ["doc_id", "mark"]).mapInArrow(
+        _in_bytes(pa.schema([("doc_id", id_type), ("hub", id_type), ("start", count), ("end", count), ("words", count)])),
+        f"doc_id {kind}, hub {kind}, start long, end long, words long")
+
+
 def _cut(text: pd.Series, removed: pd.Series) -> pd.Series:
     return pd.Series([t if r is None else without_spans(t, [(s["start"], s["end"]) for s in r])
                       for t, r in zip(text, removed)], dtype=object)
